@@ -1,0 +1,26 @@
+"""Joins against a side that is usually small, with its size checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows sent to every executor as a broadcast side.  A side
+# above it is joined by shuffling both sides on the join keys instead.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check stays cheap for a
+    large side.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str,
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``; broadcast ``small`` only when its size is proven bounded."""
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on=on, how=how)
