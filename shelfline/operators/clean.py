@@ -44,7 +44,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(*order, *[F.col(c) for c in payload])
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
     pick = F.max(packed) if last else F.min(packed)
     out = df.groupBy(*keys).agg(pick.alias("_pick"))
     return out.select(*[F.col(k) for k in keys], *[F.col(f"_pick.{c}").alias(c) for c in payload]) \
@@ -100,15 +100,18 @@ def clean_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog(feed_with_arrival: DataFrame) -> DataFrame:
+def clean_catalog(feed_with_arrival: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The clean catalog: first row per (title, sku) in arrival order, then normalised.
 
     Deduplication runs before trimming, so pairs that differ only in surrounding
-    spaces both survive.  Output columns follow ``CLEAN_COLUMNS``.
+    spaces both survive.  Output columns follow ``CLEAN_COLUMNS``, followed by
+    any helper columns named in ``keep`` (such as ``arrived_at``).
     """
     keys = [k for k in DEDUP_KEYS if k in feed_with_arrival.columns]
     if "title" not in keys:
         raise ValueError("the feed needs a title column")
     kept = dedupe_first_arrival(feed_with_arrival, keys)
+    if "raw_title" in keep:
+        kept = kept.withColumn("raw_title", F.col("title"))
     cleaned = normalise(kept)
-    return cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns])
+    return cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns], *keep)

@@ -70,3 +70,7 @@ def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "delivery_id", "line_no", "features",
         (unicode_length("features") > F.lit(1000)).alias("features_over_limit"),
     )
+
+
+def clean_catalog_with(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    return clean.clean_catalog(feed_with_arrival(spark, tables_dir), keep=keep)
