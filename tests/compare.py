@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -40,8 +40,34 @@ def rows_of_duck(rel) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    a, e = Counter(actual), Counter(expected)
+def _shape(v):
+    """The row with every float replaced by a marker, for grouping rows before matching floats."""
+    if isinstance(v, float):
+        return "<float>"
+    if isinstance(v, tuple):
+        return tuple(_shape(x) for x in v)
+    return v
+
+
+def _floats(v) -> list[float]:
+    if isinstance(v, float):
+        return [v]
+    if isinstance(v, tuple):
+        return [f for x in v for f in _floats(x)]
+    return []
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Equal as multisets; floats compare with a relative tolerance."""
+    a, e = Counter(map(_shape, actual)), Counter(map(_shape, expected))
     missing = list((e - a).elements())[:5]
     extra = list((a - e).elements())[:5]
     assert not missing and not extra, f"missing={missing}\nextra={extra}\n({len(actual)} vs {len(expected)} rows)"
+    groups: dict = {}
+    for side, rows in ((0, actual), (1, expected)):
+        for r in rows:
+            groups.setdefault(_shape(r), ([], []))[side].append(_floats(r))
+    for shape, (fa, fe) in groups.items():
+        for x, y in zip(sorted(fa), sorted(fe)):
+            for p, q in zip(x, y):
+                assert math.isclose(p, q, rel_tol=rel, abs_tol=1e-9), f"{shape}: {x} vs {y}"
