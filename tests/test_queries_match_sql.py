@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfline.plans import (
-    catalog, catalog_sql, reports, reports_sql, runs, runs_sql, versions, versions_sql,
+    publishing, publishing_sql, reports, reports_sql, runs, runs_sql, versions, versions_sql,
 )
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -49,6 +49,13 @@ CASES = {
     "catalog_history": (versions.catalog_history, versions_sql.CATALOG_HISTORY_SQL),
     "price_change_log": (versions.price_change_log, versions_sql.PRICE_CHANGE_LOG_SQL),
     "delivery_change_summary": (versions.delivery_change_summary, versions_sql.DELIVERY_CHANGE_SUMMARY_SQL),
+    "build_prompts": (publishing.build_prompts, publishing_sql.BUILD_PROMPTS_SQL),
+    "chat_requests": (publishing.chat_requests, publishing_sql.CHAT_REQUESTS_SQL),
+    "template_descriptions": (publishing.template_descriptions, publishing_sql.TEMPLATE_DESCRIPTIONS_SQL),
+    "build_listings": (publishing.build_listings, publishing_sql.BUILD_LISTINGS_SQL),
+    "idempotency_keys": (publishing.idempotency_keys, publishing_sql.IDEMPOTENCY_KEYS_SQL),
+    "choose_descriptions": (publishing.choose_descriptions, publishing_sql.CHOOSE_DESCRIPTIONS_SQL),
+    "description_source_mix": (publishing.description_source_mix, publishing_sql.DESCRIPTION_SOURCE_MIX_SQL),
 }
 
 
