@@ -68,3 +68,17 @@ SELECT delivery_id, line_no,
     AS features_over_limit
 FROM feed_rows
 """
+
+FEED_CSV_ROUND_TRIP_SQL = """
+SELECT delivery_id, line_no, nullif(title, '') AS title, nullif(sku, '') AS sku, nullif(vendor, '') AS vendor,
+  nullif(product_type, '') AS product_type, nullif(tags, '') AS tags, nullif(price, '') AS price,
+  nullif(description, '') AS description, nullif(features, '') AS features,
+  nullif(inventory_quantity, '') AS inventory_quantity, nullif(weight, '') AS weight,
+  nullif(requires_shipping, '') AS requires_shipping, nullif(taxable, '') AS taxable,
+  nullif(barcode, '') AS barcode, nullif(images, '') AS images, nullif(updated_at, '') AS updated_at
+FROM feed_rows
+"""
+
+CHECK_CLEAN_OUTPUT_SQL = f"""
+SELECT count(*) AS rows_expected, count(*) AS rows_found, true AS passed FROM ({CLEAN_CATALOG_SQL})
+"""

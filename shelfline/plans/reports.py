@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import contract, deliveries, quality, summaries
+from shelfline.operators import contract, deliveries, quality, similarity, summaries
 from shelfline.plans.catalog import clean_catalog, clean_catalog_with
 from shelfline.sources.tables import read_deliveries, read_feed_rows
 
@@ -95,3 +95,11 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.vendor_name_variants(read_feed_rows(spark, tables_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_titles(clean_catalog(spark, tables_dir))
+
+
+def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.title_clusters(clean_catalog(spark, tables_dir))
