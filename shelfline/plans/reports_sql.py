@@ -226,3 +226,28 @@ SELECT coalesce(i.column_name, c.column_name) AS column_name, i.column_name IS N
     AS status
 FROM input i FULL JOIN contract c USING (column_name)
 """
+
+TITLE_PAIRS = f"""
+WITH titles AS (
+  SELECT title, list_distinct(list_filter(regexp_split_to_array(lower(title), '{UNICODE_SPACE_CLASS}+'),
+                                          lambda w: w <> '')) AS words
+  FROM (SELECT DISTINCT title FROM ({CLEAN_CATALOG_SQL}) WHERE title IS NOT NULL)
+), sets AS (SELECT * FROM titles WHERE len(words) > 0),
+scored AS (
+  SELECT a.title AS title_a, b.title AS title_b, len(list_intersect(a.words, b.words)) AS i,
+    len(list_distinct(list_concat(a.words, b.words))) AS u
+  FROM sets a JOIN sets b ON a.title < b.title
+), pairs AS (SELECT title_a, title_b, i / u AS jaccard FROM scored WHERE 5 * i >= 4 * u)
+"""
+
+NEAR_DUPLICATE_TITLES_SQL = TITLE_PAIRS + "SELECT * FROM pairs"
+
+TITLE_CLUSTERS_SQL = "WITH RECURSIVE " + TITLE_PAIRS.strip()[len("WITH "):] + """
+, edges AS (SELECT title_a AS a, title_b AS b FROM pairs UNION SELECT title_b, title_a FROM pairs),
+reach(src, dst) AS (
+  SELECT a, b FROM edges
+  UNION
+  SELECT r.src, e.b FROM reach r JOIN edges e ON r.dst = e.a
+)
+SELECT src AS title, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src
+"""
