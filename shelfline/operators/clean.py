@@ -100,18 +100,30 @@ def clean_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog(feed_with_arrival: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_catalog(feed_with_arrival: DataFrame, keep: tuple[str, ...] = (),
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """The clean catalog: first row per (title, sku) in arrival order, then normalised.
 
     Deduplication runs before trimming, so pairs that differ only in surrounding
     spaces both survive.  Output columns follow ``CLEAN_COLUMNS``, followed by
     any helper columns named in ``keep`` (such as ``arrived_at``).
+
+    ``columns`` restricts the output to the clean columns a caller needs (the
+    keys, delivery_id and line_no are always kept).  Only those feed columns
+    then travel through the deduplication shuffle, which matters because the
+    grouped aggregate hides the payload from Catalyst's column pruning.
     """
-    keys = [k for k in DEDUP_KEYS if k in feed_with_arrival.columns]
+    feed = feed_with_arrival
+    if columns is not None:
+        wanted = {"delivery_id", "line_no", *DEDUP_KEYS, *columns}
+        raw = wanted | ({"description"} if "features" in wanted else set())
+        feed = feed.select(*[c for c in feed.columns if c in raw or c == "arrived_at"])
+    keys = [k for k in DEDUP_KEYS if k in feed.columns]
     if "title" not in keys:
         raise ValueError("the feed needs a title column")
-    kept = dedupe_first_arrival(feed_with_arrival, keys)
+    kept = dedupe_first_arrival(feed, keys)
     if "raw_title" in keep:
         kept = kept.withColumn("raw_title", F.col("title"))
     cleaned = normalise(kept)
-    return cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns], *keep)
+    out = [c for c in CLEAN_COLUMNS if c in cleaned.columns and (columns is None or c in wanted)]
+    return cleaned.select(*out, *keep)

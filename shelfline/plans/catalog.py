@@ -21,9 +21,13 @@ def feed_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_arrival(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir))
 
 
-def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean catalog: first row per (title, sku) in arrival order, normalised."""
-    return clean.clean_catalog(feed_with_arrival(spark, tables_dir))
+def clean_catalog(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean catalog: first row per (title, sku) in arrival order, normalised.
+
+    ``columns`` limits the result (and the shuffle behind it) to the clean
+    columns a caller needs; delivery_id, line_no, title and sku are always kept.
+    """
+    return clean.clean_catalog(feed_with_arrival(spark, tables_dir), columns=columns)
 
 
 def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,5 +76,6 @@ def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def clean_catalog_with(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    return clean.clean_catalog(feed_with_arrival(spark, tables_dir), keep=keep)
+def clean_catalog_with(spark: SparkSession, tables_dir: str, *keep: str,
+                       columns: list[str] | None = None) -> DataFrame:
+    return clean.clean_catalog(feed_with_arrival(spark, tables_dir), keep=keep, columns=columns)

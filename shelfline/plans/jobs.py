@@ -169,3 +169,39 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, providers: Sequence[
     report = publish_log.run_report(attempts, calls)
     publish_log.write_run_reports(report, f"{out}/reports")
     return report
+
+
+def quarantine_feed(feed: DataFrame, accepted_path: str, quarantine_path: str) -> dict:
+    """Write accepted feed rows onward and quarantined rows with their reasons; return both counts.
+
+    The rows are flagged once and written in one pass, partitioned by side,
+    and the counts are observed during that write.
+    """
+    from shelfline.operators.contract import quarantine_flags
+    flagged = quarantine_flags(feed).select(*feed.columns, "accepted", "reasons")
+    obs = Observation("quarantine")
+    flagged = flagged.observe(obs, F.count_if(F.col("accepted")).alias("accepted"),
+                              F.count_if(~F.col("accepted")).alias("quarantined"))
+    staged = fresh_location(feed.sparkSession, "quarantine-split")
+    flagged.write.partitionBy("accepted").parquet(staged)
+    spark = feed.sparkSession
+    split = spark.read.parquet(staged).withColumn("accepted", F.col("accepted").cast("boolean"))
+    split.where(F.col("accepted")).drop("accepted", "reasons").write.mode("overwrite").parquet(accepted_path)
+    split.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
+    return dict(obs.get)
+
+
+def merge_deliveries(spark: SparkSession, stored_path: str | None, feed: DataFrame, deliveries: DataFrame,
+                     out_path: str) -> DataFrame:
+    """Merge delivered feed rows into the stored SKU catalog and write the new catalog.
+
+    New SKUs are inserted, changed ones replaced by their latest version, the
+    rest kept.  The new catalog goes to ``out_path`` (a new location, so the
+    stored one stays readable while it is written); merging the same
+    deliveries again gives the same catalog.
+    """
+    from shelfline.operators import versions
+    stored = files.read_catalog(spark, stored_path) if stored_path else None
+    merged = versions.upsert_catalog(stored, versions.cleaned_sku_rows(with_arrival(feed, deliveries)))
+    merged.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

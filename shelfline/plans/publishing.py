@@ -11,26 +11,27 @@ from shelfline.sources.tables import read_table
 
 
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_catalog(spark, tables_dir).select("delivery_id", "line_no", build.prompt().alias("prompt"))
+    clean = clean_catalog(spark, tables_dir, ["vendor", "product_type", "features"])
+    return clean.select("delivery_id", "line_no", build.prompt().alias("prompt"))
 
 
 def chat_requests(spark: SparkSession, tables_dir: str, model: str = texts.DEFAULT_MODEL) -> DataFrame:
-    req = build.with_chat_request(clean_catalog(spark, tables_dir), model)
+    req = build.with_chat_request(clean_catalog(spark, tables_dir, ["vendor", "product_type", "features"]), model)
     return req.select("delivery_id", "line_no", "model", "messages", "max_tokens", "temperature")
 
 
 def template_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_catalog(spark, tables_dir).select(
+    return clean_catalog(spark, tables_dir, ["vendor"]).select(
         "delivery_id", "line_no", build.template_description().alias("body"))
 
 
 def build_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_catalog(spark, tables_dir)
+    clean = clean_catalog(spark, tables_dir, ["vendor", "product_type", "tags", "price"])
     return clean.select("delivery_id", "line_no", *build.listing_columns(build.template_description()))
 
 
 def idempotency_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_catalog(spark, tables_dir).select(
+    return clean_catalog(spark, tables_dir, []).select(
         "delivery_id", "line_no", "title", "sku", build.idempotency_key().alias("idempotency_key"))
 
 

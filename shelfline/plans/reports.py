@@ -18,7 +18,7 @@ def quality_report_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(clean_catalog(spark, tables_dir))
+    return quality.quality_report(clean_catalog(spark, tables_dir, ["vendor"]))
 
 
 def quality_report_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,35 +26,35 @@ def quality_report_by_delivery(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def preview_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.preview(clean_catalog(spark, tables_dir))
+    return quality.preview(clean_catalog(spark, tables_dir, list(quality.PREVIEW_COLUMNS)))
 
 
 def vendor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.vendor_summary(clean_catalog(spark, tables_dir))
+    return summaries.vendor_summary(clean_catalog(spark, tables_dir, ["vendor", "price"]))
 
 
 def product_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.product_type_summary(clean_catalog(spark, tables_dir))
+    return summaries.product_type_summary(clean_catalog(spark, tables_dir, ["product_type", "vendor", "price"]))
 
 
 def top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.top_vendors(clean_catalog(spark, tables_dir))
+    return summaries.top_vendors(clean_catalog(spark, tables_dir, ["vendor"]))
 
 
 def approx_distinct_skus_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.approx_distinct_skus(clean_catalog(spark, tables_dir))
+    return summaries.approx_distinct_skus(clean_catalog(spark, tables_dir, ["vendor"]))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.approx_price_quantiles(clean_catalog(spark, tables_dir))
+    return summaries.approx_price_quantiles(clean_catalog(spark, tables_dir, ["product_type", "price"]))
 
 
 def duplicate_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.duplicate_skus(clean_catalog(spark, tables_dir))
+    return summaries.duplicate_skus(clean_catalog(spark, tables_dir, []))
 
 
 def dedupe_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.dedupe_leftovers(clean_catalog_with(spark, tables_dir, "raw_title"))
+    return summaries.dedupe_leftovers(clean_catalog_with(spark, tables_dir, "raw_title", columns=[]))
 
 
 def conform_feed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.near_duplicate_titles(clean_catalog(spark, tables_dir))
+    return similarity.near_duplicate_titles(clean_catalog(spark, tables_dir, []))
 
 
 def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.title_clusters(clean_catalog(spark, tables_dir))
+    return similarity.title_clusters(clean_catalog(spark, tables_dir, []))

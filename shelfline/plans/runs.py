@@ -9,6 +9,10 @@ from shelfline.plans.catalog import clean_catalog, clean_catalog_with
 from shelfline.sources.tables import read_table
 
 
+# Clean columns that describe a product in the storefront.
+_PRODUCT = ["vendor", "product_type", "tags", "price"]
+
+
 def _calls(spark, d):
     return read_table(spark, d, "model_calls")
 
@@ -70,14 +74,14 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpublished_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return storefront.unpublished(clean_catalog(spark, tables_dir), _listings(spark, tables_dir))
+    return storefront.unpublished(clean_catalog(spark, tables_dir, ["vendor"]), _listings(spark, tables_dir))
 
 
 def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return storefront.stale_listings(clean_catalog_with(spark, tables_dir, "arrived_at"),
+    return storefront.stale_listings(clean_catalog_with(spark, tables_dir, "arrived_at", columns=_PRODUCT),
                                      _listings(spark, tables_dir))
 
 
 def listing_upsert_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return storefront.upsert_plan(clean_catalog_with(spark, tables_dir, "arrived_at"),
+    return storefront.upsert_plan(clean_catalog_with(spark, tables_dir, "arrived_at", columns=_PRODUCT),
                                   _listings(spark, tables_dir))

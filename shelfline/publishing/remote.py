@@ -142,3 +142,53 @@ def publish_summary(results: DataFrame) -> DataFrame:
                       F.count_if(F.col("status") == F.lit("created")).alias("processed_count"))
     return out.withColumn("message", F.concat(F.lit("Successfully processed "),
                                               F.col("processed_count").cast("string"), F.lit(" products")))
+
+
+class ListingStore(Protocol):
+    """A storefront API that can also update an existing listing."""
+
+    def create(self, listing: dict, idempotency_key: str) -> tuple[str, int | None, str | None]: ...
+
+    def update(self, listing_id: int, listing: dict) -> tuple[str, int | None, str | None]: ...
+
+
+APPLY_SCHEMA = "title string, vendor string, action string, status string, listing_id bigint, error string"
+
+
+def _apply_one(action: str, listing_id, listing_json: str, key: str, client: ListingStore):
+    listing = json.loads(listing_json)
+    try:
+        if action == "create":
+            return client.create(listing, key)
+        return client.update(int(listing_id), listing)
+    except Exception as exc:  # the product is recorded as an error and the batch goes on
+        return "error", listing_id, f"{type(exc).__name__}: {exc}"
+
+
+def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[], ListingStore],
+                       threads: int = 1) -> DataFrame:
+    """Send one create or update per planned product; ``unchanged`` products are skipped.
+
+    ``plan`` has title, vendor, action and listing_id; ``listings`` has the
+    listing columns and ``idempotency_key`` per (title, vendor).
+    """
+    todo = plan.where(F.col("action") != F.lit("unchanged")).join(listings, ["title", "vendor"], "inner")
+    payload = todo.select(
+        "title", "vendor", "action", "listing_id", "idempotency_key",
+        F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published",
+                           "variants")).alias("listing"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = store()
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in batches:
+                args = zip(pdf["action"], pdf["listing_id"], pdf["listing"], pdf["idempotency_key"])
+                results = list(pool.map(lambda a: _apply_one(*a, client), args))
+                yield pd.DataFrame({
+                    "title": pdf["title"], "vendor": pdf["vendor"], "action": pdf["action"],
+                    "status": [r[0] for r in results],
+                    "listing_id": pd.array([r[1] for r in results], dtype="Int64"),
+                    "error": [r[2] for r in results],
+                })
+
+    return payload.mapInPandas(run, APPLY_SCHEMA)
