@@ -60,9 +60,14 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
 
 
 def near_duplicate_titles(titles: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
-    """Pairs of distinct titles (title_a < title_b) whose word sets have Jaccard >= threshold."""
-    nodes = title_nodes(titles).select("title", "set_id")
-    pairs = similar_sets(title_nodes(titles), threshold)
+    """Pairs of distinct titles (title_a < title_b) whose word sets have Jaccard >= threshold.
+
+    The title nodes feed several joins, so they are checkpointed once to the
+    session's shared checkpoint folder instead of being recomputed per join.
+    """
+    all_nodes = title_nodes(titles).checkpoint()
+    nodes = all_nodes.select("title", "set_id")
+    pairs = similar_sets(all_nodes, threshold)
     x, y = nodes.alias("x"), nodes.alias("y")
     across = pairs.join(x, F.col("set_a") == F.col("x.set_id")).join(y, F.col("set_b") == F.col("y.set_id")) \
         .select(F.least("x.title", "y.title").alias("title_a"),
@@ -107,8 +112,9 @@ def title_clusters(titles: DataFrame, threshold: tuple[int, int] = THRESHOLD) ->
     ``cluster_id`` is the component's smallest title, ``cluster_size`` its
     number of titles.
     """
-    nodes = title_nodes(titles).select("title", "set_id").checkpoint()
-    pairs = similar_sets(title_nodes(titles), threshold)
+    all_nodes = title_nodes(titles).checkpoint()
+    nodes = all_nodes.select("title", "set_id")
+    pairs = similar_sets(all_nodes, threshold)
     comp = connected_components(pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")))
     member = nodes.join(comp.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .select("title", F.coalesce("label", "set_id").alias("component"))

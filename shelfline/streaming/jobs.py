@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shelfline.operators import clean
 from shelfline.sources.joins import join_small
 from shelfline.sources.shipping import ship_package
-from shelfline.sources.tables import FEED_COLUMNS
+from shelfline.sources.tables import FEED_COLUMNS, arrival_key
 
 DELIVERY_LOG_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()),
@@ -69,34 +69,37 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     return df.withColumn("delivery_id", F.col("delivery_id").cast("bigint")).select(*clean.CLEAN_COLUMNS)
 
 
-NEW_PRODUCT_SCHEMA = "delivery_id long, line_no int, title string, sku string, arrived_at timestamp"
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    if state.exists:
-        return
-    first = rows.sort_values(["arrived_at", "delivery_id", "line_no"], na_position="last").head(1)
-    state.update((True,))
-    yield first[["delivery_id", "line_no", "title", "sku", "arrived_at"]]
-
-
 def stream_new_products(spark: SparkSession, feed_landing: str, deliveries: DataFrame,
                         out: str, checkpoint: str) -> None:
     """Emit each (title, sku) pair once, the first time it arrives in the feed.
 
-    Per pair, the state store remembers that it was emitted, so a later run
-    or a restart never emits it again; within a micro-batch the pair's first
-    row in arrival order is the one emitted.  The Parquet file sink commits
-    each batch once.
+    A streaming aggregate per pair keeps, in the state store, the pair's first
+    row in arrival order and the first and last micro-batch that saw it
+    (``current_timestamp`` is the batch's timestamp in a stream).  In update
+    mode each batch returns the pairs it touched; a pair is new exactly when
+    its first and last batch are this one.  Each batch writes its new pairs to
+    its own folder, replacing any earlier attempt of the same batch, so a
+    replay after a failure never emits a pair twice.  Everything runs in the
+    JVM; the state holds one small row per pair.
     """
-    ship_package(spark)
     rows = spark.readStream.schema(FEED_SCHEMA).parquet(feed_landing) \
         .select("delivery_id", "line_no", "title", "sku")
     arrived = join_small(rows, deliveries.select("delivery_id", "arrived_at"), ["delivery_id"], "left")
-    firsts = arrived.groupBy("title", "sku").applyInPandasWithState(
-        _first_arrival, NEW_PRODUCT_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
-    _run(firsts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    arrived = arrived.withColumn("_batch", F.current_timestamp())
+    first = F.min(F.struct(*arrival_key(), F.col("delivery_id"), F.col("line_no"), F.col("arrived_at")))
+    seen = arrived.groupBy("title", "sku").agg(
+        first.alias("first"), F.min("_batch").alias("first_batch"), F.max("_batch").alias("last_batch"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_batch") == F.col("last_batch")).select(
+            "first.delivery_id", "first.line_no", "title", "sku", "first.arrived_at")
+        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    _run(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+
+
+def read_new_products(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).select("delivery_id", "line_no", "title", "sku", "arrived_at")
 
 
 LATE_SCHEMA = "delivery_id long, file_date date, late boolean"

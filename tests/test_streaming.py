@@ -41,8 +41,7 @@ def test_new_products_are_emitted_once_across_runs(spark, small_dir):
         if d is not None:
             feed.where(F.col("drop") == d).drop("drop").write.mode("append").parquet(f"{base}/feed")
         jobs.stream_new_products(spark, f"{base}/feed", deliveries, f"{base}/out", f"{base}/ckpt")
-    got = rows_of_spark(spark.read.parquet(f"{base}/out").select(
-        "delivery_id", "line_no", "title", "sku", "arrived_at"))
+    got = rows_of_spark(jobs.read_new_products(spark, f"{base}/out"))
     want = rows_of_duck(duck(small_dir).execute(results_sql.STREAM_NEW_PRODUCTS_SQL))
     assert_same_rows(got, want)
     first = rows_of_duck(duck(small_dir).execute(
