@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import price_from_text
-from shelfline.functions.text import is_missing
+from shelfline.functions.text import blank_to_default, is_missing, trim_spaces
 from shelfline.sources.joins import join_small
 
 PREVIEW_COLUMNS = ("title", "vendor", "product_type", "price")
@@ -63,3 +63,19 @@ def quality_by_delivery(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 def preview(df: DataFrame, columns=PREVIEW_COLUMNS, n: int = 5) -> DataFrame:
     """A few rows with the key fields, as printed after cleaning; which rows is not fixed."""
     return df.select(*columns).limit(n)
+
+
+def vendor_feed_quality(flagged: DataFrame) -> DataFrame:
+    """Per vendor (trimmed, blank as the default vendor): rows, quarantined rows and their rate,
+    zero prices and missing titles, to find vendors whose feeds break the contract.
+
+    ``flagged`` is the feed with the ``accepted`` flag of the contract check.
+    """
+    vendor = blank_to_default(trim_spaces("vendor"), "Unknown Vendor")
+    out = flagged.groupBy(vendor.alias("vendor")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("accepted")).alias("quarantined"),
+        F.count_if(price_from_text("price") == F.lit(0.0)).alias("zero_prices"),
+        F.count_if(is_missing("title")).alias("missing_titles"),
+    )
+    return out.withColumn("quarantine_rate", F.col("quarantined") / F.col("rows"))

@@ -153,3 +153,14 @@ def delivery_changes(sku_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     out = deliveries.select("delivery_id").join(counts, "delivery_id", "left")
     return out.select("delivery_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                        for c in ("new_skus", "changed_skus", "unchanged_skus")])
+
+
+def catalog_growth(changes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery in arrival order: SKUs it adds and distinct SKUs known after it.
+
+    The running total is taken over the delivery log, one short row per file.
+    """
+    order = Window.orderBy("arrived_at", "delivery_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = deliveries.select("delivery_id", "arrived_at").join(changes, "delivery_id", "inner")
+    return j.select("delivery_id", "arrived_at", "new_skus",
+                    F.sum("new_skus").over(order).cast("bigint").alias("known_skus"))

@@ -103,3 +103,7 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.title_clusters(clean_catalog(spark, tables_dir, []))
+
+
+def vendor_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.vendor_feed_quality(contract.quarantine_flags(read_feed_rows(spark, tables_dir)))

@@ -153,14 +153,16 @@ SELECT x.field, x.rule, count(*) AS rows, count(*) / (SELECT count(*) FROM feed_
 FROM (SELECT unnest(violations) AS x FROM v) GROUP BY x.field, x.rule
 """
 
-QUARANTINE_INVALID_ROWS_SQL = VIOLATIONS + """
-SELECT delivery_id, line_no, len(reasons) = 0 AS accepted, reasons FROM (
-  SELECT delivery_id, line_no,
-    list_sort(list_distinct(list_transform(list_filter(violations,
+QUARANTINE_FLAGGED = VIOLATIONS + """, q AS (
+  SELECT *, list_sort(list_distinct(list_transform(list_filter(violations,
       lambda x: x.rule IN ('required', 'type', 'minimum')), lambda x: x.rule))) AS reasons
   FROM v)
 """
 
+QUARANTINE_INVALID_ROWS_SQL = QUARANTINE_FLAGGED + """
+SELECT delivery_id, line_no, len(reasons) = 0 AS accepted, reasons FROM q
+"""
+
 IMAGE_URL_CHECK_SQL = CONFORMED + f"""
 SELECT delivery_id, line_no, CAST(pos AS INTEGER) AS position, u AS url, {URL_OK} AS valid
 FROM (SELECT delivery_id, line_no, unnest(images_v) AS u,
@@ -251,3 +253,12 @@ reach(src, dst) AS (
 )
 SELECT src AS title, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src
 """
+
+VENDOR_FEED_QUALITY_SQL = QUARANTINE_FLAGGED + f"""
+SELECT coalesce(nullif(trim(vendor, ' '), ''), 'Unknown Vendor') AS vendor, count(*) AS rows,
+  count(*) FILTER (WHERE len(reasons) > 0) AS quarantined,
+  count(*) FILTER (WHERE ({PRICE_FLOOR_EXPR}) = 0.0) AS zero_prices,
+  count(*) FILTER (WHERE coalesce(title, '') = '') AS missing_titles,
+  (count(*) FILTER (WHERE len(reasons) > 0)) / count(*) AS quarantine_rate
+FROM q GROUP BY 1
+"""

@@ -39,3 +39,8 @@ def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.delivery_changes(_sku_rows(spark, tables_dir), read_deliveries(spark, tables_dir))
+
+
+def catalog_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = read_deliveries(spark, tables_dir)
+    return versions.catalog_growth(versions.delivery_changes(_sku_rows(spark, tables_dir), deliveries), deliveries)

@@ -84,3 +84,9 @@ SELECT d.delivery_id, coalesce(new_skus, 0) AS new_skus, coalesce(changed_skus,
   coalesce(unchanged_skus, 0) AS unchanged_skus
 FROM feed_deliveries d LEFT JOIN counts USING (delivery_id)
 """
+
+CATALOG_GROWTH_SQL = f"""
+SELECT d.delivery_id, d.arrived_at, c.new_skus,
+  CAST(sum(c.new_skus) OVER (ORDER BY d.arrived_at, d.delivery_id) AS BIGINT) AS known_skus
+FROM feed_deliveries d JOIN ({DELIVERY_CHANGE_SUMMARY_SQL}) c USING (delivery_id)
+"""

@@ -42,22 +42,38 @@ def clean_delivery(rows: DataFrame) -> DataFrame:
     return cleaned.select(*clean.CLEAN_COLUMNS)
 
 
+# Largest number of delivery ids a micro-batch filters the feed by directly.
+MAX_FILTER_IDS = 10_000
+
+
 def ingest_deliveries(spark: SparkSession, delivery_log: str, feed: Callable[[], DataFrame],
-                      out: str, checkpoint: str) -> None:
+                      out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Clean every delivery listed in the delivery log that no earlier run processed.
 
     The stream reads the landed delivery log; each micro-batch fetches the
-    feed rows of its deliveries (a size-checked join on ``delivery_id``, so
-    the scan reads only those deliveries' row groups), cleans each delivery
-    on its own, and overwrites that delivery's partition of ``out``.  A
-    replayed batch therefore replaces its own output, and the checkpoint
-    keeps which log files were processed.
+    feed rows of its deliveries, cleans each delivery on its own, and
+    overwrites that delivery's partition of ``out``.  A replayed batch
+    therefore replaces its own output, and the checkpoint keeps which log
+    files were processed.
+
+    A batch's deliveries become an ``IN`` filter on ``delivery_id``, which
+    reaches the Parquet scan (and prunes folders when the feed store is
+    partitioned by delivery), so a batch reads only its own deliveries.  A
+    batch with more ids than ``MAX_FILTER_IDS`` uses a size-checked join
+    instead.  ``max_files_per_trigger`` bounds how many log files one batch takes.
     """
-    log = spark.readStream.schema(DELIVERY_LOG_SCHEMA).parquet(delivery_log)
+    reader = spark.readStream.schema(DELIVERY_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    log = reader.parquet(delivery_log)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("delivery_id").distinct()
-        rows = join_small(feed(), ids, ["delivery_id"], "left_semi")
+        ids_df = batch.select("delivery_id").distinct()
+        ids = [r.delivery_id for r in ids_df.limit(MAX_FILTER_IDS + 1).collect()]
+        if len(ids) <= MAX_FILTER_IDS:
+            rows = feed().where(F.col("delivery_id").isin(ids))
+        else:
+            rows = join_small(feed(), ids_df, ["delivery_id"], "left_semi")
         clean_delivery(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("delivery_id").parquet(out)
 

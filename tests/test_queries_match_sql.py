@@ -49,6 +49,8 @@ CASES = {
     "catalog_history": (versions.catalog_history, versions_sql.CATALOG_HISTORY_SQL),
     "price_change_log": (versions.price_change_log, versions_sql.PRICE_CHANGE_LOG_SQL),
     "delivery_change_summary": (versions.delivery_change_summary, versions_sql.DELIVERY_CHANGE_SUMMARY_SQL),
+    "vendor_feed_quality": (reports.vendor_feed_quality, reports_sql.VENDOR_FEED_QUALITY_SQL),
+    "catalog_growth": (versions.catalog_growth, versions_sql.CATALOG_GROWTH_SQL),
     "near_duplicate_titles": (reports.near_duplicate_titles, reports_sql.NEAR_DUPLICATE_TITLES_SQL),
     "title_clusters": (reports.title_clusters, reports_sql.TITLE_CLUSTERS_SQL),
     "build_prompts": (publishing.build_prompts, publishing_sql.BUILD_PROMPTS_SQL),
