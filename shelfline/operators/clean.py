@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import price_from_text
-from shelfline.functions.text import blank_to_default, trim_spaces
+from shelfline.functions.text import blank_to_default, strip_unicode_space, trim_spaces
 from shelfline.sources.tables import arrival_key
 
 # Defaults of the cleaning job.
@@ -56,10 +56,15 @@ def dedupe_first_arrival(feed_with_arrival: DataFrame, keys: Sequence[str] = DED
     return first_per_key(feed_with_arrival, keys, arrival_key())
 
 
-def trim_text(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFrame:
-    """Remove leading and trailing U+0020 spaces from the given text columns."""
+def trim_text(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS, whitespace: str = "spaces") -> DataFrame:
+    """Remove leading and trailing U+0020 spaces from the given text columns.
+
+    With ``whitespace="all"`` every kind of Unicode white space is removed
+    (tabs, line breaks, no-break spaces) instead of spaces only.
+    """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: trim_spaces(c) for c in present})
+    trim = strip_unicode_space if whitespace == "all" else trim_spaces
+    return df.withColumns({c: trim(c) for c in present})
 
 
 def fill_blank(df: DataFrame, defaults: dict[str, str]) -> DataFrame:

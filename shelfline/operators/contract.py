@@ -77,13 +77,34 @@ def conform(df: DataFrame) -> DataFrame:
     """Convert text columns to contract types and list the columns whose text failed.
 
     Adds ``typed_<name>`` columns and ``cast_failures``; the text columns stay.
+    A contract column missing from ``df`` is treated as null text.
     """
-    typed = df.withColumns({f"typed_{n}": typed_value(n) for n in TYPED_COLUMNS})
+    present = [n for n in TYPED_COLUMNS if n in df.columns]
+    typed = df.withColumns({f"typed_{n}": typed_value(n) for n in present})
     failed = [F.when(present_text(n).isNotNull() & F.col(f"typed_{n}").isNull(), F.lit(n))
-              for n in TYPED_COLUMNS]
+              for n in present]
     return typed.withColumn("cast_failures", F.filter(F.array(*failed), lambda x: x.isNotNull()))
 
 
+def to_contract_types(df: DataFrame) -> DataFrame:
+    """The contract's fields with their contract types, text columns converted by name.
+
+    Text fields pass unchanged; values that do not convert become null (see
+    :func:`conform` for the list of failures).  A field missing from ``df``
+    comes back as null, and columns outside the contract are dropped.
+    """
+    typed = conform(df)
+    out = []
+    for f in PRODUCT_CONTRACT:
+        if f.name in TYPED_COLUMNS and f.name in df.columns:
+            out.append(F.col(f"typed_{f.name}").alias(f.name))
+        elif f.name in df.columns:
+            out.append(F.col(f.name).cast(f.type).alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.type).alias(f.name))
+    return typed.select(*out)
+
+
 def conform_feed_types(feed: DataFrame) -> DataFrame:
     c = conform(feed)
     return c.select("delivery_id", "line_no",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import price_from_text
@@ -60,11 +60,33 @@ def quality_by_delivery(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, columns=PREVIEW_COLUMNS, n: int = 5) -> DataFrame:
-    """A few rows with the key fields, as printed after cleaning; which rows is not fixed."""
+def preview(df: DataFrame, columns=PREVIEW_COLUMNS, n: int = 5, order_by=None) -> DataFrame:
+    """A few rows with the key fields, as printed after cleaning.
+
+    Which rows appear is not fixed unless ``order_by`` names the columns to
+    take the first ``n`` rows by (planned as a per-partition top-n).
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
     return df.select(*columns).limit(n)
 
 
+def observe_quality(df: DataFrame, name: str = "quality") -> tuple[DataFrame, Observation]:
+    """Pass ``df`` through unchanged while collecting its quality counts.
+
+    The counts are gathered by whatever action runs next on the returned
+    DataFrame (a write, typically) and read from the observation afterwards,
+    so they cost no extra pass over the data.
+    """
+    obs = Observation(name)
+    observed = df.observe(
+        obs, F.count(F.lit(1)).alias("total_products"),
+        F.count_if(is_missing("title")).alias("missing_titles"),
+        F.count_if(is_missing("vendor")).alias("missing_vendors"),
+    )
+    return observed, obs
+
+
 def vendor_feed_quality(flagged: DataFrame) -> DataFrame:
     """Per vendor (trimmed, blank as the default vendor): rows, quarantined rows and their rate,
     zero prices and missing titles, to find vendors whose feeds break the contract.
