@@ -4,11 +4,9 @@ Rows are cleaned by the per-row cleaning rules (no deduplication) and carry
 their delivery's ``arrived_at``.  Arrival order is (arrival time, delivery id,
 line number), with rows of unknown deliveries last.
 
-Comparisons with the previous row of a SKU are split into chunks of one
-delivery each: every row looks back inside its own (sku, delivery) chunk, and
-only the first row of a chunk needs the last row of the SKU's previous chunk,
-found over a table with one row per (sku, delivery).  A SKU shared by many
-products therefore never sends all of its rows to one task.
+Comparisons with the previous row of a SKU and version numbers use the
+split look-backs of :mod:`shelfline.operators.sequences`, so a SKU shared by
+many products (such as ``N/A``) never sends all of its rows to one task.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.time import parse_utc_text
 from shelfline.operators.clean import clean_rows
+from shelfline.operators.sequences import chunk_previous, number_in_order, previous_value
 from shelfline.sources.tables import arrival_key
 
 # Fields that make up a SKU's product record.
@@ -65,35 +64,10 @@ def catalog_as_of(feed_with_arrival: DataFrame, as_of: Column) -> DataFrame:
     return upsert_catalog(None, cleaned_sku_rows(arrived)).select(*CATALOG_COLUMNS)
 
 
-def _with_previous(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``prev`` (the SKU's previous ``value`` in arrival order) and ``has_prev``."""
-    chunk = Window.partitionBy("sku", "delivery_id").orderBy("line_no")
-    inner = rows.select("*", F.lag(value).over(chunk).alias("_lag"),
-                        F.row_number().over(chunk).alias("_rn"))
-    summary = rows.groupBy("sku", "delivery_id").agg(
-        F.max(F.struct("line_no", value)).alias("_last"),
-        F.first("arrived_at").alias("_arrived_at"),
-    )
-    order = Window.partitionBy("sku").orderBy(
-        F.col("_arrived_at").isNull(), F.col("_arrived_at"), F.col("delivery_id"))
-    carried = summary.select(
-        "sku", "delivery_id",
-        F.lag(F.col(f"_last.{value}")).over(order).alias("_carry"),
-        (F.lag(F.lit(1)).over(order).isNotNull()).alias("_chunk_has_prev"),
-    )
-    joined = inner.join(carried, ["sku", "delivery_id"], "inner")
-    first = F.col("_rn") == 1
-    return joined.select(
-        *rows.columns,
-        F.when(first, F.col("_carry")).otherwise(F.col("_lag")).alias("prev"),
-        (~first | F.col("_chunk_has_prev")).alias("has_prev"),
-    ).drop("_lag", "_rn")
-
-
 def price_changes(sku_rows: DataFrame) -> DataFrame:
     """One row per row whose price differs from the SKU's previous row."""
     rows = sku_rows.select("sku", "delivery_id", "line_no", "arrived_at", "price")
-    p = _with_previous(rows, "price")
+    p = previous_value(rows, "sku", "price")
     changed = p.where(F.col("has_prev") & (F.col("price") != F.col("prev")))
     pct = F.when(F.col("prev") != F.lit(0.0),
                  (F.col("price") - F.col("prev")) / F.col("prev") * F.lit(100.0))
@@ -106,31 +80,14 @@ def history(sku_rows: DataFrame) -> DataFrame:
     """Every version of each SKU's record with the period during which it was current."""
     rows = sku_rows.select("sku", "delivery_id", "line_no", "arrived_at",
                            F.struct(*RECORD_FIELDS).alias("rec"))
-    p = _with_previous(rows, "rec")
-    starts = p.where(~F.col("has_prev") | ~F.col("rec").eqNullSafe(F.col("prev")))
-    # Number versions chunk by chunk: the offset of a chunk is the number of
-    # versions started in the SKU's earlier chunks.
-    chunk = Window.partitionBy("sku", "delivery_id").orderBy("line_no")
-    starts = starts.select("*", F.row_number().over(chunk).alias("_rn"))
-    per_chunk = starts.groupBy("sku", "delivery_id").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.first("arrived_at").alias("_arrived_at"))
-    order = Window.partitionBy("sku").orderBy(
-        F.col("_arrived_at").isNull(), F.col("_arrived_at"), F.col("delivery_id"))
-    per_chunk = per_chunk.select(
-        "sku", "delivery_id", "_cnt",
-        F.coalesce(F.sum("_cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.lead("_arrived_at").over(order).alias("_next_arrived"),
-    )
-    v = starts.join(per_chunk, ["sku", "delivery_id"], "inner")
-    last_in_chunk = F.col("_rn") == F.col("_cnt")
-    valid_to = F.when(last_in_chunk, F.col("_next_arrived")).otherwise(F.col("arrived_at"))
-    is_current = last_in_chunk & F.col("_next_arrived").isNull()
+    p = previous_value(rows, "sku", "rec")
+    starts = p.where(~F.col("has_prev") | ~F.col("rec").eqNullSafe(F.col("prev"))).drop("prev", "has_prev")
+    v = number_in_order(starts, "sku")
     return v.select(
-        "sku", (F.col("_offset") + F.col("_rn")).cast("int").alias("version"),
+        "sku", F.col("seq").cast("int").alias("version"),
         *[F.col(f"rec.{c}").alias(c) for c in RECORD_FIELDS],
-        F.col("arrived_at").alias("valid_from"), valid_to.alias("valid_to"),
-        is_current.alias("is_current"),
+        F.col("arrived_at").alias("valid_from"), F.col("next_arrived_at").alias("valid_to"),
+        F.col("is_last").alias("is_current"),
     )
 
 
@@ -139,16 +96,14 @@ def delivery_changes(sku_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     last = sku_rows.groupBy("sku", "delivery_id").agg(
         F.max(F.struct("line_no", *RECORD_FIELDS)).alias("_last"),
         F.first("arrived_at").alias("_arrived_at"),
-    )
-    rec = F.struct(*[F.col(f"_last.{c}") for c in RECORD_FIELDS])
-    order = Window.partitionBy("sku").orderBy(
-        F.col("_arrived_at").isNull(), F.col("_arrived_at"), F.col("delivery_id"))
-    compared = last.select("delivery_id", rec.alias("rec"), F.lag(rec).over(order).alias("prev"),
-                           F.lag(F.lit(1)).over(order).isNull().alias("is_new"))
+    ).select("sku", "delivery_id", "_arrived_at",
+             F.struct(*[F.col(f"_last.{c}") for c in RECORD_FIELDS]).alias("rec"))
+    compared = chunk_previous(last, "sku", "rec")
+    same = F.col("rec").eqNullSafe(F.col("prev"))
     counts = compared.groupBy("delivery_id").agg(
-        F.count_if(F.col("is_new")).alias("new_skus"),
-        F.count_if(~F.col("is_new") & ~F.col("rec").eqNullSafe(F.col("prev"))).alias("changed_skus"),
-        F.count_if(~F.col("is_new") & F.col("rec").eqNullSafe(F.col("prev"))).alias("unchanged_skus"),
+        F.count_if(~F.col("has_prev")).alias("new_skus"),
+        F.count_if(F.col("has_prev") & ~same).alias("changed_skus"),
+        F.count_if(F.col("has_prev") & same).alias("unchanged_skus"),
     )
     out = deliveries.select("delivery_id").join(counts, "delivery_id", "left")
     return out.select("delivery_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
