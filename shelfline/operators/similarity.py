@@ -3,9 +3,10 @@
 Candidate pairs come from prefix filtering, which is exact: order all words
 by how many distinct word sets hold them (rarest first); two sets with
 Jaccard similarity at least t must share a word among the first
-``s - ceil(t * s) + 1`` words of each (s being the set's size).  Only sets
-sharing such a prefix word, and of compatible sizes, are ever compared, so no
-group is paired off wholesale.  Titles with identical word sets are handled
+``s - ceil(t * s) + 1`` words of each (s being the set's size), and their
+sizes must lie within a factor t of each other.  Candidates are joined on
+(prefix word, size), so only sets sharing such a word and of compatible
+sizes are ever compared, and no group is paired off wholesale.  Titles with identical word sets are handled
 once as one node.
 
 The threshold is a fraction ``num / den`` and every test on it uses integer
@@ -45,13 +46,16 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
     prefixes = sets.join(ordered, "set_id", "inner").select(
         "set_id", "n", "words",
         F.explode(F.slice(F.transform("order", lambda x: x["word"]), F.lit(1), keep.cast("int"))).alias("word"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    size_ok = (F.col("a.n") * den >= F.col("b.n") * num) & (F.col("b.n") * den >= F.col("a.n") * num)
-    cand = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id")) & size_ok) \
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"),
-                F.col("a.words").alias("wa"), F.col("b.words").alias("wb")) \
-        .dropDuplicates(["set_a", "set_b"])
+    # Sizes a set of size n can pair with: ceil(num*n/den) .. floor(den*n/num).  Each
+    # prefix entry lists the sizes it may meet, so the join key is (word, size) and
+    # sets of incompatible sizes never meet, even under a very common word.
+    lo = F.floor((F.col("n") * num + (den - 1)) / den).cast("int")
+    hi = F.floor(F.col("n") * den / num).cast("int")
+    probe = prefixes.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "word",
+                            F.explode(F.sequence(lo, hi)).alias("n"))
+    build = prefixes.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "word", "n")
+    cand = probe.join(build, ["word", "n"], "inner").where(F.col("set_a") < F.col("set_b")) \
+        .select("set_a", "set_b", "wa", "wb").dropDuplicates(["set_a", "set_b"])
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
     scored = cand.select("set_a", "set_b", inter.alias("i"), union.alias("u"))
