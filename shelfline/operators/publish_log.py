@@ -82,5 +82,10 @@ def run_report(attempts: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def write_run_reports(report: DataFrame, path: str) -> None:
-    """One JSON report per run date, in a folder named by its report key."""
-    report.write.mode("overwrite").partitionBy("report_key").json(path)
+    """One JSON report per run date, in a folder named by its report key.
+
+    Only the run dates being written are replaced; reports of other dates
+    already at ``path`` stay.
+    """
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("report_key").json(path)

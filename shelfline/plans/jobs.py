@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import clean, publish_log, quality
+from shelfline.operators import clean, publish_log, quality, versions
+from shelfline.operators.contract import quarantine_flags
 from shelfline.publishing import build, remote
 from shelfline.sources import files
 from shelfline.sources.shipping import ship_package
 from shelfline.sources.storage import fresh_location
-from shelfline.sources.tables import FEED_COLUMNS, read_deliveries, read_feed_rows, read_table, with_arrival
+from shelfline.sources.tables import FEED_COLUMNS, read_deliveries, read_feed_rows, with_arrival
 
 
 class OutputCheckFailed(RuntimeError):
@@ -35,13 +36,7 @@ def clean_and_store(feed: DataFrame, deliveries: DataFrame, out: str,
     deduplication runs once.  An optional mirror copy is made from the written
     files, so both copies are identical.
     """
-    catalog = clean.clean_catalog(with_arrival(feed, deliveries))
-    obs = Observation("clean_catalog")
-    catalog = catalog.observe(
-        obs, F.count(F.lit(1)).alias("total_products"),
-        F.count_if(F.coalesce(F.col("title"), F.lit("")) == "").alias("missing_titles"),
-        F.count_if(F.coalesce(F.col("vendor"), F.lit("")) == "").alias("missing_vendors"),
-    )
+    catalog, obs = quality.observe_quality(clean.clean_catalog(with_arrival(feed, deliveries)), "clean_catalog")
     catalog.write.mode("overwrite").parquet(out)
     counts = dict(obs.get)
     counts["has_warning"] = counts["missing_titles"] > 0 or counts["missing_vendors"] > 0
@@ -177,7 +172,6 @@ def quarantine_feed(feed: DataFrame, accepted_path: str, quarantine_path: str) -
     The rows are flagged once and written in one pass, partitioned by side,
     and the counts are observed during that write.
     """
-    from shelfline.operators.contract import quarantine_flags
     flagged = quarantine_flags(feed).select(*feed.columns, "accepted", "reasons")
     obs = Observation("quarantine")
     flagged = flagged.observe(obs, F.count_if(F.col("accepted")).alias("accepted"),
@@ -200,8 +194,7 @@ def merge_deliveries(spark: SparkSession, stored_path: str | None, feed: DataFra
     stored one stays readable while it is written); merging the same
     deliveries again gives the same catalog.
     """
-    from shelfline.operators import versions
     stored = files.read_catalog(spark, stored_path) if stored_path else None
     merged = versions.upsert_catalog(stored, versions.cleaned_sku_rows(with_arrival(feed, deliveries)))
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.parquet(out_path)
     return spark.read.parquet(out_path)

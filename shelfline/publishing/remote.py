@@ -68,14 +68,17 @@ def _describe(request_json: str, template: str, clients: list[tuple[str, str, De
 
 
 def generate_descriptions(products: DataFrame, providers: Sequence[Provider],
-                          threads: int = 1) -> DataFrame:
+                          threads: int = 1, partitions: int | None = None) -> DataFrame:
     """Ask each provider in turn, falling back to the template; one row per product.
 
     ``products`` needs delivery_id, line_no, title, vendor, product_type and
     features.  The first provider whose call returns text wins (an empty text
     counts); a provider that raises or returns nothing is recorded in
-    ``generation_errors`` and the next one is tried.
+    ``generation_errors`` and the next one is tried.  At most
+    ``partitions * threads`` calls run at once when ``partitions`` is given.
     """
+    if partitions:
+        products = products.repartition(partitions)
     requests = build.with_chat_request(products).select(
         "delivery_id", "line_no",
         F.to_json(F.struct("messages", "max_tokens", "temperature")).alias("request"),
@@ -107,12 +110,16 @@ def _publish_one(listing_json: str, key: str, client: Storefront):
     return status, listing_id, error
 
 
-def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads: int = 1) -> DataFrame:
+def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads: int = 1,
+            partitions: int | None = None) -> DataFrame:
     """Create each listing once; record status created, rejected or error per row.
 
     ``listings`` needs delivery_id, line_no, idempotency_key and the listing
-    columns built by :func:`shelfline.publishing.build.listing_columns`.
+    columns built by :func:`shelfline.publishing.build.listing_columns`.  At
+    most ``partitions * threads`` requests run at once when ``partitions`` is given.
     """
+    if partitions:
+        listings = listings.repartition(partitions)
     payload = listings.select(
         "delivery_id", "line_no", "idempotency_key",
         F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published",

@@ -19,8 +19,8 @@ CSV_OPTIONS = {
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
-    """Write rows as header CSV files, quoting values where needed."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write rows as header CSV files to a new location, quoting values where needed."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_feed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
