@@ -71,3 +71,13 @@ def upsert_plan(clean_with_arrival: DataFrame, listings: DataFrame) -> DataFrame
     action = (F.when(F.col("listing_id").isNull(), F.lit("create"))
               .when(drifted, F.lit("update")).otherwise(F.lit("unchanged")))
     return j.select("title", "vendor", action.alias("action"), "listing_id")
+
+
+def listing_coverage(clean: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per vendor: clean products with a title, how many have a listing, and the share listed."""
+    listed = listings.select("title", "vendor").distinct().withColumn("_listed", F.lit(True))
+    titled = clean.where(F.col("title").isNotNull()).select("title", "vendor")
+    j = titled.join(listed, ["title", "vendor"], "left")
+    out = j.groupBy("vendor").agg(F.count(F.lit(1)).alias("products"),
+                                  F.count_if(F.coalesce("_listed", F.lit(False))).alias("listed"))
+    return out.withColumn("coverage", F.col("listed") / F.col("products"))

@@ -85,3 +85,7 @@ def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_upsert_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storefront.upsert_plan(clean_catalog_with(spark, tables_dir, "arrived_at", columns=_PRODUCT),
                                   _listings(spark, tables_dir))
+
+
+def listing_coverage_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storefront.listing_coverage(clean_catalog(spark, tables_dir, ["vendor"]), _listings(spark, tables_dir))

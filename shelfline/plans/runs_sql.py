@@ -146,3 +146,10 @@ SELECT cur.title, cur.vendor,
 FROM cur LEFT JOIN latest l ON cur.title = l.title AND cur.vendor = l.vendor
 WHERE cur.title IS NOT NULL
 """
+
+LISTING_COVERAGE_BY_VENDOR_SQL = f"""
+WITH listed AS (SELECT DISTINCT title, vendor FROM storefront_listings)
+SELECT c.vendor, count(*) AS products, count(l.title) AS listed, count(l.title) / count(*) AS coverage
+FROM ({CLEAN_CATALOG_SQL}) c LEFT JOIN listed l ON c.title = l.title AND c.vendor = l.vendor
+WHERE c.title IS NOT NULL GROUP BY c.vendor
+"""

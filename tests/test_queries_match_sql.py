@@ -43,6 +43,7 @@ CASES = {
     "duplicate_listings": (runs.duplicate_listings, runs_sql.DUPLICATE_LISTINGS_SQL),
     "unpublished_products": (runs.unpublished_products, runs_sql.UNPUBLISHED_PRODUCTS_SQL),
     "stale_listings": (runs.stale_listings, runs_sql.STALE_LISTINGS_SQL),
+    "listing_coverage_by_vendor": (runs.listing_coverage_by_vendor, runs_sql.LISTING_COVERAGE_BY_VENDOR_SQL),
     "listing_upsert_plan": (runs.listing_upsert_plan, runs_sql.LISTING_UPSERT_PLAN_SQL),
     "catalog_upsert": (versions.catalog_upsert, versions_sql.CATALOG_UPSERT_SQL),
     "catalog_as_of": (versions.catalog_as_of, versions_sql.CATALOG_AS_OF_SQL),
