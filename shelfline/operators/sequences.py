@@ -35,14 +35,14 @@ def chunk_previous(chunks: DataFrame, key: str, value: str) -> DataFrame:
     ``chunks`` has key, delivery_id, ``_arrived_at`` and ``value``.  Adds
     ``prev`` and ``has_prev``.
     """
-    c = chunks.withColumn("_day", _day("_arrived_at"))
     in_day = Window.partitionBy(key, "_day").orderBy(*_delivery_order())
-    c = c.select("*", F.lag(value).over(in_day).alias("_dlag"), F.row_number().over(in_day).alias("_drn"))
-    days = c.groupBy(key, "_day").agg(
-        F.max(F.struct(F.col("_arrived_at").isNull(), "_arrived_at", "delivery_id", value)).alias("_dl"))
+    c = chunks.withColumn("_day", _day("_arrived_at")).select(
+        "*", F.lag(value).over(in_day).alias("_dlag"), F.row_number().over(in_day).alias("_drn"),
+        F.lead(F.lit(1)).over(in_day).isNull().alias("_day_last"))
     across = Window.partitionBy(key).orderBy("_day")
-    days = days.select(key, "_day", F.lag(F.col(f"_dl.{value}")).over(across).alias("_daylag"),
-                       F.lag(F.lit(1)).over(across).isNotNull().alias("_day_has_prev"))
+    days = c.where(F.col("_day_last")).select(
+        key, "_day", F.lag(value).over(across).alias("_daylag"),
+        F.lag(F.lit(1)).over(across).isNotNull().alias("_day_has_prev"))
     j = c.join(days, [key, "_day"], "inner")
     first = F.col("_drn") == 1
     return j.select(*chunks.columns,
@@ -53,13 +53,17 @@ def chunk_previous(chunks: DataFrame, key: str, value: str) -> DataFrame:
 def previous_value(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``prev`` (the key's previous ``value`` in arrival order) and ``has_prev`` to every row.
 
-    ``rows`` has key, delivery_id, line_no, arrived_at and ``value``.
+    ``rows`` has key, delivery_id, line_no, arrived_at and ``value``.  The
+    per-delivery summary is the last row of each window partition, taken
+    with a filter on window outputs, so the rows are shuffled once and both
+    branches reuse that shuffle.
     """
     in_delivery = Window.partitionBy(key, "delivery_id").orderBy("line_no")
     inner = rows.select("*", F.lag(value).over(in_delivery).alias("_lag"),
-                        F.row_number().over(in_delivery).alias("_rn"))
-    chunks = rows.groupBy(key, "delivery_id").agg(
-        F.max(F.struct("line_no", value))[value].alias("_last"), F.first("arrived_at").alias("_arrived_at"))
+                        F.row_number().over(in_delivery).alias("_rn"),
+                        F.lead(F.lit(1)).over(in_delivery).isNull().alias("_last_row"))
+    chunks = inner.where(F.col("_last_row")).select(
+        key, "delivery_id", F.col(value).alias("_last"), F.col("arrived_at").alias("_arrived_at"))
     carried = chunk_previous(chunks, key, "_last").select(
         key, "delivery_id", F.col("prev").alias("_carry"), F.col("has_prev").alias("_chunk_has_prev"))
     j = inner.join(carried, [key, "delivery_id"], "inner")
@@ -75,33 +79,33 @@ def number_in_order(rows: DataFrame, key: str) -> DataFrame:
     ``rows`` has key, delivery_id, line_no and arrived_at, one row per
     (delivery_id, line_no).  Adds ``seq``, ``next_arrived_at`` and ``is_last``.
     Offsets come from running sums over the key's deliveries within a day and
-    over the key's days.
+    over the key's days; every summary is a filter on window outputs.
     """
     in_delivery = Window.partitionBy(key, "delivery_id").orderBy("line_no")
-    r = rows.select("*", F.row_number().over(in_delivery).alias("_rn"))
-    chunks = r.groupBy(key, "delivery_id").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.first("arrived_at").alias("_arrived_at")) \
-        .withColumn("_day", _day("_arrived_at"))
+    r = rows.select("*", F.row_number().over(in_delivery).alias("_rn"),
+                    F.count(F.lit(1)).over(Window.partitionBy(key, "delivery_id")).alias("_cnt"))
     in_day = Window.partitionBy(key, "_day").orderBy(*_delivery_order())
-    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        "*", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_in_day"),
+    chunks = r.where(F.col("_rn") == 1).select(
+        key, "delivery_id", "_cnt", F.col("arrived_at").alias("_arrived_at"), _day("arrived_at").alias("_day"))
+    c = chunks.select(
+        "*", F.coalesce(F.sum("_cnt").over(in_day.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0)).alias("_in_day"),
+        F.sum("_cnt").over(Window.partitionBy(key, "_day")).alias("_day_cnt"),
         F.lead("_arrived_at").over(in_day).alias("_next_in_day"),
-        F.lead(F.lit(1)).over(in_day).isNotNull().alias("_more_in_day"))
-    days = chunks.groupBy(key, "_day").agg(
-        F.sum("_cnt").alias("_day_cnt"),
-        F.min(F.struct(F.col("_arrived_at").isNull(), "_arrived_at", "delivery_id"))["_arrived_at"].alias("_first"))
+        F.lead(F.lit(1)).over(in_day).isNotNull().alias("_more_in_day"),
+        F.row_number().over(in_day).alias("_drn"))
     across = Window.partitionBy(key).orderBy("_day")
-    days = days.select(
-        key, "_day", F.coalesce(F.sum("_day_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                                F.lit(0)).alias("_before_day"),
-        F.lead("_first").over(across).alias("_next_day_first"),
+    days = c.where(F.col("_drn") == 1).select(
+        key, "_day",
+        F.coalesce(F.sum("_day_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before_day"),
+        F.lead("_arrived_at").over(across).alias("_next_day_first"),
         F.lead(F.lit(1)).over(across).isNotNull().alias("_more_days"))
-    chunks = chunks.join(days, [key, "_day"], "inner").select(
-        key, "delivery_id", "_cnt", (F.col("_before_day") + F.col("_in_day")).alias("_offset"),
+    placed = c.join(days, [key, "_day"], "inner").select(
+        key, "delivery_id", (F.col("_before_day") + F.col("_in_day")).alias("_offset"),
         F.when(F.col("_more_in_day"), F.col("_next_in_day")).otherwise(F.col("_next_day_first")).alias("_next"),
         (F.col("_more_in_day") | F.col("_more_days")).alias("_more"))
-    j = r.join(chunks, [key, "delivery_id"], "inner")
+    j = r.join(placed, [key, "delivery_id"], "inner")
     last_in_chunk = F.col("_rn") == F.col("_cnt")
     return j.select(
         *rows.columns, (F.col("_offset") + F.col("_rn")).alias("seq"),

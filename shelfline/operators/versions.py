@@ -95,7 +95,7 @@ def delivery_changes(sku_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery: SKUs it adds, changes or repeats unchanged relative to earlier deliveries."""
     last = sku_rows.groupBy("sku", "delivery_id").agg(
         F.max(F.struct("line_no", *RECORD_FIELDS)).alias("_last"),
-        F.first("arrived_at").alias("_arrived_at"),
+        F.max("arrived_at").alias("_arrived_at"),
     ).select("sku", "delivery_id", "_arrived_at",
              F.struct(*[F.col(f"_last.{c}") for c in RECORD_FIELDS]).alias("rec"))
     compared = chunk_previous(last, "sku", "rec")
