@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import word_set
+from shelfline.sources.joins import join_small
 
 # Jaccard similarity threshold 0.8, as a fraction.
 THRESHOLD = (4, 5)
@@ -38,7 +39,9 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
         .withColumn("n", F.size("words"))
     tokens = sets.select("set_id", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "word", "inner")
+    # The vocabulary is broadcast when its size is proven small, so a very
+    # common word does not skew this join.
+    ranked = join_small(tokens, freq, ["word"], "inner")
     ordered = ranked.groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("df", "word"))).alias("order"))
     # Prefix length: n - ceil(num * n / den) + 1.
