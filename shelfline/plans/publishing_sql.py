@@ -43,13 +43,13 @@ FROM ({CLEAN_CATALOG_SQL})
 
 CHOSEN = f"""
 WITH published AS (
-  SELECT run_date, sku, title, arg_max(vendor, (attempted_at, attempt_id)) AS vendor
+  SELECT run_date, sku, title, arg_min(vendor, (attempted_at, attempt_id)) AS vendor
   FROM publish_attempts GROUP BY run_date, sku, title
 ), calls AS (
   SELECT run_date, sku, title,
-    arg_max(completion, (requested_at, call_id)) FILTER (WHERE outcome = 'ok' AND completion IS NOT NULL
+    arg_min(completion, (requested_at, call_id)) FILTER (WHERE outcome = 'ok' AND completion IS NOT NULL
       AND provider = 'primary') AS c0,
-    arg_max(completion, (requested_at, call_id)) FILTER (WHERE outcome = 'ok' AND completion IS NOT NULL
+    arg_min(completion, (requested_at, call_id)) FILTER (WHERE outcome = 'ok' AND completion IS NOT NULL
       AND provider = 'secondary') AS c1,
     count(*) FILTER (WHERE outcome = 'error') AS failed_calls
   FROM model_calls GROUP BY run_date, sku, title
@@ -68,6 +68,7 @@ CHOOSE_DESCRIPTIONS_SQL = CHOSEN + "SELECT * FROM chosen"
 
 DESCRIPTION_SOURCE_MIX_SQL = CHOSEN + """
 SELECT run_date, count(*) AS products, count(*) FILTER (WHERE source = 'primary') AS "primary",
-  count(*) FILTER (WHERE source = 'secondary') AS secondary, count(*) FILTER (WHERE source = 'template') AS template
+  count(*) FILTER (WHERE source = 'secondary') AS secondary, count(*) FILTER (WHERE source = 'template') AS template,
+  (count(*) FILTER (WHERE source = 'template')) / count(*) AS template_share
 FROM chosen GROUP BY run_date
 """

@@ -17,18 +17,18 @@ def choose_descriptions(calls: DataFrame, attempts: DataFrame,
                         providers: Sequence[str] = PROVIDER_ORDER) -> DataFrame:
     """Per run and published product: the description the fallback order gives.
 
-    A product is (sku, title), null equal to null.  The first provider in
-    ``providers`` with a successful call that returned text wins (its latest
-    such call, text stripped of white space; an empty text counts); otherwise
-    the fallback template is filled with the title and the vendor of the
-    product's latest attempt.  ``failed_calls`` counts the product's failed
-    calls in that run.
+    A product is (run_date, sku, title), null equal to null.  The first
+    provider in ``providers`` with a successful call that returned text wins
+    (its earliest such call, then smallest call_id; text stripped of white
+    space, an empty text kept); otherwise the fallback template is filled with
+    the title and the vendor of the product's earliest attempt (then smallest
+    attempt_id).  ``failed_calls`` counts the product's failed calls in that run.
     """
     product = ["run_date", "sku", "title"]
     published = attempts.groupBy(*product).agg(
-        F.max(F.struct("attempted_at", "attempt_id", "vendor"))["vendor"].alias("vendor"))
+        F.min(F.struct("attempted_at", "attempt_id", "vendor"))["vendor"].alias("vendor"))
     ok = (F.col("outcome") == F.lit("ok")) & F.col("completion").isNotNull()
-    picks = [F.max(F.when(ok & (F.col("provider") == F.lit(p)),
+    picks = [F.min(F.when(ok & (F.col("provider") == F.lit(p)),
                           F.struct("requested_at", "call_id", "completion")))["completion"].alias(f"_c{i}")
              for i, p in enumerate(providers)]
     per_call = calls.groupBy(*product).agg(
@@ -49,9 +49,10 @@ def choose_descriptions(calls: DataFrame, attempts: DataFrame,
 
 
 def description_source_mix(chosen: DataFrame, providers: Sequence[str] = PROVIDER_ORDER) -> DataFrame:
-    """Per run: published products and how many got their text from each source."""
+    """Per run: published products, how many got their text from each source, and the template share."""
     sources = [*providers, "template"]
-    return chosen.groupBy("run_date").agg(
+    mix = chosen.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("products"),
         *[F.count_if(F.col("source") == F.lit(s)).alias(s) for s in sources],
     )
+    return mix.withColumn("template_share", F.col("template") / F.col("products"))
