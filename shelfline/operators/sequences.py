@@ -29,6 +29,15 @@ def _delivery_order():
     return [F.col("_arrived_at").isNull(), F.col("_arrived_at"), F.col("delivery_id")]
 
 
+def _with_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with both keys present.
+
+    Stating the filter up front gives every branch the same input plan, so
+    branches that read the same rows share one shuffle of them.
+    """
+    return rows.where(F.col(key).isNotNull() & F.col("delivery_id").isNotNull())
+
+
 def chunk_previous(chunks: DataFrame, key: str, value: str) -> DataFrame:
     """For one row per (key, delivery): the key's ``value`` in its previous delivery.
 
@@ -58,6 +67,7 @@ def previous_value(rows: DataFrame, key: str, value: str) -> DataFrame:
     with a filter on window outputs, so the rows are shuffled once and both
     branches reuse that shuffle.
     """
+    rows = _with_keys(rows, key)
     in_delivery = Window.partitionBy(key, "delivery_id").orderBy("line_no")
     inner = rows.select("*", F.lag(value).over(in_delivery).alias("_lag"),
                         F.row_number().over(in_delivery).alias("_rn"),
@@ -81,6 +91,7 @@ def number_in_order(rows: DataFrame, key: str) -> DataFrame:
     Offsets come from running sums over the key's deliveries within a day and
     over the key's days; every summary is a filter on window outputs.
     """
+    rows = _with_keys(rows, key)
     in_delivery = Window.partitionBy(key, "delivery_id").orderBy("line_no")
     r = rows.select("*", F.row_number().over(in_delivery).alias("_rn"),
                     F.count(F.lit(1)).over(Window.partitionBy(key, "delivery_id")).alias("_cnt"))
