@@ -28,6 +28,14 @@ FEED_SCHEMA = T.StructType([T.StructField("delivery_id", T.LongType()), T.Struct
                            + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS[2:]])
 
 
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    """A file-stream reader, optionally taking at most ``max_files_per_trigger`` files per batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -62,10 +70,7 @@ def ingest_deliveries(spark: SparkSession, delivery_log: str, feed: Callable[[],
     batch with more ids than ``MAX_FILTER_IDS`` uses a size-checked join
     instead.  ``max_files_per_trigger`` bounds how many log files one batch takes.
     """
-    reader = spark.readStream.schema(DELIVERY_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = reader.parquet(delivery_log)
+    log = _reader(spark, DELIVERY_LOG_SCHEMA, max_files_per_trigger).parquet(delivery_log)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ids_df = batch.select("delivery_id").distinct()
@@ -86,7 +91,7 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_new_products(spark: SparkSession, feed_landing: str, deliveries: DataFrame,
-                        out: str, checkpoint: str) -> None:
+                        out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Emit each (title, sku) pair once, the first time it arrives in the feed.
 
     A streaming aggregate per pair keeps, in the state store, the pair's first
@@ -96,9 +101,11 @@ def stream_new_products(spark: SparkSession, feed_landing: str, deliveries: Data
     its first and last batch are this one.  Each batch writes its new pairs to
     its own folder, replacing any earlier attempt of the same batch, so a
     replay after a failure never emits a pair twice.  Everything runs in the
-    JVM; the state holds one small row per pair.
+    JVM; the state holds one small row per pair.  Files are taken in the order
+    they land, which is the feed's arrival order; within a batch the arrival
+    order of the rows decides.
     """
-    rows = spark.readStream.schema(FEED_SCHEMA).parquet(feed_landing) \
+    rows = _reader(spark, FEED_SCHEMA, max_files_per_trigger).parquet(feed_landing) \
         .select("delivery_id", "line_no", "title", "sku")
     arrived = join_small(rows, deliveries.select("delivery_id", "arrived_at"), ["delivery_id"], "left")
     arrived = arrived.withColumn("_batch", F.current_timestamp())
@@ -136,7 +143,7 @@ def _classify_late(max_days: int):
 
 
 def classify_late_deliveries(spark: SparkSession, delivery_log: str, out: str, checkpoint: str,
-                             max_days: int = 3) -> None:
+                             max_days: int = 3, max_files_per_trigger: int | None = None) -> None:
     """Mark each landed delivery late when its file date is more than ``max_days`` before
     the latest file date among deliveries that arrived before it.
 
@@ -144,7 +151,7 @@ def classify_late_deliveries(spark: SparkSession, delivery_log: str, out: str, c
     order under one state key holding only the latest file date seen.
     """
     ship_package(spark)
-    log = spark.readStream.schema(DELIVERY_LOG_SCHEMA).parquet(delivery_log) \
+    log = _reader(spark, DELIVERY_LOG_SCHEMA, max_files_per_trigger).parquet(delivery_log) \
         .select("delivery_id", "file_date", "arrived_at", F.lit(0).alias("stream"))
     marked = log.groupBy("stream").applyInPandasWithState(
         _classify_late(max_days), LATE_SCHEMA, "newest date", "append", GroupStateTimeout.NoTimeout)
@@ -183,14 +190,15 @@ def provider_error_windows(calls: DataFrame, length: str = "60 minutes", slide:
                       "provider", "calls", "errors")
 
 
-def stream_provider_errors(spark: SparkSession, calls_landing: str, out: str, checkpoint: str) -> None:
+def stream_provider_errors(spark: SparkSession, calls_landing: str, out: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> None:
     """Keep the sliding-window alert table up to date from landed model-call files.
 
     No watermark is set, so a call counts in its windows whenever it is read;
     the complete table is rewritten after each micro-batch, which makes a
     replayed batch harmless.
     """
-    calls = spark.readStream.schema(MODEL_CALL_SCHEMA).parquet(calls_landing)
+    calls = _reader(spark, MODEL_CALL_SCHEMA, max_files_per_trigger).parquet(calls_landing)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
