@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.time import parse_utc_text
+from shelfline.functions.time import parse_utc_text, utc_date
 from shelfline.operators.clean import clean_rows
 from shelfline.operators.sequences import chunk_previous, number_in_order, previous_value
 from shelfline.sources.tables import arrival_key
@@ -113,9 +113,17 @@ def delivery_changes(sku_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 def catalog_growth(changes: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery in arrival order: SKUs it adds and distinct SKUs known after it.
 
-    The running total is taken over the delivery log, one short row per file.
+    The running total is taken in two levels, within each arrival day and
+    across days over one row per day, so no single task sees the whole log.
     """
-    order = Window.orderBy("arrived_at", "delivery_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = deliveries.select("delivery_id", "arrived_at").join(changes, "delivery_id", "inner")
-    return j.select("delivery_id", "arrived_at", "new_skus",
-                    F.sum("new_skus").over(order).cast("bigint").alias("known_skus"))
+    j = deliveries.select("delivery_id", "arrived_at").join(changes, "delivery_id", "inner") \
+        .withColumn("_day", utc_date("arrived_at"))
+    in_day = Window.partitionBy("_day").orderBy("arrived_at", "delivery_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = j.withColumn("_in_day", F.sum("new_skus").over(in_day))
+    days = j.groupBy("_day").agg(F.sum("new_skus").alias("_day_new"))
+    across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_day", F.coalesce(F.sum("_day_new").over(across), F.lit(0)).alias("_before"))
+    out = j.join(days, "_day", "inner")
+    return out.select("delivery_id", "arrived_at", "new_skus",
+                      (F.col("_before") + F.col("_in_day")).cast("bigint").alias("known_skus"))
