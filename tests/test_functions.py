@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,3 +81,22 @@ def test_word_split_matches_python_for_ascii(spark):
     titles = ["A  b\tc", " lead", "trail ", "x\u00a0y"]
     got = one_column(spark, titles, lambda c: F.array_sort(text.word_set(c)))
     assert got == [sorted(set(w for w in re.split(r"\s+", t.lower()) if w)) for t in titles]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2099, 12, 31)), st.booleans())
+def test_utc_text_matches_python(spark, moment, iso):
+    moment = moment.replace(microsecond=0)
+    text = moment.strftime("%Y-%m-%dT%H:%M:%SZ" if iso else "%Y-%m-%d %H:%M:%S")
+    got = one_column(spark, [text], lambda c: F.unix_seconds(time.parse_utc_text(c)))[0]
+    assert got == int(moment.replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=10**15), min_size=1, max_size=20))
+def test_two_decimal_price_text(spark, cents):
+    prices = [c / 100 for c in cents]
+    got = one_column(spark, prices, numbers.price_text_two_decimals, "double")
+    assert got == [f"{Decimal(c) / 100:.2f}" for c in cents]
+    big = one_column(spark, [1e16, float("inf"), float("nan"), None], numbers.price_text_two_decimals, "double")
+    assert big == [None, None, None, None]
