@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import word_set
 from shelfline.sources.joins import join_small
+from shelfline.sources.storage import shared_dir
 
 # Jaccard similarity threshold 0.8, as a fraction.
 THRESHOLD = (4, 5)
@@ -72,6 +73,7 @@ def near_duplicate_titles(titles: DataFrame, threshold: tuple[int, int] = THRESH
     The title nodes feed several joins, so they are checkpointed once to the
     session's shared checkpoint folder instead of being recomputed per join.
     """
+    shared_dir(titles.sparkSession)
     all_nodes = title_nodes(titles).checkpoint()
     nodes = all_nodes.select("title", "set_id")
     pairs = similar_sets(all_nodes, threshold)
@@ -93,6 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor only costs the current round.  Rounds continue until no label
     changes; the loop runs on the driver but moves no data through it.
     """
+    shared_dir(edges.sparkSession)
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")) \
         .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     both = both.checkpoint()
@@ -119,6 +122,7 @@ def title_clusters(titles: DataFrame, threshold: tuple[int, int] = THRESHOLD) ->
     ``cluster_id`` is the component's smallest title, ``cluster_size`` its
     number of titles.
     """
+    shared_dir(titles.sparkSession)
     all_nodes = title_nodes(titles).checkpoint()
     nodes = all_nodes.select("title", "set_id")
     pairs = similar_sets(all_nodes, threshold)
