@@ -60,6 +60,12 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
     build = prefixes.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "word", "n")
     cand = probe.join(build, ["word", "n"], "inner").where(F.col("set_a") < F.col("set_b")) \
         .select("set_a", "set_b", "wa", "wb").dropDuplicates(["set_a", "set_b"])
+    return _verified(cand, threshold)
+
+
+def _verified(cand: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """Keep candidate set pairs whose exact Jaccard similarity reaches the threshold."""
+    num, den = threshold
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
     scored = cand.select("set_a", "set_b", inter.alias("i"), union.alias("u"))
@@ -67,16 +73,49 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
         .select("set_a", "set_b", (F.col("i") / F.col("u")).alias("jaccard"))
 
 
-def near_duplicate_titles(titles: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
+def similar_sets_minhash(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD,
+                         bands: int = 20, rows: int = 5) -> DataFrame:
+    """Pairs of word sets found by MinHash locality-sensitive hashing, verified exactly.
+
+    Each set gets ``bands * rows`` min-hashes (seeded 64-bit hashes of its
+    words, all computed by built-in functions); two sets become candidates
+    when all ``rows`` values of some band agree.  A pair with similarity s is
+    found with probability ``1 - (1 - s**rows)**bands``: about 99.96% at 0.8
+    with the defaults.  Every candidate is checked against the exact
+    similarity, so no pair below the threshold is returned.  Buckets hold sets
+    whose hashes agree on a whole band, so a common word alone never builds a
+    large bucket.
+    """
+    sets = nodes.select("set_id", "words").dropDuplicates(["set_id"])
+    seeds = F.sequence(F.lit(0), F.lit(bands * rows - 1))
+    signature = F.transform(seeds, lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(w, i))))
+    signed = sets.select("set_id", "words", signature.alias("sig"))
+    banded = signed.select(
+        "set_id", "words",
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                 lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    a = banded.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "band", "bucket")
+    b = banded.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "band", "bucket")
+    cand = a.join(b, ["band", "bucket"], "inner").where(F.col("set_a") < F.col("set_b")) \
+        .select("set_a", "set_b", "wa", "wb").dropDuplicates(["set_a", "set_b"])
+    return _verified(cand, threshold)
+
+
+def near_duplicate_titles(titles: DataFrame, threshold: tuple[int, int] = THRESHOLD,
+                          method: str = "exact") -> DataFrame:
     """Pairs of distinct titles (title_a < title_b) whose word sets have Jaccard >= threshold.
 
+    ``method="exact"`` (prefix filtering) finds every pair; ``method="minhash"``
+    uses :func:`similar_sets_minhash`, which may miss a small share of pairs
+    but keeps candidate buckets small however skewed the vocabulary is.
     The title nodes feed several joins, so they are checkpointed once to the
     session's shared checkpoint folder instead of being recomputed per join.
     """
     shared_dir(titles.sparkSession)
     all_nodes = title_nodes(titles).checkpoint()
     nodes = all_nodes.select("title", "set_id")
-    pairs = similar_sets(all_nodes, threshold)
+    find = similar_sets_minhash if method == "minhash" else similar_sets
+    pairs = find(all_nodes, threshold)
     x, y = nodes.alias("x"), nodes.alias("y")
     across = pairs.join(x, F.col("set_a") == F.col("x.set_id")).join(y, F.col("set_b") == F.col("y.set_id")) \
         .select(F.least("x.title", "y.title").alias("title_a"),

@@ -69,3 +69,13 @@ def test_similarity_on_made_up_titles(spark):
         ("RED COTTON SHIRT XL", "RED COTTON SHIRT XL", 2),
         ("Red Cotton Shirt XL Blue", "RED COTTON SHIRT XL", 2),
     ])
+
+
+def test_minhash_pairs_are_exact_and_nearly_complete(spark, tables_dir):
+    from shelfline.operators import similarity
+    titles = reports.clean_catalog(spark, tables_dir, [])
+    exact = set(rows_of_spark(similarity.near_duplicate_titles(titles)))
+    found = rows_of_spark(similarity.near_duplicate_titles(titles, method="minhash"))
+    assert len(found) == len(set(found))
+    assert set(found) <= exact
+    assert len(found) >= 0.95 * len(exact)
