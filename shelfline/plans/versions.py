@@ -22,25 +22,31 @@ def _sku_rows(spark, tables_dir):
 
 
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per SKU: the latest updated version, ties by later arrival."""
     return versions.upsert_catalog(None, _sku_rows(spark, tables_dir)).select(*versions.CATALOG_COLUMNS)
 
 
 def catalog_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The SKU catalog from deliveries that had arrived by ``as_of`` (UTC text)."""
     return versions.catalog_as_of(feed_with_arrival(spark, tables_dir), utc_moment(as_of))
 
 
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each SKU's record with its validity period."""
     return versions.history(_sku_rows(spark, tables_dir))
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change in a SKU's price between consecutive feed lines."""
     return versions.price_changes(_sku_rows(spark, tables_dir))
 
 
 def delivery_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: SKUs new, changed or unchanged relative to earlier deliveries."""
     return versions.delivery_changes(_sku_rows(spark, tables_dir), read_deliveries(spark, tables_dir))
 
 
 def catalog_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: SKUs it adds and distinct SKUs known after it."""
     deliveries = read_deliveries(spark, tables_dir)
     return versions.catalog_growth(versions.delivery_changes(_sku_rows(spark, tables_dir), deliveries), deliveries)
