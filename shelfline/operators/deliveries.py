@@ -93,6 +93,9 @@ def vendor_name_variants(feed: DataFrame) -> DataFrame:
     spelled = feed.where(F.col("vendor").isNotNull()).select(key.alias("vendor_key"), "vendor") \
         .where(F.col("vendor_key") != F.lit(""))
     per_spelling = spelled.groupBy("vendor_key", "vendor").agg(F.count(F.lit(1)).alias("n"))
-    out = per_spelling.groupBy("vendor_key").agg(
-        F.array_sort(F.collect_list("vendor")).alias("variants"), F.sum("n").alias("rows"))
-    return out.where(F.size("variants") >= 2)
+    # Spellings are counted per key first; lists are built only for keys with two or more.
+    sizes = per_spelling.groupBy("vendor_key").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows")).where(F.col("spellings") >= 2)
+    varied = per_spelling.join(sizes.select("vendor_key"), "vendor_key", "left_semi")
+    lists = varied.groupBy("vendor_key").agg(F.array_sort(F.collect_list("vendor")).alias("variants"))
+    return lists.join(sizes, "vendor_key", "inner").select("vendor_key", "variants", "rows")

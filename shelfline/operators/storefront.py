@@ -14,14 +14,21 @@ PRICE_TOLERANCE = 0.005
 
 
 def duplicate_listings(listings: DataFrame) -> DataFrame:
-    """Products (title, vendor) listed more than once, the earliest listing to keep."""
+    """Products (title, vendor) listed more than once, the earliest listing to keep.
+
+    Listings per product are counted first; ids are gathered only for the
+    products listed more than once.
+    """
+    keys = ["title", "vendor"]
+    sizes = listings.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings")).where(F.col("listings") > 1)
+    repeated = listings.join(sizes, [listings[k].eqNullSafe(sizes[k]) for k in keys], "left_semi")
     first = F.min(F.struct("created_at", "listing_id"))
-    per_product = listings.groupBy("title", "vendor").agg(
+    per_product = repeated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("listings"),
         F.array_sort(F.collect_list("listing_id")).alias("listing_ids"),
         first["listing_id"].alias("keep_listing_id"),
     )
-    return per_product.where(F.col("listings") > 1)
+    return per_product
 
 
 def unpublished(clean: DataFrame, listings: DataFrame) -> DataFrame:

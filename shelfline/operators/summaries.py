@@ -75,19 +75,31 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFram
     return out.select("product_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def lists_for_repeated(per_value: DataFrame, keys: list[str], value: str, count: str,
+                       list_name: str) -> DataFrame:
+    """Groups whose summed ``count`` is above 1, with their distinct non-null values sorted.
+
+    ``per_value`` has one row per (keys, value) with a row count.  Group sizes
+    are summed first (combined map-side); values are gathered only for the
+    groups that repeat, so no list is built for the many groups of one row.
+    """
+    sizes = per_value.groupBy(*keys).agg(F.sum(count).alias("rows")).where(F.col("rows") > 1)
+    sizes = sizes.select(*[F.col(k).alias(f"_size_{k}") for k in keys], F.col("rows").alias("_size_rows"))
+    cond = [per_value[k].eqNullSafe(sizes[f"_size_{k}"]) for k in keys]
+    repeated = per_value.join(sizes, cond, "inner")
+    return repeated.groupBy(*keys).agg(
+        F.max("_size_rows").alias("rows"), F.array_sort(F.collect_list(value)).alias(list_name))
+
+
 def duplicate_skus(clean: DataFrame) -> DataFrame:
     """Non-null SKUs on more than one row, with their distinct titles in code-point order."""
     per_title = clean.where(F.col("sku").isNotNull()).groupBy("sku", "title").agg(
         F.count(F.lit(1)).alias("n"))
-    per_sku = per_title.groupBy("sku").agg(
-        F.sum("n").alias("rows"), F.array_sort(F.collect_list("title")).alias("titles"))
-    return per_sku.where(F.col("rows") > 1)
+    return lists_for_repeated(per_title, ["sku"], "title", "n", "titles")
 
 
 def dedupe_leftovers(clean_with_raw_title: DataFrame) -> DataFrame:
     """Clean (title, sku) pairs held by several rows, with the raw titles they came from."""
     per_raw = clean_with_raw_title.groupBy("title", "sku", "raw_title").agg(
         F.count(F.lit(1)).alias("n"))
-    out = per_raw.groupBy("title", "sku").agg(
-        F.sum("n").alias("rows"), F.array_sort(F.collect_list("raw_title")).alias("raw_titles"))
-    return out.where(F.col("rows") > 1)
+    return lists_for_repeated(per_raw, ["title", "sku"], "raw_title", "n", "raw_titles")
