@@ -85,3 +85,33 @@ def test_applied_plan_leaves_nothing_to_do(spark, small_dir):
     left = replanned.where(F.col("action") != "unchanged").join(current, ["title", "vendor"])
     assert left.where(F.col("tags").isNotNull()).count() == 0
     assert left.count() == current.where(F.col("tags").isNull()).count()
+
+
+class FailingStore:
+    """Made-up storefront that times out on every update and rejects creates without a price."""
+
+    def create(self, listing, key):
+        if not listing.get("variants"):
+            return "rejected", None, "variant price is invalid"
+        return "created", int(key[:12], 16), None
+
+    def update(self, listing_id, listing):
+        raise TimeoutError("read timed out")
+
+
+def test_plan_application_records_failures(spark, small_dir):
+    clean = clean_catalog_with(spark, small_dir, "arrived_at", columns=["vendor", "product_type", "tags", "price"])
+    plan = storefront.upsert_plan(clean, read_table(spark, small_dir, "storefront_listings"))
+    current = storefront.current_products(clean.where(F.col("title").isNotNull()))
+    payload = current.select(
+        "title", "vendor", build.idempotency_key("title", "vendor").alias("idempotency_key"),
+        build.template_description().alias("body_html"), "product_type",
+        F.coalesce("tags", F.lit("")).alias("tags"), F.lit(True).alias("published"),
+        build.price_variants().alias("variants"))
+    applied = jobs.write_once(remote.apply_listing_plan(plan, payload, FailingStore), "apply-failing")
+    by_action = {(r.action, r.status) for r in applied.select("action", "status").distinct().collect()}
+    assert ("update", "error") in by_action or plan.where(F.col("action") == "update").count() == 0
+    assert all(status == "error" for action, status in by_action if action == "update")
+    errors = applied.where(F.col("action") == "update").select("error").distinct().collect()
+    assert all("TimeoutError" in r.error for r in errors)
+    assert applied.count() == plan.where(F.col("action") != "unchanged").count()

@@ -69,3 +69,23 @@ def test_late_files_and_sliding_windows(spark, small_dir):
     got = rows_of_spark(spark.read.parquet(f"{base}/windows"))
     want = rows_of_duck(duck(small_dir).execute(results_sql.PROVIDER_ERRORS_SLIDING_STREAM_SQL))
     assert_same_rows(got, want)
+
+
+def test_one_file_per_batch_gives_the_same_results(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="small-batches-")
+    log = drops(read_deliveries(spark, small_dir)).checkpoint()
+    for d in (1, 2, 3):
+        log.where(F.col("drop") == d).drop("drop").coalesce(1).write.mode("append").parquet(f"{base}/log")
+    jobs.ingest_deliveries(spark, f"{base}/log", lambda: read_feed_rows(spark, small_dir),
+                           f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1)
+    got = rows_of_spark(jobs.read_ingested(spark, f"{base}/out"))
+    want = rows_of_duck(duck(small_dir).execute(results_sql.INCREMENTAL_CATALOG_INGEST_SQL))
+    assert_same_rows(got, want)
+
+    calls = read_table(spark, small_dir, "model_calls")
+    calls.repartition(4).write.parquet(f"{base}/calls")
+    jobs.stream_provider_errors(spark, f"{base}/calls", f"{base}/windows", f"{base}/ckpt2",
+                                max_files_per_trigger=1)
+    got = rows_of_spark(spark.read.parquet(f"{base}/windows"))
+    want = rows_of_duck(duck(small_dir).execute(results_sql.PROVIDER_ERRORS_SLIDING_STREAM_SQL))
+    assert_same_rows(got, want)
