@@ -18,6 +18,7 @@ from shelfline.sources.tables import (
 
 
 def feed_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row with its delivery's arrival time (null for deliveries missing from the log)."""
     return with_arrival(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir))
 
 
