@@ -26,7 +26,7 @@ bucket and no pair is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,6 @@ BUCKET_ROWS = 2048
 # Shingle hashes whose bits are counted at a time, to bound memory on very long texts.
 HASHES_PER_STEP = 1 << 16
 
-_shingle_hash = partial(xxhash.xxh64_intdigest, seed=HASH_SEED)
-
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """64-bit SimHash of a UTF-8 text, as an unsigned number.
@@ -61,7 +59,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
         return 0
     runs = [words[i:] for i in range(shingle_words)]
     shingles = map(b" ".join, zip(*runs)) if len(words) >= shingle_words else [b" ".join(words)]
-    hashes = np.fromiter(map(_shingle_hash, shingles), dtype="<u8")
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), dtype="<u8")
     ones = np.zeros(64, dtype=np.int64)
     for start in range(0, len(hashes), HASHES_PER_STEP):
         part = hashes[start:start + HASHES_PER_STEP].view(np.uint8).reshape(-1, 8)
