@@ -210,4 +210,5 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = near_duplicate_groups(documents, shingle_words, radius)
     surplus = groups.groupBy("doc_id") \
         .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stands")).where(~F.col("stands"))
-    return documents.join(surplus.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    surplus = surplus.select(F.col("doc_id").alias("surplus_id"))
+    return documents.join(surplus, documents["doc_id"] == surplus["surplus_id"], "left_anti")
