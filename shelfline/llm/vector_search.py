@@ -27,9 +27,9 @@ SCALE = 64
 VECTORS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
 # Shares of all postings after which the bounds are checked.
-CHECKPOINTS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.7, 1.0)
+CHECKPOINTS = (0.1, 0.2, 0.3, 0.45, 0.55, 0.65, 0.8, 1.0)
 # Vectors left that are cheaper to score exactly than to bound further.
-FEW = 256
+FEW = 4096
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int = 0) -> np.ndarray:
