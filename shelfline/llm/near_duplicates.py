@@ -197,7 +197,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("group_id"))
     named = distinct.join(linked.join(smallest, "label").select("fingerprint", "group_id"), "fingerprint", "left") \
         .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Stored, so that both sides of the join are plain tables and Spark can split a fingerprint of very many copies.
+    return signed.join(stored(named, "fingerprint-groups"), "fingerprint") \
+        .select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
