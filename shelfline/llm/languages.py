@@ -17,13 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.stored import stored
 from shelfline.sources.shipping import ship_package
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
-# Largest number of documents per language that profiles are learned from.
-TRAINING_DOCUMENTS = 2000
+# Largest number of documents per language that profiles are learned from.  Up to 1000, Spark limits
+# each language before it shuffles.
+TRAINING_DOCUMENTS = 1000
+# Tables of more languages than this are joined by shuffling, not broadcast.
+BROADCAST_LANGUAGES = 10_000
 # Characters whose n-grams are counted at a time, to bound memory on very long texts.
 CHARACTERS_PER_STEP = 1 << 20
 SPACE = 32
@@ -119,6 +123,9 @@ def learn_profiles(labelled: DataFrame, training_documents: int = TRAINING_DOCUM
     drawn = Window.partitionBy("lang").orderBy("draw")
     cutoff = usable.select("lang", "draw").withColumn("place", F.row_number().over(drawn)) \
         .where(F.col("place") <= training_documents).groupBy("lang").agg(F.max("draw").alias("last"))
+    cutoff = stored(cutoff, "language-samples")
+    if cutoff.count() <= BROADCAST_LANGUAGES:
+        cutoff = F.broadcast(cutoff)
     sample = usable.join(cutoff, "lang").where("draw <= last").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
