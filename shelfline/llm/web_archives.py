@@ -6,7 +6,7 @@ the others become ``revisit`` records that refer to it.  Reading joins the
 revisits to their responses again, so every page gets its full payload's size
 and digest.
 
-Archives are written with Spark's text writer, whose record separator is the
+Archives are compressed as a whole.  They are written with Spark's text writer, whose record separator is the
 blank line that ends a WARC record, and read as binary files, so any storage
 that Spark reaches will do.
 """
@@ -14,6 +14,7 @@ that Spark reaches will do.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -81,7 +82,8 @@ def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = MIN
     digested.join(originals, "sha1") \
         .withColumn("kind", F.when(revisit, "revisit").otherwise("response")) \
         .select(_record(*map(F.col, ("kind", "page_id", "url", "digest", "original")), date, F.col("html")).alias("value")) \
-        .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(location)
+        .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE) \
+        .option("compression", "gzip").text(location)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -121,7 +123,7 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                columns = list(zip(*(describe(*record) for record in parse_archive(archive.as_py())))) or [()] * len(names)
+                columns = list(zip(*(describe(*record) for record in parse_archive(gzip.decompress(archive.as_py()))))) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     return spark.read.format("binaryFile").load(location).select("content").mapInArrow(
