@@ -13,8 +13,11 @@ from shelfline.functions.text import col_of
 URL_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
 ANY_WHITE_SPACE = r"(?U)\s"
 
-# Variant schemas of a JSON array whose elements are all strings or null.
-_STRING_ARRAY_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
+# A whole JSON text that is an array of strings and nulls, with nothing before or after it.
+_JSON_SPACE = r"[ \t\r\n]*+"
+_JSON_STRING_OR_NULL = r'(?:null|"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+")'
+STRING_ARRAY = (rf"^{_JSON_SPACE}\[{_JSON_SPACE}(?:{_JSON_STRING_OR_NULL}{_JSON_SPACE}"
+                rf"(?:,{_JSON_SPACE}{_JSON_STRING_OR_NULL}{_JSON_SPACE})*+)?\]{_JSON_SPACE}\z")
 
 
 def parse_string_array(c: Column | str) -> Column:
@@ -25,9 +28,7 @@ def parse_string_array(c: Column | str) -> Column:
     gives null.
     """
     text = present_text(col_of(c))
-    v = F.try_parse_json(text)
-    ok = F.schema_of_variant(v).isin(*_STRING_ARRAY_SCHEMAS)
-    return F.when(ok, F.from_json(text, "array<string>"))
+    return F.when(text.rlike(STRING_ARRAY), F.from_json(text, "array<string>"))
 
 
 def url_is_valid(url: Column | str) -> Column:

@@ -2,7 +2,8 @@
 
 Spark's own casts are more lenient than a product feed allows (``'1d'`` casts
 to 1.0 and ``'1.5'`` to an integer fails only under ANSI mode), so each reader
-first checks the text against an explicit pattern and only then casts.
+first checks the text against an explicit pattern and only then casts.  Patterns
+end in ``\\z``, because ``$`` also matches before a final line break.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from shelfline.functions.text import col_of, trim_spaces
 
 # Decimal-number text: optional sign, digits with an optional fraction (or a
 # bare fraction such as ".5"), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: optional sign and digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Boolean spellings accepted by the product contract, compared case-insensitively.
 TRUE_WORDS = ("true", "yes", "1")
 FALSE_WORDS = ("false", "no", "0")

@@ -30,6 +30,11 @@ def test_decimal_text(spark):
     assert math.isnan(nan[0])
 
 
+def test_text_after_a_number_is_never_ignored(spark):
+    assert one_column(spark, ["12\n", "12\r\n", "12\u2028", "1 2"], numbers.decimal_text_to_double) == [None] * 4
+    assert one_column(spark, ["7\n", "7\n\n"], numbers.integer_text_to_long) == [None] * 2
+
+
 def test_floor_price(spark):
     values = ["45.5", "-1", "0", "NaN", None, "abc", "1e20"]
     assert one_column(spark, values, numbers.price_from_text) == [45.5, 0.0, 0.0, 0.0, 0.0, 0.0, 1e20]
@@ -42,6 +47,14 @@ def test_integer_and_boolean_text(spark):
                       numbers.boolean_text) == [True, True, True, True, False, False, False, None, None, None, True]
 
 
+def test_text_around_an_array_makes_it_malformed(spark):
+    broken = ['["http://a"] trailing', '["http://a"]]', '["http://a"]["http://b"]', '["a",]', '["a" "b"]', "['a']",
+              '[true]', '[["a"]]', '["a\nb"]', '["\\x"]', "[null"]
+    assert one_column(spark, broken, json_text.parse_string_array) == [None] * len(broken)
+    sound = ['["a\\n\\u00e9\\"", null ,"b" ]', "[null]", "[ ]", json.dumps(["x" * 20_000])]
+    assert one_column(spark, sound, json_text.parse_string_array) == [json.loads(v) for v in sound]
+
+
 def test_string_arrays_and_urls(spark):
     values = ['["https://a.test/1.jpg", null]', "[]", '[1, "a"]', '"x"', "[https://a", " [\"b\"] ", "", None]
     got = one_column(spark, values, json_text.parse_string_array)
