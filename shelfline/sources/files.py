@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,31 +25,38 @@ def write_feed_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    headers = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return [row["files"] for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+            .orderBy("header").collect()]
+
+
 def read_feed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read header CSV files with every column as text, binding columns by header name.
+    """Read header CSV files with every column as text, binding columns by each file's own header.
 
-    Values may span lines.  Empty cells read as null.  When ``columns`` is
+    Files may differ in the order and the set of their columns; a column that
+    a file lacks reads as null.  Values may span lines.  Empty cells read as
+    null.  When ``columns`` is
     given, the result has exactly those columns, in that order, whatever the
     order in the files.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true") \
-        .option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true") \
+        .option("inferSchema", "false").option("mode", "FAILFAST")
+    groups = _files_by_header(spark, path)
+    if len(groups) <= 1:
+        df = reader.csv(path)
+    else:
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                    [reader.option("basePath", path).csv(files) for files in groups])
     if columns is None:
         return df
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def write_catalog(df: DataFrame, path: str, observation: Observation | None = None) -> None:
-    """Write a catalog as Parquet, replacing earlier output at ``path``.
-
-    With an ``observation``, counts declared on it are collected during the
-    same write, so the data is produced once.
-    """
-    if observation is not None:
-        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    df.write.mode("overwrite").parquet(path)
-
-
 def mirror_catalog(spark: SparkSession, path: str, mirror: str | None) -> None:
     """Copy the written catalog at ``path`` to a second location; ``None`` skips it."""
     if mirror:
@@ -55,8 +64,10 @@ def mirror_catalog(spark: SparkSession, path: str, mirror: str | None) -> None:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing is there."""
+    """The Parquet dataset at ``path``, or None when nothing is there; other read errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
