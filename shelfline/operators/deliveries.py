@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import strip_unicode_space
 from shelfline.functions.time import utc_date
-from shelfline.sources.joins import join_small
 from shelfline.sources.tables import FEED_TEXT_COLUMNS
 
 
@@ -16,7 +15,7 @@ def reconciliation(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     lines = feed.select("delivery_id", "line_no").distinct() \
         .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("received_lines"))
     log = deliveries.select("delivery_id", "feed_file", "declared_rows")
-    j = join_small(lines, log, ["delivery_id"], "right")
+    j = lines.join(log, ["delivery_id"], "right")
     got = F.coalesce(F.col("received_lines"), F.lit(0)).cast("bigint")
     status = (F.when(F.col("declared_rows").isNull(), F.lit("undeclared"))
               .when(got == F.col("declared_rows"), F.lit("match"))
@@ -39,7 +38,7 @@ def resent_files(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     ).where(F.col("deliveries") > 1)
     resent = deliveries.select("delivery_id", "feed_file").join(files.select("feed_file"), "feed_file", "left_semi")
     line = F.sha2(F.to_json(F.struct("line_no", *FEED_TEXT_COLUMNS)), 256)
-    lines = join_small(feed.select("delivery_id", line.alias("line")), resent, ["delivery_id"], "inner") \
+    lines = feed.select("delivery_id", line.alias("line")).join(resent, ["delivery_id"], "inner") \
         .distinct()
     per_line = lines.groupBy("feed_file", "line").agg(F.count(F.lit(1)).alias("holders"))
     j = files.join(per_line, "feed_file", "left")
@@ -60,7 +59,7 @@ def latest_earlier_file_date(deliveries: DataFrame) -> DataFrame:
     days = d.groupBy("_day").agg(F.max("file_date").alias("_day_max"))
     across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("_day", F.max("_day_max").over(across).alias("_before_day"))
-    d = join_small(d, days, ["_day"], "inner")
+    d = d.join(days, ["_day"], "inner")
     newest = F.greatest(F.col("_in_day"), F.col("_before_day"))
     return d.withColumn("newest_before", newest).drop("_day", "_t", "_in_day", "_before_day")
 

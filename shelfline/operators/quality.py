@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import price_from_text
 from shelfline.functions.text import blank_to_default, is_missing, trim_spaces
-from shelfline.sources.joins import join_small
 
 PREVIEW_COLUMNS = ("title", "vendor", "product_type", "price")
 
@@ -52,7 +51,7 @@ def quality_by_delivery(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).alias("duplicate_rows"),
     )
     log = deliveries.select("delivery_id", "feed_file", "arrived_at")
-    joined = join_small(per_delivery, log, ["delivery_id"], "right")
+    joined = per_delivery.join(log, ["delivery_id"], "right")
     counts = ["rows", "missing_titles", "missing_vendors", "zero_prices", "duplicate_rows"]
     return joined.select(
         "delivery_id", "feed_file", "arrived_at",

@@ -2,11 +2,12 @@
 
 Candidate pairs come from prefix filtering, which is exact: order all words
 by how many distinct word sets hold them (rarest first); two sets with
-Jaccard similarity at least t must share a word among the first
-``s - ceil(t * s) + 1`` words of each (s being the set's size), and their
-sizes must lie within a factor t of each other.  Candidates are joined on
-(prefix word, size), so only sets sharing such a word and of compatible
-sizes are ever compared, and no group is paired off wholesale.  Titles with identical word sets are handled
+Jaccard similarity at least t must share two words among the first
+``s - ceil(t * s) + 2`` words of each (s being the set's size), and their
+sizes must lie within a factor t of each other.  A set of one word is similar
+to no other set.  Candidates are joined on (pair of prefix words, size), so
+only sets sharing two rare words and of compatible sizes are ever compared,
+and no group is paired off wholesale.  Titles with identical word sets are handled
 once as one node.
 
 The threshold is a fraction ``num / den`` and every test on it uses integer
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import word_set
-from shelfline.sources.joins import join_small
 from shelfline.sources.storage import shared_dir
 
 # Jaccard similarity threshold 0.8, as a fraction.
@@ -34,32 +34,37 @@ def title_nodes(titles: DataFrame) -> DataFrame:
 
 
 def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
-    """Pairs of distinct word sets (set_a < set_b) with Jaccard >= threshold, and the value."""
+    """Pairs of distinct word sets (set_a < set_b) with Jaccard >= threshold, and the value.
+
+    The threshold must be above one half: only then do two similar sets of two
+    or more words share at least two.
+    """
     num, den = threshold
+    if 2 * num <= den:
+        raise ValueError("the similarity threshold must be above one half")
     sets = nodes.select("set_id", "words").dropDuplicates(["set_id"]) \
         .withColumn("n", F.size("words"))
     tokens = sets.select("set_id", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    # The vocabulary is broadcast when its size is proven small, so a very
-    # common word does not skew this join.
-    ranked = join_small(tokens, freq, ["word"], "inner")
+    ranked = tokens.join(freq, ["word"], "inner")
     ordered = ranked.groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("df", "word"))).alias("order"))
-    # Prefix length: n - ceil(num * n / den) + 1.
-    keep = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
+    # Prefix length: n - ceil(num * n / den) + 2.
+    keep = F.least("n", F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 2).cast("int")
+    word_pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("prefix") - 1), lambda i: F.transform(
+        F.slice("prefix", i + 1, F.size("prefix")), lambda w: F.struct(F.col("prefix")[i - 1].alias("first"), w.alias("second")))))
     prefixes = sets.join(ordered, "set_id", "inner").select(
-        "set_id", "n", "words",
-        F.explode(F.slice(F.transform("order", lambda x: x["word"]), F.lit(1), keep.cast("int"))).alias("word"))
+        "set_id", "n", "words", F.slice(F.transform("order", lambda x: x["word"]), F.lit(1), keep).alias("prefix")) \
+        .where(F.col("n") > 1).select("set_id", "n", "words", F.inline(word_pairs))
     # Sizes a set of size n can pair with: ceil(num*n/den) .. floor(den*n/num).  Each
-    # prefix entry lists the sizes it may meet, so the join key is (word, size) and
-    # sets of incompatible sizes never meet, even under a very common word.
+    # prefix entry lists the sizes it may meet, so the join key is (word pair, size) and
+    # sets of incompatible sizes never meet, even under very common words.
     lo = F.floor((F.col("n") * num + (den - 1)) / den).cast("int")
     hi = F.floor(F.col("n") * den / num).cast("int")
-    probe = prefixes.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "word",
+    probe = prefixes.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "first", "second",
                             F.explode(F.sequence(lo, hi)).alias("n"))
-    build = prefixes.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "word", "n")
-    cand = probe.join(build, ["word", "n"], "inner").where(F.col("set_a") < F.col("set_b")) \
-        .select("set_a", "set_b", "wa", "wb").dropDuplicates(["set_a", "set_b"])
+    build = prefixes.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "first", "second", "n")
+    cand = probe.join(build, ["first", "second", "n"], "inner").where(F.col("set_a") < F.col("set_b"))
     return _verified(cand, threshold)
 
 
@@ -70,7 +75,7 @@ def _verified(cand: DataFrame, threshold: tuple[int, int]) -> DataFrame:
     union = F.size("wa") + F.size("wb") - inter
     scored = cand.select("set_a", "set_b", inter.alias("i"), union.alias("u"))
     return scored.where(F.col("i") * den >= F.col("u") * num) \
-        .select("set_a", "set_b", (F.col("i") / F.col("u")).alias("jaccard"))
+        .select("set_a", "set_b", (F.col("i") / F.col("u")).alias("jaccard")).dropDuplicates(["set_a", "set_b"])
 
 
 def similar_sets_minhash(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD,
@@ -96,8 +101,7 @@ def similar_sets_minhash(nodes: DataFrame, threshold: tuple[int, int] = THRESHOL
                                  lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
     a = banded.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "band", "bucket")
     b = banded.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "band", "bucket")
-    cand = a.join(b, ["band", "bucket"], "inner").where(F.col("set_a") < F.col("set_b")) \
-        .select("set_a", "set_b", "wa", "wb").dropDuplicates(["set_a", "set_b"])
+    cand = a.join(b, ["band", "bucket"], "inner").where(F.col("set_a") < F.col("set_b"))
     return _verified(cand, threshold)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.sources.joins import join_small
 
 # Columns of a delivered feed line, all text exactly as read from the file.
 FEED_TEXT_COLUMNS = [
@@ -35,11 +34,10 @@ def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_arrival(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attach each feed row's delivery ``arrived_at`` (null when the delivery is unknown).
 
-    The delivery log has one row per file, so it is joined as the small side:
-    broadcast when its size is checked to be small, shuffled otherwise.
+    The delivery log has one row per file; Spark broadcasts it while it is small.
     """
     log = deliveries.select("delivery_id", "arrived_at")
-    return join_small(feed, log, ["delivery_id"], "left")
+    return feed.join(log, ["delivery_id"], "left")
 
 
 def arrival_key(prefix: str = "") -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.operators import clean
-from shelfline.sources.joins import join_small
 from shelfline.sources.shipping import ship_package
 from shelfline.sources.tables import FEED_COLUMNS, arrival_key
 
@@ -50,39 +49,29 @@ def clean_delivery(rows: DataFrame) -> DataFrame:
     return cleaned.select(*clean.CLEAN_COLUMNS)
 
 
-# Largest number of delivery ids a micro-batch filters the feed by directly.
-MAX_FILTER_IDS = 10_000
+def ingest_deliveries(spark: SparkSession, feed_landing: str, out: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Clean every delivery whose feed rows landed since the last run.
 
+    The stream reads the landed feed files; the checkpoint keeps which of them
+    were processed.  Each micro-batch finds the deliveries it touches, reads
+    all their landed rows again, cleans each delivery on its own, and
+    overwrites that delivery's partition of ``out``.  So a delivery may land
+    in several parts, in any order, and a replayed batch replaces its own
+    output.  ``max_files_per_trigger`` bounds how many files one batch takes.
 
-def ingest_deliveries(spark: SparkSession, delivery_log: str, feed: Callable[[], DataFrame],
-                      out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Clean every delivery listed in the delivery log that no earlier run processed.
-
-    The stream reads the landed delivery log; each micro-batch fetches the
-    feed rows of its deliveries, cleans each delivery on its own, and
-    overwrites that delivery's partition of ``out``.  A replayed batch
-    therefore replaces its own output, and the checkpoint keeps which log
-    files were processed.
-
-    A batch's deliveries become an ``IN`` filter on ``delivery_id``, which
-    reaches the Parquet scan (and prunes folders when the feed store is
-    partitioned by delivery), so a batch reads only its own deliveries.  A
-    batch with more ids than ``MAX_FILTER_IDS`` uses a size-checked join
-    instead.  ``max_files_per_trigger`` bounds how many log files one batch takes.
+    Rows are gathered by delivery before the write; Spark splits the files of
+    a very large delivery and puts small ones together.
     """
-    log = _reader(spark, DELIVERY_LOG_SCHEMA, max_files_per_trigger).parquet(delivery_log)
+    landed = _reader(spark, FEED_SCHEMA, max_files_per_trigger).parquet(feed_landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids_df = batch.select("delivery_id").distinct()
-        ids = [r.delivery_id for r in ids_df.limit(MAX_FILTER_IDS + 1).collect()]
-        if len(ids) <= MAX_FILTER_IDS:
-            rows = feed().where(F.col("delivery_id").isin(ids))
-        else:
-            rows = join_small(feed(), ids_df, ["delivery_id"], "left_semi")
-        clean_delivery(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("delivery_id").parquet(out)
+        touched = batch.select("delivery_id").distinct()
+        rows = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(feed_landing).join(touched, "delivery_id", "left_semi")
+        clean_delivery(rows).hint("rebalance", "delivery_id") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(out)
 
-    _run(log.writeStream.foreachBatch(process), checkpoint)
+    _run(landed.writeStream.foreachBatch(process), checkpoint)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
@@ -107,7 +96,7 @@ def stream_new_products(spark: SparkSession, feed_landing: str, deliveries: Data
     """
     rows = _reader(spark, FEED_SCHEMA, max_files_per_trigger).parquet(feed_landing) \
         .select("delivery_id", "line_no", "title", "sku")
-    arrived = join_small(rows, deliveries.select("delivery_id", "arrived_at"), ["delivery_id"], "left")
+    arrived = rows.join(deliveries.select("delivery_id", "arrived_at"), ["delivery_id"], "left")
     arrived = arrived.withColumn("_batch", F.current_timestamp())
     first = F.min(F.struct(*arrival_key(), F.col("delivery_id"), F.col("line_no"), F.col("arrived_at")))
     seen = arrived.groupBy("title", "sku").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 from pyspark.sql import Window
@@ -20,18 +21,37 @@ def drops(deliveries, n=3):
 
 def test_incremental_ingest_processes_each_delivery_once(spark, tables_dir):
     base = tempfile.mkdtemp(prefix="ingest-")
-    log_df = drops(read_deliveries(spark, tables_dir)).checkpoint()
-    def feed():
-        return read_feed_rows(spark, tables_dir)
+    # The delivery log plays no part, so feed rows may land after their log entry.
+    ids = drops(read_deliveries(spark, tables_dir)).select("delivery_id", "drop")
+    feed = read_feed_rows(spark, tables_dir).join(ids, "delivery_id", "left").fillna(3, ["drop"])
     for d in (1, 2, 3, None, None):
         if d is not None:
-            log_df.where(F.col("drop") == d).drop("drop").write.mode("append").parquet(f"{base}/log")
-        jobs.ingest_deliveries(spark, f"{base}/log", feed, f"{base}/out", f"{base}/ckpt")
+            feed.where(F.col("drop") == d).drop("drop").write.mode("append").parquet(f"{base}/feed")
+        jobs.ingest_deliveries(spark, f"{base}/feed", f"{base}/out", f"{base}/ckpt")
     got = rows_of_spark(jobs.read_ingested(spark, f"{base}/out"))
     want = rows_of_duck(duck(tables_dir).execute(results_sql.INCREMENTAL_CATALOG_INGEST_SQL))
     assert_same_rows(got, want)
 
 
+def test_delivery_landing_in_parts_and_replayed_batch(spark):
+    base = tempfile.mkdtemp(prefix="parts-")
+    text = {c: None for c in jobs.FEED_SCHEMA.names[2:]}
+    def land(rows):
+        made = [{**text, "delivery_id": d, "line_no": n, "title": t, "sku": "S"} for d, n, t in rows]
+        spark.createDataFrame(made, jobs.FEED_SCHEMA).write.mode("append").parquet(f"{base}/feed")
+    def ingested(checkpoint):
+        jobs.ingest_deliveries(spark, f"{base}/feed", f"{base}/out", f"{base}/{checkpoint}")
+        return sorted((r.delivery_id, r.line_no, r.title) for r in jobs.read_ingested(spark, f"{base}/out").collect())
+    land([(1, 5, "A"), (1, 6, "B"), (2, 2, "C")])
+    assert ingested("first") == [(1, 5, "A"), (1, 6, "B"), (2, 2, "C")]
+    land([(1, 2, "A"), (1, 3, "D")])  # an earlier line of the same product arrives later
+    whole = [(1, 2, "A"), (1, 3, "D"), (1, 6, "B"), (2, 2, "C")]
+    assert ingested("first") == whole
+    assert ingested("replayed from nothing") == whole
+    files = list(pathlib.Path(f"{base}/out/delivery_id=1").glob("*.parquet"))
+    assert len(files) == 1
+
+
 def test_new_products_are_emitted_once_across_runs(spark, small_dir):
     base = tempfile.mkdtemp(prefix="new-")
     deliveries = read_deliveries(spark, small_dir)
@@ -73,11 +93,8 @@ def test_late_files_and_sliding_windows(spark, small_dir):
 
 def test_one_file_per_batch_gives_the_same_results(spark, small_dir):
     base = tempfile.mkdtemp(prefix="small-batches-")
-    log = drops(read_deliveries(spark, small_dir)).checkpoint()
-    for d in (1, 2, 3):
-        log.where(F.col("drop") == d).drop("drop").coalesce(1).write.mode("append").parquet(f"{base}/log")
-    jobs.ingest_deliveries(spark, f"{base}/log", lambda: read_feed_rows(spark, small_dir),
-                           f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1)
+    read_feed_rows(spark, small_dir).repartition(3).write.parquet(f"{base}/feed")
+    jobs.ingest_deliveries(spark, f"{base}/feed", f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1)
     got = rows_of_spark(jobs.read_ingested(spark, f"{base}/out"))
     want = rows_of_duck(duck(small_dir).execute(results_sql.INCREMENTAL_CATALOG_INGEST_SQL))
     assert_same_rows(got, want)
