@@ -21,6 +21,10 @@ class OutputCheckFailed(RuntimeError):
     """The written clean catalog is missing or holds the wrong number of rows."""
 
 
+QUALITY_COLUMNS = ("total_products", "missing_titles", "missing_vendors", "has_warning")
+QUALITY_REPORT = "catalog string, total_products long, missing_titles long, missing_vendors long, has_warning boolean"
+
+
 @dataclass
 class CleanRun:
     path: str
@@ -33,7 +37,8 @@ def clean_and_store(feed: DataFrame, deliveries: DataFrame, out: str,
     """Clean the feed and write the clean catalog as Parquet, replacing earlier output.
 
     The quality counts of the clean rows are observed during the write, so the
-    deduplication runs once.  An optional mirror copy is made from the written
+    deduplication runs once.  They are added as a JSON line to the folder
+    ``<out>-quality``, which keeps the report of every run.  An optional mirror copy is made from the written
     files, so both copies are identical.
     """
     catalog, obs = quality.observe_quality(clean.clean_catalog(with_arrival(feed, deliveries)), "clean_catalog")
@@ -41,6 +46,8 @@ def clean_and_store(feed: DataFrame, deliveries: DataFrame, out: str,
     counts = dict(obs.get)
     counts["has_warning"] = counts["missing_titles"] > 0 or counts["missing_vendors"] > 0
     files.mirror_catalog(feed.sparkSession, out, mirror)
+    report = feed.sparkSession.createDataFrame([(out, *(counts[c] for c in QUALITY_COLUMNS))], QUALITY_REPORT)
+    report.coalesce(1).write.mode("append").json(f"{out.rstrip('/')}-quality")
     return CleanRun(out, int(counts["total_products"]), counts)
 
 
@@ -113,32 +120,34 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_catalog(catalog: DataFrame, providers: Sequence[remote.Provider],
-                    storefront: Callable[[], remote.Storefront],
-                    threads: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    storefront: Callable[[], remote.Storefront], threads: int = 1,
+                    partitions: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Describe and publish every clean product; returns (descriptions, results, summary).
 
     Descriptions are written before publishing starts and publish results
-    before the summary is computed, so each remote call happens once per row.
+    before the summary is computed, so no remote call is repeated.  At most
+    ``partitions * threads`` calls run at once when ``partitions`` is given.
     """
     ship_package(catalog.sparkSession)
-    described = write_once(remote.generate_descriptions(catalog, providers, threads), "descriptions")
+    described = write_once(remote.generate_descriptions(catalog, providers, threads, partitions), "descriptions")
     listings = catalog.join(described, ["delivery_id", "line_no"], "inner").select(
         "delivery_id", "line_no", build.idempotency_key().alias("idempotency_key"),
         *build.listing_columns(F.col("body_html")))
-    results = write_once(remote.publish(listings, storefront, threads), "publish-results")
+    results = write_once(remote.publish(listings, storefront, threads, partitions), "publish-results")
     return described, results, remote.publish_summary(results)
 
 
 def publish_listings_job(spark: SparkSession, catalog_path: str, providers: Sequence[remote.Provider],
-                         storefront: Callable[[], remote.Storefront], threads: int = 1) -> DataFrame:
+                         storefront: Callable[[], remote.Storefront], threads: int = 1,
+                         partitions: int | None = None) -> DataFrame:
     """Publishing job: read the clean catalog, describe, publish, and return the summary."""
-    _, _, summary = publish_catalog(spark.read.parquet(catalog_path), providers, storefront, threads)
+    _, _, summary = publish_catalog(spark.read.parquet(catalog_path), providers, storefront, threads, partitions)
     return summary
 
 
 def daily_catalog_run(spark: SparkSession, tables_dir: str, providers: Sequence[remote.Provider],
                       storefront: Callable[[], remote.Storefront], run_date: str,
-                      out: str | None = None) -> DataFrame:
+                      out: str | None = None, threads: int = 1, partitions: int | None = None) -> DataFrame:
     """Clean the feed, check the output, publish listings, then report the run.
 
     Returns the run report of ``run_date`` (a ``yyyy-MM-dd`` text) built from
@@ -149,7 +158,7 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, providers: Sequence[
                           f"{out}/catalog")
     check_output(spark, f"{out}/catalog", run.rows)
     catalog = spark.read.parquet(f"{out}/catalog")
-    described, results, _ = publish_catalog(catalog, providers, storefront)
+    described, results, _ = publish_catalog(catalog, providers, storefront, threads, partitions)
     day = F.to_date(F.lit(run_date))
     keys = catalog.select("delivery_id", "line_no", "sku", "title")
     attempts = results.join(keys, ["delivery_id", "line_no"], "inner") \
@@ -192,9 +201,10 @@ def merge_deliveries(spark: SparkSession, stored_path: str | None, feed: DataFra
     New SKUs are inserted, changed ones replaced by their latest version, the
     rest kept.  The new catalog goes to ``out_path`` (a new location, so the
     stored one stays readable while it is written); merging the same
-    deliveries again gives the same catalog.
+    deliveries again gives the same catalog.  Without a ``stored_path`` the
+    catalog starts empty; a path that can't be read is an error.
     """
-    stored = files.read_catalog(spark, stored_path) if stored_path else None
+    stored = spark.read.parquet(stored_path) if stored_path else None
     merged = versions.upsert_catalog(stored, versions.cleaned_sku_rows(with_arrival(feed, deliveries)))
     merged.write.parquet(out_path)
     return spark.read.parquet(out_path)

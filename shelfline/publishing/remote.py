@@ -45,8 +45,7 @@ Provider = tuple[str, str, Callable[[], DescriptionModel | None]]
 
 DESCRIPTION_SCHEMA = ("delivery_id bigint, line_no int, body_html string, "
                       "description_source string, generation_errors array<string>")
-PUBLISH_SCHEMA = ("delivery_id bigint, line_no int, idempotency_key string, status string, "
-                  "listing_id bigint, error string")
+PUBLISH_SCHEMA = "idempotency_key string, status string, listing_id bigint, error string"
 
 
 def _describe(request_json: str, template: str, clients: list[tuple[str, str, DescriptionModel | None]]):
@@ -112,19 +111,21 @@ def _publish_one(listing_json: str, key: str, client: Storefront):
 
 def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads: int = 1,
             partitions: int | None = None) -> DataFrame:
-    """Create each listing once; record status created, rejected or error per row.
+    """Send one create request per idempotency key; record its outcome on every row with that key.
+
+    The status is created, rejected or error.  Of rows that share a key, the
+    first by delivery and line is sent.
 
     ``listings`` needs delivery_id, line_no, idempotency_key and the listing
     columns built by :func:`shelfline.publishing.build.listing_columns`.  At
     most ``partitions * threads`` requests run at once when ``partitions`` is given.
     """
+    listing = F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published", "variants"))
+    requests = listings.groupBy("idempotency_key") \
+        .agg(F.min(F.struct("delivery_id", "line_no", listing.alias("listing"))).alias("first")) \
+        .select("idempotency_key", "first.listing")
     if partitions:
-        listings = listings.repartition(partitions)
-    payload = listings.select(
-        "delivery_id", "line_no", "idempotency_key",
-        F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published",
-                           "variants")).alias("listing"),
-    )
+        requests = requests.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = storefront()
@@ -133,14 +134,15 @@ def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads:
                 results = list(pool.map(lambda a: _publish_one(a[0], a[1], client),
                                         zip(pdf["listing"], pdf["idempotency_key"])))
                 yield pd.DataFrame({
-                    "delivery_id": pdf["delivery_id"], "line_no": pdf["line_no"],
                     "idempotency_key": pdf["idempotency_key"],
                     "status": [r[0] for r in results],
                     "listing_id": pd.array([r[1] for r in results], dtype="Int64"),
                     "error": [r[2] for r in results],
                 })
 
-    return payload.mapInPandas(run, PUBLISH_SCHEMA)
+    outcomes = requests.mapInPandas(run, PUBLISH_SCHEMA)
+    return listings.select("delivery_id", "line_no", "idempotency_key").join(outcomes, "idempotency_key") \
+        .select("delivery_id", "line_no", "idempotency_key", "status", "listing_id", "error")
 
 
 def publish_summary(results: DataFrame) -> DataFrame:
@@ -162,14 +164,14 @@ class ListingStore(Protocol):
 APPLY_SCHEMA = "title string, vendor string, action string, status string, listing_id bigint, error string"
 
 
-def _apply_one(action: str, listing_id, listing_json: str, key: str, client: ListingStore):
+def _apply_one(action: str, listing_id: str | None, listing_json: str, key: str, client: ListingStore):
     listing = json.loads(listing_json)
     try:
         if action == "create":
             return client.create(listing, key)
         return client.update(int(listing_id), listing)
     except Exception as exc:  # the product is recorded as an error and the batch goes on
-        return "error", listing_id, f"{type(exc).__name__}: {exc}"
+        return "error", int(listing_id) if listing_id else None, f"{type(exc).__name__}: {exc}"
 
 
 def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[], ListingStore],
@@ -181,7 +183,8 @@ def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[],
     """
     todo = plan.where(F.col("action") != F.lit("unchanged")).join(listings, ["title", "vendor"], "inner")
     payload = todo.select(
-        "title", "vendor", "action", "listing_id", "idempotency_key",
+        # Ids travel as text: pandas would turn a column with missing ids into floats.
+        "title", "vendor", "action", F.col("listing_id").cast("string").alias("listing_id"), "idempotency_key",
         F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published",
                            "variants")).alias("listing"))
 

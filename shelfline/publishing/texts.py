@@ -24,6 +24,3 @@ TEMPLATE_DEFAULTS = {"title": "product", "vendor": "our trusted vendor"}
 # Defaults for null fields of a storefront listing.
 LISTING_DEFAULTS = {"title": "Untitled Product", "vendor": "Default Vendor",
                     "product_type": "General", "tags": ""}
-
-# Message returned by a publishing run.
-SUMMARY_MESSAGE = "Successfully processed {n} products"

@@ -1,56 +1,39 @@
-"""The cleaning rules on small catalogs built in the test, including partial schemas."""
+"""The cleaning rules on small feeds built in the test."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from shelfline.operators import clean, quality
 from shelfline.sources.tables import with_arrival
 
-MIXED = "title string, sku string, vendor string, product_type string, tags string, price string, description string"
+def cleaned(spark, columns, *rows):
+    """Clean rows of one made-up delivery whose lines arrive in the order given."""
+    schema = "delivery_id bigint, arrived_at timestamp, line_no int, " + ", ".join(f"{c} string" for c in columns)
+    feed = spark.createDataFrame([(7, None, line, *row) for line, row in enumerate(rows, 2)], schema)
+    return clean.clean_catalog(feed).orderBy("line_no").collect()
+
+
+def test_defaults_fill_blanks_only_after_trimming(spark):
+    rows = cleaned(spark, ["title", "sku", "vendor", "product_type"],
+                   ("Kettle", "K-1", "   ", " Kitchen "), ("Rope", "R-1", None, ""), ("Lamp", "L-1", " Lumen", "\tLight"))
+    assert [(r.vendor, r.product_type) for r in rows] == [
+        (clean.DEFAULT_VENDOR, "Kitchen"), (clean.DEFAULT_VENDOR, clean.DEFAULT_PRODUCT_TYPE), ("Lumen", "\tLight")]
 
 
-def catalog(spark, rows, schema=MIXED):
-    numbered = [(i + 2, *r) for i, r in enumerate(rows)]
-    df = spark.createDataFrame(numbered, "line_no int, " + schema)
-    df = df.withColumn("delivery_id", F.lit(1).cast("bigint")) \
-        .withColumn("arrived_at", F.lit(None).cast("timestamp"))
-    return clean.clean_catalog(df)
+def test_price_text_that_is_no_positive_number_becomes_zero(spark):
+    texts = ["12", "12\n", "1e2", "1d", "-3", "NaN", "$4", "", None, ".5", "7."]
+    rows = cleaned(spark, ["title", "sku", "price"], *[(f"T{i}", "S", text) for i, text in enumerate(texts)])
+    assert [r.price for r in rows] == [12.0, 0.0, 100.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.5, 7.0]
 
 
-def test_mixed_catalog(spark):
-    # Made-up products, one exact copy, blanks and a negative price.
-    rows = [
-        ("Laptop", "SKU001", "TechCorp", "Electronics", "a,b", "99.99", "Fast"),
-        ("Phone", "SKU002", "", "Electronics", "c", "49.99", None),
-        ("Desk", "SKU003", "Wood Co", "", "d", "0.0", "Oak"),
-        ("Laptop", "SKU001", "TechCorp", "Electronics", "a,b", "99.99", "Fast"),
-        ("", "SKU004", "Gen", "Misc", "e", "29.99", "x"),
-        ("Chair", "SKU005", "Seat", "Furniture", "f", "-10.0", "y"),
-    ]
-    out = catalog(spark, rows).collect()
-    assert len(out) == 5
-    assert sum(r.vendor == "Unknown Vendor" for r in out) == 1
-    assert sum(r.product_type == "General" for r in out) == 1
-    assert sum(r.price == 0.0 for r in out) == 2
-    assert {r.features for r in out if r.sku == "SKU002"} == {clean.DEFAULT_FEATURES}
-    report = quality.quality_report(spark.createDataFrame(out)).first()
-    assert tuple(report) == (5, 1, 0, True)
+def test_features_come_from_the_description(spark):
+    rows = cleaned(spark, ["title", "sku", "description"], ("Mug", "M", "Holds tea"), ("Jug", "J", None))
+    assert [r.features for r in rows] == ["Holds tea", clean.DEFAULT_FEATURES]
 
 
-def test_partial_schemas(spark):
-    assert catalog(spark, [], "title string, vendor string").count() == 0
-    three = catalog(spark, [("A", "S1", "V"), ("A", "S1", "V"), ("B", "S2", "V"), ("A", "S3", "V")],
-                    "title string, sku string, vendor string")
-    assert three.count() == 3
-    prices = catalog(spark, [("A", "1", "100.0"), ("B", "2", "-50.0"), ("C", "3", None), ("D", "4", "0.0")],
-                     "title string, sku string, price string")
-    assert sorted(r.price for r in prices.collect()) == [0.0, 0.0, 0.0, 100.0]
-    padded = catalog(spark, [("  Pad  ", "  V  ", "  T  "), ("X", "", "Y"), ("", "V", "")],
-                     "title string, vendor string, product_type string").collect()
-    assert sorted(r.title for r in padded) == ["", "Pad", "X"]
-    assert sum(r.vendor == "Unknown Vendor" for r in padded) == 1
-    assert sum(r.product_type == "General" for r in padded) == 1
+def test_missing_counts_of_a_cleaned_catalog(spark):
+    rows = cleaned(spark, ["title", "sku", "vendor"], (None, "A", "V"), ("  ", "B", "V"), ("Fan", "C", None))
+    titles = spark.createDataFrame([(r.title, r.vendor) for r in rows], "title string, vendor string")
+    assert tuple(quality.quality_report(titles).first()) == (3, 2, 0, True)
 
 
 def test_dedup_runs_before_trim_and_keeps_first_arrival(spark):

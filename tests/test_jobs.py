@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert_same_rows(rows_of_spark(back), expected)
 
 
+def test_csv_files_with_different_headers(spark):
+    path = tempfile.mkdtemp(prefix="csv-headers-")
+    made = {"a": "sku,title,price\nS1,One,1\n", "b": "title,sku\nTwo,S2\n", "c": "price,vendor,sku,title\n3,V,S3,Three\n",
+            "d": "title,sku\nFour,S4\n"}
+    for name, text in made.items():
+        with open(os.path.join(path, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    back = files.read_feed_csv(spark, path, ["title", "sku", "price", "vendor"]).orderBy("sku").collect()
+    assert [tuple(r) for r in back] == [
+        ("One", "S1", "1", None), ("Two", "S2", None, None), ("Three", "S3", "3", "V"), ("Four", "S4", None, None)]
+
+
 def test_csv_binds_columns_by_header(spark):
     path = tempfile.mkdtemp(prefix="csv-order-")
     with open(os.path.join(path, "part.csv"), "w") as fh:
@@ -126,3 +139,41 @@ def test_publish_records_every_outcome(spark, small_dir):
             assert (r.status, r.listing_id) == ("created", int(key[:8], 16))
     summary = remote.publish_summary(results).first()
     assert summary.message == f"Successfully processed {summary.processed_count} products"
+
+
+class CountingStorefront:
+    """Made-up storefront that writes every key it is sent to a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def create(self, listing, key):
+        with open(os.path.join(self.folder, f"{key}-{uuid.uuid4().hex}"), "w"):
+            pass
+        return "created", 2**60 + 1, None
+
+
+def test_publishing_job_sends_each_key_once(spark):
+    base = tempfile.mkdtemp(prefix="publish-once-")
+    sent = tempfile.mkdtemp(prefix="sent-")
+    # Made-up products; the first two share a title and SKU and so an idempotency key.
+    rows = [(1, 2, "Mug", "M-1", 4.0), (3, 2, "Mug", "M-1", 5.0), (3, 3, "Jug", "J-1", 6.0)]
+    spark.createDataFrame(rows, "delivery_id bigint, line_no int, title string, sku string, price double") \
+        .selectExpr("*", "'V' AS vendor", "'Home' AS product_type", "'' AS tags", "'x' AS features") \
+        .write.parquet(f"{base}/catalog")
+    summary = jobs.publish_listings_job(spark, f"{base}/catalog", [("primary", "m1", FlakyModel)],
+                                        lambda: CountingStorefront(sent), partitions=3).first()
+    assert tuple(summary) == (3, 3, "Successfully processed 3 products")
+    keys = [name.split("-")[0] for name in os.listdir(sent)]
+    assert len(keys) == len(set(keys)) == 2
+
+
+def test_daily_run_reports_what_it_published(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="daily-") + "/run"
+    report = jobs.daily_catalog_run(spark, small_dir, [("primary", "m1", EmptyModel)], FakeStorefront, "2026-07-04", out)
+    row = report.collect()[0]
+    assert str(row.run_date) == "2026-07-04"
+    catalog = spark.read.parquet(f"{out}/catalog")
+    quality = spark.read.json(f"{out}/catalog-quality").collect()
+    assert [q.total_products for q in quality] == [catalog.count()]
+    assert spark.read.json(f"{out}/reports").count() == 1
