@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import decimal_text_to_double
+from shelfline.functions.numbers import decimal_text_to_double, price_text_two_decimals
+from shelfline.functions.text import null_to_default
 from shelfline.operators.clean import first_per_key
 from shelfline.sources.tables import arrival_key
 
@@ -62,7 +63,11 @@ def stale_listings(clean_with_arrival: DataFrame, listings: DataFrame) -> DataFr
 
 
 def upsert_plan(clean_with_arrival: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per product: ``create`` without a listing, ``update`` when it drifted, else ``unchanged``."""
+    """Per product: ``create`` without a listing, ``update`` when it drifted, else ``unchanged``.
+
+    The existing listing is compared with the one that publishing would make
+    of the product now, so a listing just published never counts as drifted.
+    """
     current = current_products(clean_with_arrival.where(F.col("title").isNotNull()))
     latest = first_per_key(
         listing_price(listings).select("title", "vendor", "created_at", "listing_id",
@@ -70,10 +75,12 @@ def upsert_plan(clean_with_arrival: DataFrame, listings: DataFrame) -> DataFrame
                                        F.col("tags").alias("l_tags"), "listing_price"),
         ["title", "vendor"], [F.col("created_at"), F.col("listing_id")], last=True)
     j = current.join(latest, ["title", "vendor"], "left")
+    price = decimal_text_to_double(price_text_two_decimals("price"))
     drifted = (
         ~F.col("product_type").eqNullSafe(F.col("l_type"))
-        | ~F.col("tags").eqNullSafe(F.col("l_tags"))
-        | F.coalesce(F.abs(F.col("listing_price") - F.col("price")) > F.lit(PRICE_TOLERANCE), F.lit(True))
+        | ~null_to_default("tags", "").eqNullSafe(F.col("l_tags"))
+        | F.coalesce(F.abs(F.col("listing_price") - price) > F.lit(PRICE_TOLERANCE),
+                     F.col("listing_price").isNull() != price.isNull())
     )
     action = (F.when(F.col("listing_id").isNull(), F.lit("create"))
               .when(drifted, F.lit("update")).otherwise(F.lit("unchanged")))

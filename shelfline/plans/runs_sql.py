@@ -139,11 +139,12 @@ LISTING_UPSERT_PLAN_SQL = CLEAN_WITH_ARRIVAL + """
 )
 SELECT cur.title, cur.vendor,
   CASE WHEN l.listing_id IS NULL THEN 'create'
-       WHEN cur.product_type IS DISTINCT FROM l.product_type OR cur.tags IS DISTINCT FROM l.tags
-         OR l.listing_price IS NULL OR abs(l.listing_price - cur.price) > 0.005 THEN 'update'
+       WHEN cur.product_type IS DISTINCT FROM l.product_type OR coalesce(cur.tags, '') IS DISTINCT FROM l.tags
+         OR coalesce(abs(l.listing_price - cur.new_price) > 0.005, (l.listing_price IS NULL) <> (cur.new_price IS NULL)) THEN 'update'
        ELSE 'unchanged' END AS action,
   l.listing_id
-FROM cur LEFT JOIN latest l ON cur.title = l.title AND cur.vendor = l.vendor
+FROM (SELECT *, CASE WHEN price < 1e16 THEN CAST(CAST(price AS DECIMAL(18, 2)) AS DOUBLE) END AS new_price FROM cur) cur
+LEFT JOIN latest l ON cur.title = l.title AND cur.vendor = l.vendor
 WHERE cur.title IS NOT NULL
 """
 

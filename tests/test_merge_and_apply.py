@@ -80,11 +80,7 @@ def test_applied_plan_leaves_nothing_to_do(spark, small_dir):
         F.lit("2030-01-01 00:00:00").cast("timestamp").alias("updated_at"))
     after = listings.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
     replanned = storefront.upsert_plan(clean, after)
-    # Tags are compared exactly, and a listing carries '' where the product has
-    # none, so only products without tags are planned again.
-    left = replanned.where(F.col("action") != "unchanged").join(current, ["title", "vendor"])
-    assert left.where(F.col("tags").isNotNull()).count() == 0
-    assert left.count() == current.where(F.col("tags").isNull()).count()
+    assert replanned.where(F.col("action") != "unchanged").count() == 0
 
 
 class FailingStore:
