@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from shelfline.plans import catalog, jobs, publishing, reports, runs, versions
+from shelfline.plans import catalog, jobs, publishing, quarantine_jobs, reports, runs, upkeep, versions
 
-_MODULES = (catalog, reports, runs, versions, publishing, jobs)
+_MODULES = (catalog, reports, runs, versions, publishing, jobs, quarantine_jobs, upkeep)
 
 
 def available() -> dict:

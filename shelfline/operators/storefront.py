@@ -95,3 +95,36 @@ def listing_coverage(clean: DataFrame, listings: DataFrame) -> DataFrame:
     out = j.groupBy("vendor").agg(F.count(F.lit(1)).alias("products"),
                                   F.count_if(F.coalesce("_listed", F.lit(False))).alias("listed"))
     return out.withColumn("coverage", F.col("listed") / F.col("products"))
+
+
+def cleanup(clean: DataFrame, listings: DataFrame) -> DataFrame:
+    """Whether each listing stays: one per catalog product does, the one that the upsert plan compares.
+
+    The others are marked for removal: ``orphan`` when the catalog has no such
+    product, ``duplicate`` when a later listing of the product stays.
+    """
+    product = ["title", "vendor"]
+    newest = first_per_key(listings.select(*product, "created_at", "listing_id"), product,
+                           [F.col("created_at"), F.col("listing_id")], last=True)
+    kept = newest.join(clean.select(*product), product, "left_semi") \
+        .select(*product, F.col("listing_id").alias("kept_listing_id"))
+    reason = (F.when(F.col("kept_listing_id").isNull(), "orphan")
+              .when(F.col("kept_listing_id") != F.col("listing_id"), "duplicate"))
+    return listings.select("listing_id", *product).join(kept, product, "left") \
+        .select("listing_id", *product, reason.isNotNull().alias("remove"), reason.alias("reason"), "kept_listing_id")
+
+
+def apply_outcomes(listings: DataFrame, outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The storefront's listings after a run of requests, without asking the storefront again.
+
+    ``outcomes`` has title, vendor, status and listing_id per request, and
+    ``wanted`` the listing sent for each product.
+    """
+    changed = ["product_type", "tags", "variants"]
+    sent = outcomes.select("title", "vendor", "status", "listing_id").join(wanted, ["title", "vendor"])
+    updates = sent.where(F.col("status") == "updated").select("listing_id", F.struct(*changed).alias("new"))
+    kept = listings.join(updates, "listing_id", "left").withColumns(
+        {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in changed})
+    created = sent.where(F.col("status") == "created").withColumn("created_at", F.current_timestamp())
+    columns = ["listing_id", "title", "vendor", *changed, "created_at"]
+    return kept.select(*columns).unionByName(created.select(*columns))

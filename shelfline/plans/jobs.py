@@ -33,15 +33,17 @@ class CleanRun:
 
 
 def clean_and_store(feed: DataFrame, deliveries: DataFrame, out: str,
-                    mirror: str | None = None) -> CleanRun:
+                    mirror: str | None = None, keep: tuple[str, ...] = ()) -> CleanRun:
     """Clean the feed and write the clean catalog as Parquet, replacing earlier output.
 
+    Further feed columns named in ``keep`` pass unchanged.
+
     The quality counts of the clean rows are observed during the write, so the
     deduplication runs once.  They are added as a JSON line to the folder
     ``<out>-quality``, which keeps the report of every run.  An optional mirror copy is made from the written
     files, so both copies are identical.
     """
-    catalog, obs = quality.observe_quality(clean.clean_catalog(with_arrival(feed, deliveries)), "clean_catalog")
+    catalog, obs = quality.observe_quality(clean.clean_catalog(with_arrival(feed, deliveries), keep), "clean_catalog")
     catalog.write.mode("overwrite").parquet(out)
     counts = dict(obs.get)
     counts["has_warning"] = counts["missing_titles"] > 0 or counts["missing_vendors"] > 0
@@ -83,11 +85,19 @@ def clean_catalog_job(spark: SparkSession, tables_dir: str, out: str | None = No
 
 def clean_catalog_from_csv(spark: SparkSession, feed_path: str, deliveries: DataFrame, out: str,
                            mirror: str | None = None) -> CleanRun:
-    """The cleaning job over delivered CSV files (one folder per ``delivery_id=N``)."""
+    """The cleaning job over delivered CSV files (one folder per ``delivery_id=N``).
+
+    Files may differ in their columns.  Columns outside the feed's own are
+    kept; which columns each file lacks or adds is written as JSON to
+    ``<out>-headers``.
+    """
     feed = files.read_feed_csv(spark, feed_path)
-    feed = feed.select(F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"),
-                       *[c for c in FEED_COLUMNS if c not in ("delivery_id", "line_no")])
-    run = clean_and_store(feed, deliveries, out, mirror)
+    extra = tuple(c for c in feed.columns if c not in FEED_COLUMNS)
+    absent = {c: F.lit(None).cast("string") for c in FEED_COLUMNS if c not in feed.columns}
+    feed = feed.withColumns(absent).select(F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"),
+                                           *FEED_COLUMNS[2:], *extra)
+    files.header_differences(spark, feed_path, FEED_COLUMNS[1:]).coalesce(1).write.json(f"{out.rstrip('/')}-headers")
+    run = clean_and_store(feed, deliveries, out, mirror, extra)
     check_output(spark, out, run.rows)
     return run
 
@@ -175,25 +185,33 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, providers: Sequence[
     return report
 
 
-def quarantine_feed(feed: DataFrame, accepted_path: str, quarantine_path: str) -> dict:
+def quarantine_feed(feed: DataFrame, out: str) -> dict:
     """Write accepted feed rows onward and quarantined rows with their reasons; return both counts.
 
-    The rows are flagged once and written in one pass, partitioned by side,
-    and the counts are observed during that write.
+    The rows are flagged and written in one pass: ``out/accepted=true`` goes on
+    to cleaning, ``out/accepted=false`` is the quarantine.  The counts are
+    observed during the write.
     """
     flagged = quarantine_flags(feed).select(*feed.columns, "accepted", "reasons")
     obs = Observation("quarantine")
-    flagged = flagged.observe(obs, F.count_if(F.col("accepted")).alias("accepted"),
-                              F.count_if(~F.col("accepted")).alias("quarantined"))
-    staged = fresh_location(feed.sparkSession, "quarantine-split")
-    flagged.write.partitionBy("accepted").parquet(staged)
-    spark = feed.sparkSession
-    split = spark.read.parquet(staged).withColumn("accepted", F.col("accepted").cast("boolean"))
-    split.where(F.col("accepted")).drop("accepted", "reasons").write.mode("overwrite").parquet(accepted_path)
-    split.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
+    flagged.observe(obs, F.count_if(F.col("accepted")).alias("accepted"),
+                    F.count_if(~F.col("accepted")).alias("quarantined")) \
+        .write.partitionBy("accepted").parquet(out)
     return dict(obs.get)
 
 
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Split the feed into accepted and quarantined rows, write both, and return every row's side.
+
+    The counts of both sides are written as JSON to ``<out>-counts``.
+    """
+    out = out or fresh_location(spark, "quarantine")
+    counts = quarantine_feed(read_feed_rows(spark, tables_dir), out)
+    spark.createDataFrame([(counts["accepted"], counts["quarantined"])], "accepted long, quarantined long") \
+        .coalesce(1).write.json(f"{out}-counts")
+    return spark.read.parquet(out).select("delivery_id", "line_no", F.col("accepted").cast("boolean"), "reasons")
+
+
 def merge_deliveries(spark: SparkSession, stored_path: str | None, feed: DataFrame, deliveries: DataFrame,
                      out_path: str) -> DataFrame:
     """Merge delivered feed rows into the stored SKU catalog and write the new catalog.

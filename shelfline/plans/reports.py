@@ -84,11 +84,6 @@ def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract.violation_counts(read_feed_rows(spark, tables_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each feed line accepted or quarantined by the contract's hard rules, with reasons."""
-    return contract.quarantine_invalid_rows(read_feed_rows(spark, tables_dir))
-
-
 def image_url_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each image URL of each feed line with its position and validity."""
     return contract.image_url_check(read_feed_rows(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import model_calls, publish_log, storefront
 from shelfline.plans.catalog import clean_catalog, clean_catalog_with
+from shelfline.sources.storage import fresh_location
 from shelfline.sources.tables import read_table
 
 
@@ -75,9 +76,11 @@ def duplicate_publish_records(spark: SparkSession, tables_dir: str) -> DataFrame
     return publish_log.duplicate_publish_records(_attempts(spark, tables_dir))
 
 
-def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: product counts and derived generation, publish and overall statuses."""
-    return publish_log.run_report(_attempts(spark, tables_dir), _calls(spark, tables_dir))
+def run_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per run: product counts and derived statuses, also written as one JSON report per run date."""
+    report = publish_log.run_report(_attempts(spark, tables_dir), _calls(spark, tables_dir))
+    publish_log.write_run_reports(report, out or fresh_location(spark, "run-reports"))
+    return report
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

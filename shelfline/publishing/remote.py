@@ -175,7 +175,7 @@ def _apply_one(action: str, listing_id: str | None, listing_json: str, key: str,
 
 
 def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[], ListingStore],
-                       threads: int = 1) -> DataFrame:
+                       threads: int = 1, partitions: int | None = None) -> DataFrame:
     """Send one create or update per planned product; ``unchanged`` products are skipped.
 
     ``plan`` has title, vendor, action and listing_id; ``listings`` has the
@@ -187,6 +187,8 @@ def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[],
         "title", "vendor", "action", F.col("listing_id").cast("string").alias("listing_id"), "idempotency_key",
         F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published",
                            "variants")).alias("listing"))
+    if partitions:
+        payload = payload.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = store()
@@ -202,3 +204,35 @@ def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[],
                 })
 
     return payload.mapInPandas(run, APPLY_SCHEMA)
+
+
+class ListingRemover(Protocol):
+    """A storefront API that can delete a listing; it raises when it can't."""
+
+    def remove(self, listing_id: int) -> None: ...
+
+
+def _remove_one(listing_id: int, client: ListingRemover) -> tuple[bool, str | None]:
+    try:
+        client.remove(int(listing_id))
+    except Exception as exc:  # the listing is recorded as still there and the batch goes on
+        return False, f"{type(exc).__name__}: {exc}"
+    return True, None
+
+
+def remove_listings(listings: DataFrame, store: Callable[[], ListingRemover], threads: int = 1,
+                    partitions: int | None = None) -> DataFrame:
+    """Delete each listing once; one row per listing with ``removed`` and the error, if any."""
+    ids = listings.select("listing_id")
+    if partitions:
+        ids = ids.repartition(partitions)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = store()
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in batches:
+                results = list(pool.map(lambda i: _remove_one(i, client), pdf["listing_id"]))
+                yield pd.DataFrame({"listing_id": pdf["listing_id"], "removed": [r[0] for r in results],
+                                    "error": [r[1] for r in results]})
+
+    return ids.mapInPandas(run, "listing_id bigint, removed boolean, error string")

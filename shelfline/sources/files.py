@@ -57,6 +57,17 @@ def read_feed_csv(spark: SparkSession, path: str, columns: list[str] | None = No
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
+def header_differences(spark: SparkSession, path: str, expected: list[str]) -> DataFrame:
+    """Per CSV file: the expected columns that its header lacks and the columns it adds."""
+    rows = []
+    for files in _files_by_header(spark, path):
+        header = spark.read.options(**CSV_OPTIONS).csv(files[0]).columns
+        missing = [c for c in expected if c not in header]
+        extra = [c for c in header if c not in expected]
+        rows += [(file, missing, extra) for file in files]
+    return spark.createDataFrame(rows, "file string, missing array<string>, extra array<string>")
+
+
 def mirror_catalog(spark: SparkSession, path: str, mirror: str | None) -> None:
     """Copy the written catalog at ``path`` to a second location; ``None`` skips it."""
     if mirror:

@@ -7,11 +7,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfline.operators import storefront, versions
-from shelfline.plans import jobs
-from shelfline.plans.catalog import clean_catalog_with, feed_with_arrival
+from shelfline.plans import jobs, quarantine_jobs, storefront_jobs, upkeep_sql
+from shelfline.plans.catalog import clean_catalog, clean_catalog_with, feed_with_arrival
 from shelfline.publishing import build, remote
 from shelfline.sources.tables import read_deliveries, read_feed_rows, read_table
-from tests.compare import assert_same_rows, rows_of_spark
+from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import duck
 
 
 def test_merge_is_idempotent_and_order_free(spark, tables_dir):
@@ -39,48 +40,67 @@ def test_merge_job_writes_a_new_catalog(spark, small_dir):
 def test_quarantine_writes_both_sides(spark, small_dir):
     base = tempfile.mkdtemp(prefix="quarantine-")
     feed = read_feed_rows(spark, small_dir)
-    counts = jobs.quarantine_feed(feed, f"{base}/accepted", f"{base}/quarantined")
-    accepted = spark.read.parquet(f"{base}/accepted")
-    quarantined = spark.read.parquet(f"{base}/quarantined")
+    counts = jobs.quarantine_feed(feed, f"{base}/rows")
+    accepted = spark.read.parquet(f"{base}/rows/accepted=true")
+    quarantined = spark.read.parquet(f"{base}/rows/accepted=false")
     assert counts["accepted"] == accepted.count()
     assert counts["quarantined"] == quarantined.count()
     assert accepted.count() + quarantined.count() == feed.count()
     assert quarantined.where(F.size("reasons") == 0).count() == 0
-    assert set(accepted.columns) == set(feed.columns)
+    assert set(accepted.columns) == {*feed.columns, "reasons"}
 
 
-class RecordingStore:
-    """Made-up storefront that accepts every create and update."""
+class SmallStore:
+    """Made-up storefront that refuses empty titles and can't remove every third listing."""
 
     def create(self, listing, key):
-        return "created", int(key[:12], 16), None
+        if not listing["title"]:
+            return "rejected", None, "title can't be blank"
+        return "created", (1 << 62) + int(key[:12], 16), None
 
     def update(self, listing_id, listing):
-        return "updated", listing_id, None
+        return ("updated", listing_id, None) if listing["title"] else ("rejected", listing_id, "title can't be blank")
 
+    def remove(self, listing_id):
+        if listing_id % 3 == 0:
+            raise TimeoutError("read timed out")
 
-def test_applied_plan_leaves_nothing_to_do(spark, small_dir):
-    clean = clean_catalog_with(spark, small_dir, "arrived_at", columns=["vendor", "product_type", "tags", "price"])
+
+def test_applied_plan_leaves_nothing_to_do(spark, tables_dir):
+    clean = clean_catalog_with(spark, tables_dir, "arrived_at", columns=["vendor", "product_type", "tags", "price"])
+    run = storefront_jobs.sync_storefront(clean, read_table(spark, tables_dir, "storefront_listings"), SmallStore)
+    rows = run.outcomes.collect()
+    assert len(rows) == run.plan.count()
+    expected = {"create": "created", "update": "updated", "unchanged": "unchanged"}
+    for r in rows:
+        refused = r.title == "" and r.action != "unchanged"
+        assert r.status == ("rejected" if refused else expected[r.action])
+        assert r.next_action == (r.action if refused else "unchanged")
+        assert (r.listing_id is None) == (refused and r.action == "create")
+        assert (r.error is None) == (not refused)
+
+
+def test_cleanup_records_what_was_removed(spark, small_dir):
+    clean = clean_catalog(spark, small_dir, ["vendor"])
     listings = read_table(spark, small_dir, "storefront_listings")
-    plan = storefront.upsert_plan(clean, listings)
-    current = storefront.current_products(clean.where(F.col("title").isNotNull()))
-    payload = current.select(
-        "title", "vendor", build.idempotency_key("title", "vendor").alias("idempotency_key"),
-        build.template_description().alias("body_html"), "product_type",
-        F.coalesce("tags", F.lit("")).alias("tags"), F.lit(True).alias("published"),
-        build.price_variants().alias("variants"))
-    applied = jobs.write_once(remote.apply_listing_plan(plan, payload, RecordingStore), "apply-plan")
-    todo = plan.where(F.col("action") != "unchanged").count()
-    assert applied.count() == todo
-    assert applied.where(F.col("status").isin("created", "updated")).count() == todo
-    # The storefront after the run: updated listings replaced, created ones added, all newer.
-    changed = applied.join(payload, ["title", "vendor"]).select(
-        "listing_id", "title", "body_html", "vendor", "product_type", "tags", "published", "variants",
-        F.lit("2030-01-01 00:00:00").cast("timestamp").alias("created_at"),
-        F.lit("2030-01-01 00:00:00").cast("timestamp").alias("updated_at"))
-    after = listings.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
-    replanned = storefront.upsert_plan(clean, after)
-    assert replanned.where(F.col("action") != "unchanged").count() == 0
+    decided, removed = storefront_jobs.remove_leftovers(clean, listings, SmallStore)
+    marked = {r.listing_id for r in decided.where("remove").collect()}
+    assert {r.listing_id: r.removed for r in removed.collect()} == {i: i % 3 != 0 for i in marked}
+    left = listings.join(decided.where("remove"), "listing_id", "left_anti")
+    assert storefront.cleanup(clean, left).where("remove").count() == 0
+
+
+def test_daily_quarantine_folders_hold_the_counted_rows(spark, tables_dir):
+    out = tempfile.mkdtemp(prefix="quarantine-runs-") + "/rows"
+    counts = quarantine_jobs.quarantine_job_counts(spark, tables_dir, out)
+    expected = rows_of_duck(duck(tables_dir).execute(upkeep_sql.QUARANTINE_JOB_COUNTS_SQL))
+    assert_same_rows(rows_of_spark(counts.drop("quarantine_path")), expected)
+    for r in counts.collect():
+        assert (r.quarantine_path is None) == (r.quarantined_rows == 0)
+        if r.quarantine_path:
+            assert spark.read.parquet(r.quarantine_path).count() == r.quarantined_rows
+    again = quarantine_jobs.quarantine_job_counts(spark, tables_dir, out)
+    assert_same_rows(rows_of_spark(again.drop("quarantine_path")), expected)
 
 
 class FailingStore:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shelfline.plans import (
-    publishing, publishing_sql, reports, reports_sql, runs, runs_sql, versions, versions_sql,
+    jobs, publishing, publishing_sql, quarantine_jobs, reports, reports_sql, runs, runs_sql, upkeep, upkeep_sql, versions,
+    versions_sql,
 )
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -23,7 +24,7 @@ CASES = {
     "conform_feed_types": (reports.conform_feed_types, reports_sql.CONFORM_FEED_TYPES_SQL),
     "contract_violations": (reports.contract_violations, reports_sql.CONTRACT_VIOLATIONS_SQL),
     "violation_counts": (reports.violation_counts, reports_sql.VIOLATION_COUNTS_SQL),
-    "quarantine_invalid_rows": (reports.quarantine_invalid_rows, reports_sql.QUARANTINE_INVALID_ROWS_SQL),
+    "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, reports_sql.QUARANTINE_INVALID_ROWS_SQL),
     "image_url_check": (reports.image_url_check, reports_sql.IMAGE_URL_CHECK_SQL),
     "schema_drift": (reports.schema_drift, reports_sql.SCHEMA_DRIFT_SQL),
     "delivery_reconciliation": (reports.delivery_reconciliation, reports_sql.DELIVERY_RECONCILIATION_SQL),
@@ -60,6 +61,11 @@ CASES = {
     "build_listings": (publishing.build_listings, publishing_sql.BUILD_LISTINGS_SQL),
     "idempotency_keys": (publishing.idempotency_keys, publishing_sql.IDEMPOTENCY_KEYS_SQL),
     "choose_descriptions": (publishing.choose_descriptions, publishing_sql.CHOOSE_DESCRIPTIONS_SQL),
+    "recover_blank_fields": (upkeep.recover_blank_fields, upkeep_sql.RECOVER_BLANK_FIELDS_SQL),
+    "description_refresh_plan": (upkeep.description_refresh_plan, upkeep_sql.DESCRIPTION_REFRESH_PLAN_SQL),
+    "listing_lineage": (upkeep.listing_lineage, upkeep_sql.LISTING_LINEAGE_SQL),
+    "last_valid_catalog": (quarantine_jobs.last_valid_catalog, upkeep_sql.LAST_VALID_CATALOG_SQL),
+    "storefront_cleanup": (upkeep.storefront_cleanup, upkeep_sql.STOREFRONT_CLEANUP_SQL),
     "description_source_mix": (publishing.description_source_mix, publishing_sql.DESCRIPTION_SOURCE_MIX_SQL),
 }
 
