@@ -47,14 +47,19 @@ def resent_files(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return agg.select("feed_file", "deliveries", "first_arrived_at", "last_arrived_at", "identical")
 
 
-def latest_earlier_file_date(deliveries: DataFrame) -> DataFrame:
-    """Each delivery with ``newest_before``: the latest file date among strictly earlier arrivals.
+def latest_earlier_file_date(deliveries: DataFrame, ties_by_id: bool = False) -> DataFrame:
+    """Each delivery with ``newest_before``: the latest file date among earlier arrivals.
 
-    A running maximum computed in two levels: within each arrival day, and
-    across days over one row per day, so no single task sees the whole log.
+    Deliveries that arrived at the same moment don't count as earlier, unless
+    ``ties_by_id`` puts them in the order of their ids.  The running maximum
+    is computed in two levels: within each arrival day, and across days over
+    one row per day, so no single task sees the whole log.
     """
     d = deliveries.withColumn("_day", utc_date("arrived_at")).withColumn("_t", F.unix_micros("arrived_at"))
-    in_day = Window.partitionBy("_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    if ties_by_id:
+        in_day = Window.partitionBy("_day").orderBy("_t", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        in_day = Window.partitionBy("_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in_day", F.max("file_date").over(in_day))
     days = d.groupBy("_day").agg(F.max("file_date").alias("_day_max"))
     across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,23 +72,30 @@ def latest_earlier_file_date(deliveries: DataFrame) -> DataFrame:
 def late_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries that arrived a day or more after their file date, and how many newer files overtook them.
 
-    A newer file that overtook a delivery has a file date between the
-    delivery's own and the latest file date that arrived before it, so each
-    late delivery is expanded over that date range and joined on file date.
+    Newer files of earlier arrival days are counted per (arrival day, file
+    date): each such group of late deliveries is expanded over the file dates
+    between its own and the latest that arrived before it.  Single deliveries
+    are compared only within one arrival day.
     """
     days_late = F.datediff(utc_date("arrived_at"), F.col("file_date"))
     late = latest_earlier_file_date(deliveries).withColumn("days_late", days_late.cast("int")) \
-        .where(F.col("days_late") >= 1)
-    span = F.when(F.col("newest_before") > F.col("file_date"),
-                  F.sequence(F.date_add("file_date", 1), F.col("newest_before")))
-    probes = late.select("delivery_id", F.col("arrived_at").alias("d_arrived"),
-                         F.explode(span).alias("file_date"))
-    others = deliveries.select("file_date", F.col("arrived_at").alias("e_arrived"))
-    hits = probes.join(others, "file_date", "inner").where(F.col("e_arrived") < F.col("d_arrived")) \
-        .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    out = late.join(hits, "delivery_id", "left")
+        .where(F.col("days_late") >= 1).withColumn("day", utc_date("arrived_at"))
+    groups = late.groupBy("day", "file_date").agg(F.max("newest_before").alias("newest")) \
+        .where(F.col("newest") > F.col("file_date"))
+    probes = groups.select("day", F.col("file_date").alias("late_date"),
+                           F.explode(F.sequence(F.date_add("file_date", 1), "newest")).alias("file_date"))
+    arrived = deliveries.groupBy(utc_date("arrived_at").alias("other_day"), "file_date").agg(F.count(F.lit(1)).alias("n"))
+    earlier_days = probes.join(arrived, "file_date").where(F.col("other_day") < F.col("day")) \
+        .groupBy("day", F.col("late_date").alias("file_date")).agg(F.sum("n").alias("before_day"))
+    others = deliveries.select(utc_date("arrived_at").alias("day"), F.col("arrived_at").alias("other_arrived"),
+                               F.col("file_date").alias("other_date"))
+    same_day = late.select("delivery_id", "day", "arrived_at", "file_date").join(others, "day") \
+        .where((F.col("other_date") > F.col("file_date")) & (F.col("other_arrived") < F.col("arrived_at"))) \
+        .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("in_day"))
+    out = late.join(earlier_days, ["day", "file_date"], "left").join(same_day, "delivery_id", "left")
+    overtaken = F.coalesce("before_day", F.lit(0)) + F.coalesce("in_day", F.lit(0))
     return out.select("delivery_id", "feed_file", "file_date", "arrived_at", "days_late",
-                      F.coalesce(F.col("overtaken_by"), F.lit(0)).cast("bigint").alias("overtaken_by"))
+                      overtaken.cast("bigint").alias("overtaken_by"))
 
 
 def vendor_name_variants(feed: DataFrame) -> DataFrame:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.operators import clean
-from shelfline.sources.shipping import ship_package
+from shelfline.operators.deliveries import latest_earlier_file_date
 from shelfline.sources.tables import FEED_COLUMNS, arrival_key
 
 DELIVERY_LOG_SCHEMA = T.StructType([
@@ -114,48 +110,49 @@ def read_new_products(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("delivery_id", "line_no", "title", "sku", "arrived_at")
 
 
-LATE_SCHEMA = "delivery_id long, file_date date, late boolean"
-
+MARKED_SCHEMA = "delivery_id long, file_date date, late boolean, rows long, batch long"
 
-def _classify_late(max_days: int):
-    def classify(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        log = pd.concat(list(batches)).sort_values(["arrived_at", "delivery_id"])
-        newest = pd.Timestamp(state.get[0]) if state.exists else None
-        late = []
-        for day in log["file_date"]:
-            day = pd.Timestamp(day)
-            late.append(newest is not None and (newest - day).days > max_days)
-            newest = day if newest is None or day > newest else newest
-        state.update((newest.date(),))
-        yield pd.DataFrame({"delivery_id": log["delivery_id"], "file_date": log["file_date"], "late": late})
-    return classify
 
-
-def classify_late_deliveries(spark: SparkSession, delivery_log: str, out: str, checkpoint: str,
+def classify_late_deliveries(spark: SparkSession, delivery_log: str, feed: DataFrame, out: str, checkpoint: str,
                              max_days: int = 3, max_files_per_trigger: int | None = None) -> None:
     """Mark each landed delivery late when its file date is more than ``max_days`` before
-    the latest file date among deliveries that arrived before it.
+    the latest file date among deliveries that arrived before it; keep its number of feed rows.
 
-    The delivery log is one short row per file; it is processed in arrival
-    order under one state key holding only the latest file date seen.
+    The log lands in arrival order.  Each micro-batch continues from the
+    latest file date of the batches before it and writes its own folder of
+    ``out``, so a replayed batch replaces its own marks and counts nothing
+    twice.  Feed rows are counted once, when their delivery is marked.
     """
-    ship_package(spark)
     log = _reader(spark, DELIVERY_LOG_SCHEMA, max_files_per_trigger).parquet(delivery_log) \
-        .select("delivery_id", "file_date", "arrived_at", F.lit(0).alias("stream"))
-    marked = log.groupBy("stream").applyInPandasWithState(
-        _classify_late(max_days), LATE_SCHEMA, "newest date", "append", GroupStateTimeout.NoTimeout)
-    _run(marked.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+        .select("delivery_id", "file_date", "arrived_at")
+
+    def mark(batch: DataFrame, batch_id: int) -> None:
+        marked = latest_earlier_file_date(batch, ties_by_id=True)
+        newest = F.col("newest_before")
+        if batch_id > 0:
+            earlier = read_marked(batch.sparkSession, out).where(F.col("batch") < batch_id)
+            newest = F.greatest(newest, F.lit(earlier.agg(F.max("file_date")).first()[0]).cast("date"))
+        late = F.coalesce(F.datediff(newest, "file_date") > max_days, F.lit(False))
+        rows = feed.join(batch.select("delivery_id"), "delivery_id", "left_semi") \
+            .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
+        marked.join(rows, "delivery_id", "left") \
+            .select("delivery_id", "file_date", late.alias("late"), F.coalesce("rows", F.lit(0)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    _run(log.writeStream.foreachBatch(mark), checkpoint)
+
+
+def read_marked(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(MARKED_SCHEMA).parquet(out)
 
 
-def volume_by_file_date(marked: DataFrame, feed: DataFrame) -> DataFrame:
+def volume_by_file_date(marked: DataFrame) -> DataFrame:
     """Deliveries and feed rows per file date, split into on-time and late."""
-    counts = feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))
-    j = marked.join(counts, "delivery_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return j.groupBy("file_date").agg(
+    return marked.groupBy("file_date").agg(
         F.count_if(~F.col("late")).alias("deliveries"),
-        F.sum(F.when(~F.col("late"), F.col("n")).otherwise(0)).cast("bigint").alias("rows"),
+        F.sum(F.when(~F.col("late"), F.col("rows")).otherwise(0)).alias("rows"),
         F.count_if(F.col("late")).alias("late_deliveries"),
-        F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
+        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).alias("late_rows"),
     )
 
 

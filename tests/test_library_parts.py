@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import json
 import os
@@ -9,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfline.operators import clean, contract, publish_log, quality
+from shelfline.operators import clean, contract, deliveries, publish_log, quality
 from shelfline.plans import jobs
 from shelfline.plans.catalog import clean_catalog
 from shelfline.sources import files
@@ -73,3 +74,14 @@ def test_run_reports_are_written_per_run_date(spark, small_dir):
     with open(one) as fh:
         record = json.loads(fh.readline())
     assert set(record) >= {"run_date", "total_products", "processed_count", "status"}
+
+
+def test_overtaking_files_are_counted_across_and_within_days(spark):
+    # Made-up delivery log: eight files a day for ten days, a third of them up to nine days old.
+    start = datetime.datetime(2026, 1, 10, tzinfo=datetime.timezone.utc)
+    log = [(i, f"f{i}", (start + datetime.timedelta(days=i // 8 - (i * 7 % 10 if i % 3 == 0 else 0))).date(),
+            start + datetime.timedelta(days=i // 8, hours=(i * 5) % 8)) for i in range(80)]
+    rows = spark.createDataFrame(log, "delivery_id long, feed_file string, file_date date, arrived_at timestamp")
+    expected = {i: sum(d > day and t < at for _, _, d, t in log) for i, _, day, at in log if (at.date() - day).days >= 1}
+    assert {r.delivery_id: r.overtaken_by for r in deliveries.late_deliveries(rows).collect()} == expected
+    assert any(expected.values())

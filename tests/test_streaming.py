@@ -75,8 +75,9 @@ def test_late_files_and_sliding_windows(spark, small_dir):
     for d in (1, 2, None):
         if d is not None:
             log.where(F.col("drop") == d).drop("drop").write.mode("append").parquet(f"{base}/log")
-        jobs.classify_late_deliveries(spark, f"{base}/log", f"{base}/out", f"{base}/ckpt")
-    got = rows_of_spark(jobs.volume_by_file_date(spark.read.parquet(f"{base}/out"), read_feed_rows(spark, small_dir)))
+        jobs.classify_late_deliveries(spark, f"{base}/log", read_feed_rows(spark, small_dir), f"{base}/out",
+                                      f"{base}/ckpt")
+    got = rows_of_spark(jobs.volume_by_file_date(jobs.read_marked(spark, f"{base}/out")))
     want = rows_of_duck(duck(small_dir).execute(results_sql.FEED_VOLUME_BY_FILE_DATE_STREAM_SQL))
     assert_same_rows(got, want)
 
