@@ -45,3 +45,25 @@ SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, provider,
   count(*) FILTER (WHERE outcome = 'error') AS errors
 FROM w GROUP BY window_start, provider
 """
+
+STREAM_STOREFRONT_SYNC_SQL = f"""
+WITH listed AS (
+  SELECT f.delivery_id, f.line_no, d.arrived_at, trim(title, ' ') AS title,
+    coalesce(nullif(trim(vendor, ' '), ''), 'Unknown Vendor') AS vendor,
+    coalesce(nullif(trim(product_type, ' '), ''), 'General') AS product_type,
+    coalesce(trim(tags, ' '), '') AS tags, {PRICE_FLOOR_EXPR} AS amount
+  FROM feed_rows f LEFT JOIN feed_deliveries d USING (delivery_id) WHERE trim(title, ' ') <> ''
+), counted AS (
+  SELECT *, CASE WHEN amount < 1e16 THEN CAST(CAST(amount AS DECIMAL(18, 2)) AS VARCHAR) END AS price,
+    row_number() OVER (PARTITION BY title, vendor, delivery_id ORDER BY line_no DESC) AS rn
+  FROM listed
+), compared AS (
+  SELECT *, {{'p': product_type, 't': tags, 'r': price}} AS now,
+    lag({{'p': product_type, 't': tags, 'r': price}}) OVER w AS prev, row_number() OVER w AS pos
+  FROM counted WHERE rn = 1
+  WINDOW w AS (PARTITION BY title, vendor ORDER BY arrived_at IS NULL, arrived_at, delivery_id)
+)
+SELECT delivery_id, line_no, title, vendor, CASE WHEN pos = 1 THEN 'create' ELSE 'update' END AS action,
+  product_type, tags, price
+FROM compared WHERE pos = 1 OR now IS DISTINCT FROM prev
+"""
