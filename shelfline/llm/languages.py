@@ -166,13 +166,20 @@ def predict_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, profiles: Profiles) -> DataFrame:
-    """``documents`` without those whose language can't be told (null text, or no letter in it)."""
+    """``documents`` without those whose language can't be told (null text, or no letter in it).
+
+    Without any profile, as for documents that carry no labels, every text with a letter stays.
+    """
     ship_package(documents.sparkSession)
     text_at = documents.columns.index("text")
 
+    def stays(text: str | None) -> bool:
+        if not profiles.languages:
+            return bool(text) and len(spaced_words(text)) > 0
+        return identify(text, profiles)[0] != UNDETERMINED
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [identify(t.as_py(), profiles)[0] != UNDETERMINED for t in batch.column(text_at)]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            yield batch.filter(pa.array([stays(t.as_py()) for t in batch.column(text_at)], pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)
