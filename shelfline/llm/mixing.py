@@ -87,10 +87,12 @@ def _positions(doc_id: Column, size: Column, plan: Column, max_repeats: int) ->
     behind = plan["reached"][F.floor(draw).cast("int") + 1]
     middle = before + (draw - F.floor(draw)) * (behind - before - size) + size / 2
     first, last = plan["first_weight"], plan["last_weight"]
+    # Null where nothing is to be taken, as from a source without words; its documents get no position.
+    target = F.nullif(plan["target"], F.lit(0.0))
 
     def position(turn: Column) -> Column:
         """Solve first * t + (last - first) * t**2 / 2 = share of the schedule's integral for t."""
-        share = (turn * plan["source_size"] + middle) / plan["target"]
+        share = (turn * plan["source_size"] + middle) / target
         return F.when(share < 1, F.when(first == last, share).otherwise(
             (F.sqrt(first * first + (last * last - first * first) * share) - first) / (last - first)))
 

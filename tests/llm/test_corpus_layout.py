@@ -59,8 +59,12 @@ def test_schedule_decides_when_documents_come(spark):
 def test_mixing_odd_rows(spark):
     odd = spark.createDataFrame([(None, None, None, "a", "b"), (1, "", None, "a", "b"), (2, "w " * 50_000, "s", "a", "b"),
                                  (2, "w w", "s", "a", "b")], SCHEMA)
-    assert mixing.mix_report(odd).count() == 4
-    assert mixing.mix_documents(odd).columns == odd.columns
+    report = mixing.mix_report(odd).collect()
+    assert len(report) == 4
+    assert [(r.doc_id, r.target, r.taken, r.positions) for r in report if r.source_size == 0] == [(None, 0, 0, []), (1, 0, 0, [])]
+    mixed = mixing.mix_documents(odd)
+    assert mixed.columns == odd.columns
+    assert len(mixed.collect()) == sum(len(r.positions) for r in report) > 0
     assert mixing.mix_documents(odd.limit(0)).count() == mixing.mix_report(odd.limit(0)).count() == 0
 
 
