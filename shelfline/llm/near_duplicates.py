@@ -204,13 +204,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        radius: int = MAX_BIT_DISTANCE) -> DataFrame:
-    """``documents`` without the near-duplicates: of each group the smallest doc_id stays.
+    """``documents`` without the near-duplicates: of each group one row stays, that of the smallest doc_id.
 
-    Rows that repeat a doc_id are one document and stay or go together; it
-    stays if it stands for any group.  Rows without a doc_id stay.
+    Rows that repeat a doc_id count each for itself, and rows without a doc_id
+    come after all others, so one of them stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    surplus = groups.groupBy("doc_id") \
-        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stands")).where(~F.col("stands"))
-    surplus = surplus.select(F.col("doc_id").alias("surplus_id"))
-    return documents.join(surplus, documents["doc_id"] == surplus["surplus_id"], "left_anti")
+    # Stored, so that every row keeps its number whenever the table is read.
+    numbered = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                      "numbered-documents")
+    key = F.struct(F.col("document.doc_id").isNull().alias("missing"), F.col("document.doc_id").alias("doc_id"), "row")
+    groups = near_duplicate_groups(numbered.select(key.alias("doc_id"), F.col("document.text").alias("text")),
+                                   shingle_words, radius)
+    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.row")
+    return numbered.join(surplus, "row", "left_anti").select("document.*")

@@ -74,9 +74,10 @@ def test_groups_match_brute_force(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(spark):
     rows = [(4, "same words in here", "x"), (2, "same words in here", "y"), (2, "quite another text now", "y"),
-            (None, "same words in here", "z"), (7, "a third text of its own", "w")]
+            (2, "same words in here", "y"), (None, "same words in here", "z"), (7, "a third text of its own", "w"),
+            (None, "nobody named this one", "v"), (None, "nobody named this one", "v")]
     kept = nd.keep_one_per_group(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "fingerprint"]
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
-        (0, "same words in here"), (2, "quite another text now"), (2, "same words in here"), (7, "a third text of its own")]
+        (0, "nobody named this one"), (2, "quite another text now"), (2, "same words in here"), (7, "a third text of its own")]
     assert nd.keep_one_per_group(spark.createDataFrame([], SCHEMA)).count() == 0
