@@ -5,8 +5,8 @@ identifier characters is judged by two first-order Markov models of its
 characters, one of random strings and one of ordinary identifiers.  The run is
 reported when the random model explains it better by a wide margin (log
 likelihood ratio).  Both models are trained on the corpus: the values that the
-known forms match are labelled random, the other identifiers of the same
-documents ordinary.
+known forms match are labelled random, other identifiers ordinary.  Values of
+known forms are rare, so up to a bound all of them are used, wherever they are.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.stored import stored
+
 # Known forms; a match counts if its value has at least so many characters.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNED_CHARACTERS = 8
@@ -30,8 +32,10 @@ IDENTIFIER = r"[A-Za-z0-9+/_=-]{8,}"
 LONG_IDENTIFIER = r"[A-Za-z0-9+/_=-]{16,}"
 # A run is reported when it is e**14 (about a million) times likelier under the random model.
 MIN_LOG_RATIO = 14.0
-# About how many documents the models are trained on, chosen by a hash of doc_id.
+# About how many documents each model is trained on, chosen by a hash: of those with a known form, and of all.
 TRAINING_DOCUMENTS = 4000
+# Cells of the hash that documents are chosen by.
+DRAWS = 1 << 16
 # Characters of identifiers are ASCII codes below 128.
 CODES = 128
 
@@ -49,21 +53,32 @@ def train_models(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     """Log ratio of the two models for each pair of characters, by ``first * CODES + second``.
 
     Every pair is counted once more than seen, so unseen pairs stay possible.
-    Without any labelled random string all ratios are 0 and nothing beyond the
-    known forms is ever reported.
+    Only if no document at all holds a labelled random string, all ratios are
+    0 and nothing beyond the known forms is ever reported.
     """
-    total = documents.count()
-    share = min(1.0, training_documents / max(1, total))
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))) \
-        .select(F.coalesce("text", F.lit("")).alias("text"))
     known = f"{ASSIGNMENT}|(?-i:{ACCESS_KEY}|{HEX_STRING})"
-    values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)),
-                      _all_matches(F.col("text"), ACCESS_KEY), _all_matches(F.col("text"), HEX_STRING))
+    values = F.filter(F.concat(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)),
+                               _all_matches(F.col("text"), ACCESS_KEY), _all_matches(F.col("text"), HEX_STRING)),
+                      lambda v: F.length(v) >= ASSIGNED_CHARACTERS)
     ordinary = _all_matches(F.regexp_replace("text", F.lit(known), F.lit(" ")), IDENTIFIER)
-    labelled = sample.select(F.explode(F.array(
-        F.struct(F.lit(True).alias("random"), F.filter(values, lambda v: F.length(v) >= ASSIGNED_CHARACTERS).alias("strings")),
-        F.struct(F.lit(False).alias("random"), ordinary.alias("strings")))).alias("of")) \
-        .select("of.random", F.explode("of.strings").alias("string"))
+    # The text takes part in the draw, so that documents without a doc_id are drawn one by one.
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)).cast("int").alias("draw")
+    texts = documents.where("text IS NOT NULL").select("text", draw)
+
+    def drawn(table: DataFrame) -> DataFrame:
+        """The documents in the first cells that together hold ``training_documents``, or all if there are fewer."""
+        last, held = DRAWS, 0
+        for cell, count in sorted((r["draw"], r["count"]) for r in table.groupBy("draw").count().collect()):
+            held += count
+            if held >= training_documents:
+                last = cell
+                break
+        return table.where(F.col("draw") <= last)
+
+    examples = stored(texts.select("draw", F.explode(F.array(values)).alias("strings")).where(F.size("strings") > 0),
+                      "secret-examples")
+    labelled = drawn(examples).select(F.lit(True).alias("random"), F.explode("strings").alias("string")).unionAll(
+        drawn(texts).select(F.lit(False).alias("random"), F.explode(ordinary).alias("string")))
     pairs = labelled.select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("string") - 1), lambda at: _pair_code(F.col("string"), at))).alias("pair"))
     seen = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
