@@ -71,10 +71,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document after a uniform shuffle into shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, tables_dir, "documents").select(
+    # Size and checksum are taken of the texts that arrive in the shards.
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents")).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
-    return sharding.shard_documents(documents).withColumn("grown_shard", F.lit(None).cast("int"))
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

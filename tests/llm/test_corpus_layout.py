@@ -8,6 +8,7 @@ import math
 import random
 import statistics
 import tempfile
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,6 +97,16 @@ def test_shards_are_even_and_gapless(spark, monkeypatch):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_are_sharded_with_their_documents(spark, tables_dir, monkeypatch):
+    given = []
+    shard = sharding.shard_documents
+    monkeypatch.setattr(sharding, "shard_documents", lambda documents: given.append(documents) or shard(documents))
+    arrived = queries.document_shards(spark, tables_dir).select("doc_id", "text_crc32").collect()
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    assert given[0].columns == documents.columns
+    assert sorted(arrived) == sorted((r.doc_id, zlib.crc32((r.text or "").encode())) for r in documents.collect())
+
+
 def test_archives_round_trip(spark):
     # Made-up pages, among them one that looks like an archive record.
     fake = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"
