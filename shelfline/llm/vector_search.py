@@ -28,8 +28,8 @@ VECTORS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
 # Shares of all postings after which the bounds are checked.
 CHECKPOINTS = (0.1, 0.2, 0.3, 0.45, 0.55, 0.65, 0.8, 1.0)
-# Vectors left that are cheaper to score exactly than to bound further.
-FEW = 4096
+# Share of a block's vectors that, once no more are left, are cheaper to score exactly than to bound further.
+FEW = 0.25
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -65,7 +65,7 @@ class ImpactIndex:
         open_dimensions = np.full(len(self.ids), float(len(query)))
         at = 0
         for share in CHECKPOINTS:
-            if len(possible) <= max(top, FEW):
+            if len(possible) <= max(top, FEW * len(self.ids)):
                 break
             until = int(np.searchsorted(done, share * len(self.postings), side="left")) + 1
             part = order[at:until]

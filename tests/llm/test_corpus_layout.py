@@ -130,7 +130,7 @@ def test_archives_round_trip(spark):
 def test_vector_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 300)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 10)
-    monkeypatch.setattr(vector_search, "FEW", 30)
+    monkeypatch.setattr(vector_search, "FEW", 0.1)
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(6, 16))
     vectors = [(i, [float(x) for x in centres[i % 6] * 0.3 + rng.normal(size=16) * 0.1]) for i in range(900)]
@@ -149,6 +149,32 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+class Postings:
+    """A list of postings that counts how often it is read."""
+
+    def __init__(self, values):
+        self.values, self.reads = values, 0
+
+    def __len__(self):
+        return len(self.values)
+
+    def __getitem__(self, at):
+        self.reads += 1
+        return self.values[at]
+
+
+def test_small_blocks_are_searched_by_their_postings():
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-20, 20, (500, 8))
+    index = vector_search.ImpactIndex(np.arange(500), vectors)
+    index.postings = Postings(index.postings)
+    ids, scores = index.search(0, vectors[0], 5)
+    assert index.postings.reads > 0
+    whole = vectors @ vectors[0]
+    assert ids.tolist() == [i for i in np.lexsort((np.arange(500), -whole)) if i != 0][:5]
+    assert scores.tolist() == whole[ids].tolist()
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tables_dir):
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     kept = documents
