@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
-    decontamination, languages, licences, mixing, near_duplicates, secret_scan, sharding, token_counts, vector_search,
-    web_archives,
+    byte_pairs, centroids, decontamination, languages, licences, middle_filling, mixing, near_duplicates, secret_scan,
+    sharding, token_counts, vector_search, web_archives,
 )
 from shelfline.sources.storage import fresh_location
 from shelfline.sources.tables import read_table
@@ -24,6 +24,7 @@ HELD_OUT_FOLD = 2
 # Every so many vectors, one is a query.
 QUERY_STEP = 20
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +96,31 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every text's token ids and of the text they decode to; TOKENIZER_DIR names the tokenizer's folder."""
+    documents = read_table(spark, tables_dir, "documents")
+    codec = byte_pairs.compile_codec(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(documents, codec), codec)
+    return decoded.select("doc_id", (F.octet_length("ids") / byte_pairs.BYTES_PER_ID).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document reordered for filling in its middle, and of the text rebuilt from that."""
+    made = middle_filling.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middle_filling.restored_text(), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the squared distances summed per cluster and over all."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    per_cluster = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per centroid: small enough for one window over all, and for a broadcast.
+    described = per_cluster.join(found.centroids, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.vectors.join(F.broadcast(described), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
