@@ -128,8 +128,9 @@ def test_archives_round_trip(spark):
 
 
 def test_vector_search_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 300)
-    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 10)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_PART", 300)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PART", 10)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 50)
     monkeypatch.setattr(vector_search, "FEW", 0.1)
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(6, 16))
@@ -149,30 +150,44 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert got == expected
 
 
-class Postings:
-    """A list of postings that counts how often it is read."""
+def best_of_all(ids, vectors, query_id, query, top):
+    scores = vectors @ query
+    return [(int(ids[i]), int(scores[i])) for i in np.lexsort((ids, -scores)) if ids[i] != query_id][:top]
 
-    def __init__(self, values):
-        self.values, self.reads = values, 0
 
-    def __len__(self):
-        return len(self.values)
-
-    def __getitem__(self, at):
-        self.reads += 1
-        return self.values[at]
-
-
-def test_small_blocks_are_searched_by_their_postings():
+def test_blocks_that_cannot_help_are_skipped(monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 100)
     rng = np.random.default_rng(9)
-    vectors = rng.integers(-20, 20, (500, 8))
-    index = vector_search.ImpactIndex(np.arange(500), vectors)
-    index.postings = Postings(index.postings)
-    ids, scores = index.search(0, vectors[0], 5)
-    assert index.postings.reads > 0
-    whole = vectors @ vectors[0]
-    assert ids.tolist() == [i for i in np.lexsort((np.arange(500), -whole)) if i != 0][:5]
-    assert scores.tolist() == whole[ids].tolist()
+    vectors = np.repeat(np.eye(8, dtype=np.int64) * 60, 100, axis=0) + rng.integers(-5, 5, (800, 8))
+    ids = np.arange(800)
+    visited = []
+    look = vector_search.Block.possible_members
+    monkeypatch.setattr(vector_search.Block, "possible_members",
+                        lambda block, asking, *rest: visited.extend(asking) or look(block, asking, *rest))
+    asked = ids[::9]
+    rows, found, scores = vector_search.ImpactIndex(ids, vectors).search(asked, vectors[asked], 5)
+    assert len(visited) < 3 * len(asked)
+    for row, query_id in enumerate(asked):
+        actual = sorted(zip(found[rows == row].tolist(), scores[rows == row].tolist()), key=lambda r: (-r[1], r[0]))
+        assert actual == best_of_all(ids, vectors, query_id, vectors[query_id], 5)
+
+
+def test_last_segments_are_left_out_once_few_vectors_remain():
+    rng = np.random.default_rng(10)
+    vectors = rng.integers(-3, 3, (500, 8))
+    vectors[7] = 100
+    block = vector_search.Block(np.arange(500), vectors, np.arange(500))
+    read = []
+
+    class Counted(np.ndarray):
+        def __rmatmul__(self, other):
+            read.append(1)
+            return other @ np.asarray(self)
+
+    block.segments = [(segment.view(Counted), rest) for segment, rest in block.segments]
+    query = np.full((1, 8), 9.0, np.float32)
+    _, members, scores = block.possible_members(np.array([-1]), query, np.array([5000]), 5)
+    assert members.tolist() == [7] and scores.tolist() == [7200] and len(read) < vector_search.SEGMENTS
 
 
 def test_pipeline_keeps_clean_documents_once(spark, tables_dir):
