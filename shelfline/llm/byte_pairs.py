@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfline.llm.stored import stored
 from shelfline.sources.shipping import ship_package
 
 # How byte-level tokenizers split a text into words.
@@ -50,6 +51,8 @@ LONGEST_WORD = 32
 BYTES_PER_ID = 4
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
+# Frequencies in one class differ by less than a ninth.
+CLASSES_PER_DOUBLING = 8
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 1 << 18
 
@@ -341,7 +344,12 @@ def share(spark: SparkSession, content: bytes, suffix: str) -> str:
 
 
 def frequent_words(documents: DataFrame, vocabulary_name: str, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The most frequent words of all texts, at most ``most`` and none above ``LONGEST_WORD`` bytes."""
+    """The most frequent words of all texts, at most ``most`` and none above ``LONGEST_WORD`` bytes.
+
+    Words are taken by classes of nearly equal frequency, as many whole
+    classes as fit, so that only chosen words reach the driver.  Words that
+    occur once are never taken.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(vocabulary_name)
@@ -363,7 +371,18 @@ def frequent_words(documents: DataFrame, vocabulary_name: str, most: int = LEXIC
         yield counted()
 
     totals = documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(row["word"]) for row in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+    classed = stored(totals.where("n > 1").select("word", F.floor(F.log2("n") * CLASSES_PER_DOUBLING).alias("class")),
+                     "word-frequencies")
+    taken = 0
+    lowest = None
+    for row in sorted(classed.groupBy("class").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["class"]
+    if lowest is None:
+        return []
+    return [bytes(row["word"]) for row in classed.where(F.col("class") >= lowest).select("word").collect()]
 
 
 @dataclass(frozen=True)

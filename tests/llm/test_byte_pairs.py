@@ -41,6 +41,15 @@ def test_documents_encode_and_decode_like_the_library(spark):
     assert sorted(actual, key=str) == sorted(expected, key=str)
 
 
+def test_most_frequent_words_are_taken(spark):
+    documents = spark.createDataFrame([(" a b" * 40 + " c" * 9 + " d",), (" b" * 30 + " c" * 9 + "x" * 50,)], "text string")
+    with open(PATH, "rb") as file:
+        name = byte_pairs.share(spark, file.read(), ".json")
+    assert sorted(byte_pairs.frequent_words(documents, name)) == [b" a", b" b", b" c"]
+    assert sorted(byte_pairs.frequent_words(documents, name, 2)) == [b" a", b" b"]
+    assert byte_pairs.frequent_words(documents, name, 0) == []
+
+
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     codec = byte_pairs.compile_codec(empty, PATH)
