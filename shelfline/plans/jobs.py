@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import clean, publish_log, quality, versions
+from shelfline.operators.content import content_of
 from shelfline.operators.contract import quarantine_flags
+from shelfline.plans import releases
 from shelfline.publishing import build, remote
 from shelfline.sources import files
 from shelfline.sources.shipping import ship_package
-from shelfline.sources.storage import fresh_location
+from shelfline.sources.storage import fresh_location, write_once
 from shelfline.sources.tables import FEED_COLUMNS, read_deliveries, read_feed_rows, with_arrival
 
 
@@ -34,23 +37,33 @@ class CleanRun:
 
 def clean_and_store(feed: DataFrame, deliveries: DataFrame, out: str,
                     mirror: str | None = None, keep: tuple[str, ...] = ()) -> CleanRun:
-    """Clean the feed and write the clean catalog as Parquet, replacing earlier output.
+    """Clean the feed and release the clean catalog at ``out``, in place of the earlier one.
 
-    Further feed columns named in ``keep`` pass unchanged.
+    The catalog is written beside earlier ones and read back; readers
+    (``releases.read_current``) move to it only if it holds exactly the cleaned
+    rows.  Otherwise the job stops with :class:`OutputCheckFailed` and the
+    earlier catalog stays.  Further feed columns named in ``keep`` pass unchanged.
 
     The quality counts of the clean rows are observed during the write, so the
     deduplication runs once.  They are added as a JSON line to the folder
     ``<out>-quality``, which keeps the report of every run.  An optional mirror copy is made from the written
-    files, so both copies are identical.
+    files and compared with them.
     """
+    spark = feed.sparkSession
     catalog, obs = quality.observe_quality(clean.clean_catalog(with_arrival(feed, deliveries), keep), "clean_catalog")
-    catalog.write.mode("overwrite").parquet(out)
+    written = releases.write_release(catalog, out, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+    released = releases.check_and_show(spark, out, written)
+    if not released.passed:
+        raise OutputCheckFailed(f"clean catalog at {released.path}: {released.rows_expected} rows expected, "
+                                f"{released.rows_found} found, or other values")
     counts = dict(obs.get)
     counts["has_warning"] = counts["missing_titles"] > 0 or counts["missing_vendors"] > 0
-    files.mirror_catalog(feed.sparkSession, out, mirror)
-    report = feed.sparkSession.createDataFrame([(out, *(counts[c] for c in QUALITY_COLUMNS))], QUALITY_REPORT)
+    files.mirror_catalog(spark, released.path, mirror)
+    if mirror and content_of(spark.read.parquet(mirror)) != written.expected:
+        raise OutputCheckFailed(f"the mirror at {mirror} differs from the clean catalog")
+    report = spark.createDataFrame([(released.path, *(counts[c] for c in QUALITY_COLUMNS))], QUALITY_REPORT)
     report.coalesce(1).write.mode("append").json(f"{out.rstrip('/')}-quality")
-    return CleanRun(out, int(counts["total_products"]), counts)
+    return CleanRun(released.path, int(counts["total_products"]), counts)
 
 
 def check_output(spark: SparkSession, path: str, expected_rows: int) -> DataFrame:
@@ -72,15 +85,15 @@ def check_output(spark: SparkSession, path: str, expected_rows: int) -> DataFram
 
 def clean_catalog_job(spark: SparkSession, tables_dir: str, out: str | None = None,
                       mirror: str | None = None) -> DataFrame:
-    """Daily cleaning job over the feed tables; returns the written clean catalog.
+    """Daily cleaning job over the feed tables; returns the released clean catalog.
 
     Writes the catalog (and its mirror, when given), checks the written
-    output, and stops with :class:`OutputCheckFailed` when it is wrong.
+    output, and stops with :class:`OutputCheckFailed` when it is wrong; the
+    catalog of the run before then stays in place.
     """
     out = out or fresh_location(spark, "clean-catalog")
-    run = clean_and_store(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir), out, mirror)
-    check_output(spark, out, run.rows)
-    return spark.read.parquet(out)
+    clean_and_store(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir), out, mirror)
+    return releases.read_current(spark, out)
 
 
 def clean_catalog_from_csv(spark: SparkSession, feed_path: str, deliveries: DataFrame, out: str,
@@ -97,16 +110,14 @@ def clean_catalog_from_csv(spark: SparkSession, feed_path: str, deliveries: Data
     feed = feed.withColumns(absent).select(F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"),
                                            *FEED_COLUMNS[2:], *extra)
     files.header_differences(spark, feed_path, FEED_COLUMNS[1:]).coalesce(1).write.json(f"{out.rstrip('/')}-headers")
-    run = clean_and_store(feed, deliveries, out, mirror, extra)
-    check_output(spark, out, run.rows)
-    return run
+    return clean_and_store(feed, deliveries, out, mirror, extra)
 
 
 def check_clean_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean catalog to a fresh location and confirm it reads back whole."""
     out = fresh_location(spark, "clean-catalog")
     run = clean_and_store(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir), out)
-    return check_output(spark, out, run.rows)
+    return check_output(spark, run.path, run.rows)
 
 
 def feed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,17 +129,6 @@ def feed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "line_no": F.col("line_no").cast("int")})
 
 
-def write_once(df: DataFrame, name: str) -> DataFrame:
-    """Write a stage with side effects to a fresh shared location and read it back.
-
-    Later steps read the written rows, so the stage's remote calls are made
-    once per row rather than once per action.
-    """
-    path = fresh_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def publish_catalog(catalog: DataFrame, providers: Sequence[remote.Provider],
                     storefront: Callable[[], remote.Storefront], threads: int = 1,
                     partitions: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -164,10 +164,8 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, providers: Sequence[
     this run's publish results, and writes it as JSON next to the catalog.
     """
     out = out or fresh_location(spark, "daily-run")
-    run = clean_and_store(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir),
-                          f"{out}/catalog")
-    check_output(spark, f"{out}/catalog", run.rows)
-    catalog = spark.read.parquet(f"{out}/catalog")
+    clean_and_store(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir), f"{out}/catalog")
+    catalog = releases.read_current(spark, f"{out}/catalog")
     described, results, _ = publish_catalog(catalog, providers, storefront, threads, partitions)
     day = F.to_date(F.lit(run_date))
     keys = catalog.select("delivery_id", "line_no", "sku", "title")

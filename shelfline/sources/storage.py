@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +33,15 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return f"{shared_dir(spark)}/shelfline/{name}-{uuid.uuid4().hex}"
 
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a stage to a fresh shared location and read it back.
+
+    Later steps read the written rows, so remote calls of the stage are made
+    once per row rather than once per action, and a lost executor repeats
+    nothing of it.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+

@@ -11,7 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.plans import jobs
+from shelfline.plans import jobs, releases
 from shelfline.plans.catalog import clean_catalog
 from shelfline.publishing import build, remote
 from shelfline.sources import files
@@ -26,9 +26,9 @@ def test_clean_job_writes_checks_and_mirrors(spark, small_dir):
     expected = rows_of_spark(clean_catalog(spark, small_dir))
     assert run.rows == len(expected)
     assert run.quality["missing_vendors"] == 0
-    assert_same_rows(rows_of_spark(spark.read.parquet(out)), expected)
+    assert_same_rows(rows_of_spark(releases.read_current(spark, out)), expected)
     assert_same_rows(rows_of_spark(spark.read.parquet(mirror)), expected)
-    assert tuple(jobs.check_output(spark, out, run.rows).first()) == (run.rows, run.rows, True)
+    assert tuple(jobs.check_output(spark, run.path, run.rows).first()) == (run.rows, run.rows, True)
 
 
 def test_check_output_stops_the_run(spark, small_dir):
@@ -173,7 +173,7 @@ def test_daily_run_reports_what_it_published(spark, small_dir):
     report = jobs.daily_catalog_run(spark, small_dir, [("primary", "m1", EmptyModel)], FakeStorefront, "2026-07-04", out)
     row = report.collect()[0]
     assert str(row.run_date) == "2026-07-04"
-    catalog = spark.read.parquet(f"{out}/catalog")
+    catalog = releases.read_current(spark, f"{out}/catalog")
     quality = spark.read.json(f"{out}/catalog-quality").collect()
     assert [q.total_products for q in quality] == [catalog.count()]
     assert spark.read.json(f"{out}/reports").count() == 1
