@@ -14,9 +14,11 @@ import argparse
 import inspect
 import sys
 
-from shelfline.plans import catalog, jobs, publishing, quarantine_jobs, reports, runs, upkeep, versions
+from shelfline.plans import (
+    catalog, jobs, products, publishing, quarantine_jobs, reports, runs, sku_catalog, upkeep, versions,
+)
 
-_MODULES = (catalog, reports, runs, versions, publishing, jobs, quarantine_jobs, upkeep)
+_MODULES = (catalog, reports, runs, versions, publishing, jobs, quarantine_jobs, upkeep, products, sku_catalog)
 
 
 def available() -> dict:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import strip_unicode_space
+from shelfline.publishing.texts import MAX_TOKENS, PROMPT_WORDS
 
 
 def provider_health(calls: DataFrame) -> DataFrame:
@@ -94,3 +95,20 @@ def repeated_groups(df: DataFrame, keys: list[str], id_col: str, count_name: str
 def duplicate_calls(calls: DataFrame) -> DataFrame:
     return repeated_groups(calls, ["run_date", "sku", "title", "provider"], "call_id",
                            "calls", "call_ids")
+
+
+def description_quality(calls: DataFrame, shortest: int = PROMPT_WORDS[0], longest: int = PROMPT_WORDS[1],
+                        token_limit: int = MAX_TOKENS) -> DataFrame:
+    """Per model: successful answers by whether they keep to the length that the prompt asks for.
+
+    ``cut_off`` counts answers of any length that used up the tokens they were allowed.
+    """
+    words = F.coalesce(F.regexp_count("completion", F.lit(r"(?U)\S+")), F.lit(0))
+    answers = calls.where(F.col("outcome") == "ok").select("provider", "model", "completion_tokens", words.alias("words"))
+    counts = answers.groupBy("provider", "model").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(F.col("words") == 0).alias("empty"),
+        F.count_if((F.col("words") > 0) & (F.col("words") < shortest)).alias("too_short"),
+        F.count_if(F.col("words").between(shortest, longest)).alias("fitting"),
+        F.count_if(F.col("words") > longest).alias("too_long"),
+        F.count_if(F.col("completion_tokens") >= token_limit).alias("cut_off"))
+    return counts.withColumn("fitting_share", F.col("fitting") / F.col("answers"))

@@ -104,12 +104,13 @@ def clean_catalog_from_csv(spark: SparkSession, feed_path: str, deliveries: Data
     kept; which columns each file lacks or adds is written as JSON to
     ``<out>-headers``.
     """
-    feed = files.read_feed_csv(spark, feed_path)
+    headers = files.feed_headers(spark, feed_path)
+    feed = files.read_feed_csv(spark, feed_path, headers=headers)
     extra = tuple(c for c in feed.columns if c not in FEED_COLUMNS)
     absent = {c: F.lit(None).cast("string") for c in FEED_COLUMNS if c not in feed.columns}
     feed = feed.withColumns(absent).select(F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"),
                                            *FEED_COLUMNS[2:], *extra)
-    files.header_differences(spark, feed_path, FEED_COLUMNS[1:]).coalesce(1).write.json(f"{out.rstrip('/')}-headers")
+    files.header_differences(spark, headers, FEED_COLUMNS[1:]).coalesce(1).write.json(f"{out.rstrip('/')}-headers")
     return clean_and_store(feed, deliveries, out, mirror, extra)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import is_missing, trim_spaces
+from shelfline.functions.text import blank_to_default, is_missing, strip_unicode_space, trim_spaces
 from shelfline.functions.time import parse_utc_text
 from shelfline.operators import clean, contract
+from shelfline.operators.recovery import PLACEHOLDER_SKUS
 from shelfline.plans.catalog import feed_with_arrival
-from shelfline.sources.storage import fresh_location
+from shelfline.sources.storage import fresh_location, write_once
 from shelfline.sources.tables import arrival_key, read_deliveries, read_feed_rows, with_arrival
 
 # The quarantine job starts every day at this hour (UTC).
@@ -52,15 +55,21 @@ def quarantine_by_run(feed: DataFrame, deliveries: DataFrame, out: str) -> DataF
 
     A delivery belongs to the first run after its arrival; rows of deliveries
     missing from the log form a run without a date.  A repeated run replaces
-    its own folder only.
+    its own folder only, also when no row of it is quarantined any more.
     """
+    spark, attempt = feed.sparkSession, uuid.uuid4().hex
     dated = with_arrival(feed, deliveries).withColumn("run_date", run_date_of("arrived_at"))
-    bad = contract.quarantine_flags(dated).where(~F.col("accepted")).select(*feed.columns, "reasons", "run_date")
+    bad = contract.quarantine_flags(dated).where(~F.col("accepted")).select(
+        *feed.columns, "reasons", F.lit(attempt).alias("attempt"), "run_date")
     bad.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_date").parquet(out)
-    written = feed.sparkSession.read.schema(bad.schema).parquet(out)
-    quarantined = written.groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     rows = dated.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    outdated = spark.read.schema(bad.schema).parquet(out).where(F.col("attempt") != attempt).select("run_date").distinct()
+    for (run_date,) in outdated.join(rows, outdated["run_date"].eqNullSafe(rows["run_date"]), "left_semi").collect():
+        spark.createDataFrame([], bad.drop("run_date").schema).write.mode("overwrite") \
+            .parquet(f"{out}/run_date={run_date or _NO_DATE}")
+    quarantined = spark.read.schema(bad.schema).parquet(out).where(F.col("attempt") == attempt) \
+        .groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     both = rows.alias("r").join(quarantined.alias("q"), F.col("r.run_date").eqNullSafe(F.col("q.run_date")), "left")
     count = F.coalesce("quarantined_rows", F.lit(0))
     folder = F.concat(F.lit(f"{out}/run_date="), F.coalesce(F.col("r.run_date").cast("string"), F.lit(_NO_DATE)))
@@ -72,3 +81,35 @@ def quarantine_job_counts(spark: SparkSession, tables_dir: str, out: str | None
     """Accepted and quarantined rows of each daily run, with the place of its quarantined rows."""
     return quarantine_by_run(read_feed_rows(spark, tables_dir), read_deliveries(spark, tables_dir),
                              out or fresh_location(spark, "quarantine-runs"))
+
+
+def quarantine_followup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every quarantined feed line with the first later delivery that corrected it.
+
+    A correction is an accepted row of the same SKU in a later delivery.  Lines
+    whose SKU is missing or a placeholder identify no product and stay
+    uncorrected.  Uncorrected lines are written to ``out``, one folder per vendor.
+    """
+    out = out or fresh_location(spark, "uncorrected-lines")
+    feed = feed_with_arrival(spark, tables_dir).select(*[c for c in contract.CONTRACT_FIELDS], "delivery_id", "line_no", "arrived_at")
+    vendor = blank_to_default(trim_spaces("vendor"), clean.DEFAULT_VENDOR)
+    flagged = write_once(contract.quarantine_flags(feed).select(
+        "delivery_id", "line_no", "arrived_at", "sku", vendor.alias("vendor"), "accepted", "reasons"), "flagged-lines")
+    named = (strip_unicode_space("sku") != "") & ~F.col("sku").isin(*PLACEHOLDER_SKUS)
+    good = F.when(F.col("accepted"), F.struct("line_no"))
+    # One row per SKU and delivery is what has to be put in order.
+    per_delivery = flagged.where(named).groupBy("sku", "delivery_id", "arrived_at").agg(
+        F.min(good)["line_no"].alias("good_line"), F.count_if(~F.col("accepted")).alias("bad_lines"))
+    later = Window.partitionBy("sku").orderBy(F.col("arrived_at").asc_nulls_last(), "delivery_id") \
+        .rowsBetween(1, Window.unboundedFollowing)
+    correction = F.when(F.col("good_line").isNotNull(), F.struct("delivery_id", "good_line", "arrived_at"))
+    corrected = per_delivery.withColumn("next", F.first(correction, ignorenulls=True).over(later)) \
+        .where((F.col("bad_lines") > 0) & F.col("next").isNotNull()).select(
+            "sku", "delivery_id", F.col("next.delivery_id").alias("corrected_by"),
+            F.col("next.good_line").alias("corrected_line"), F.col("next.arrived_at").alias("corrected_at"))
+    quarantined = flagged.where(~F.col("accepted")).drop("accepted", "arrived_at").dropDuplicates(["delivery_id", "line_no"])
+    lines = write_once(quarantined.join(corrected, ["sku", "delivery_id"], "left").select(
+        "delivery_id", "line_no", "vendor", "sku", "reasons", "corrected_by", "corrected_line", "corrected_at"), "quarantine-followup")
+    lines.where("corrected_by IS NULL").select("delivery_id", "line_no", "sku", "reasons", "vendor") \
+        .hint("rebalance", "vendor").write.partitionBy("vendor").parquet(out)
+    return lines

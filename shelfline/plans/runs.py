@@ -108,3 +108,8 @@ def listing_upsert_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_coverage_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: clean products, how many are listed, and the share listed."""
     return storefront.listing_coverage(clean_catalog(spark, tables_dir, ["vendor"]), _listings(spark, tables_dir))
+
+
+def description_quality_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per description-writing model: how many answers keep to the length asked for, and how many were cut off."""
+    return model_calls.description_quality(read_table(spark, tables_dir, "model_calls"))

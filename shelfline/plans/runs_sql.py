@@ -154,3 +154,15 @@ SELECT c.vendor, count(*) AS products, count(l.title) AS listed, count(l.title)
 FROM ({CLEAN_CATALOG_SQL}) c LEFT JOIN listed l ON c.title = l.title AND c.vendor = l.vendor
 WHERE c.title IS NOT NULL GROUP BY c.vendor
 """
+
+DESCRIPTION_QUALITY_BY_MODEL_SQL = f"""
+WITH counted AS (
+  SELECT *, len(list_filter(regexp_split_to_array(coalesce(completion, ''), '{UNICODE_SPACE_CLASS}+'), lambda w: w <> '')) AS words
+  FROM model_calls WHERE outcome = 'ok'
+)
+SELECT provider, model, count(*) AS answers, count(*) FILTER (WHERE words = 0) AS empty,
+  count(*) FILTER (WHERE words BETWEEN 1 AND 149) AS too_short, count(*) FILTER (WHERE words BETWEEN 150 AND 200) AS fitting,
+  count(*) FILTER (WHERE words > 200) AS too_long, count(*) FILTER (WHERE completion_tokens >= 300) AS cut_off,
+  count(*) FILTER (WHERE words BETWEEN 150 AND 200) / count(*) AS fitting_share
+FROM counted GROUP BY provider, model
+"""

@@ -2,7 +2,7 @@
 
 from shelfline.plans.catalog_sql import CLEAN_CATALOG_SQL, FIRST_ARRIVAL_SQL
 from shelfline.plans.publishing_sql import CHOSEN
-from shelfline.plans.reports_sql import UNICODE_SPACE_CLASS, VIOLATIONS
+from shelfline.plans.reports_sql import QUARANTINE_FLAGGED, UNICODE_SPACE_CLASS, VIOLATIONS
 from shelfline.plans.versions_sql import SKU_ROWS
 
 
@@ -92,6 +92,24 @@ SELECT trim(title, ' ') AS title, sku, coalesce(nullif(trim(vendor, ' '), ''), '
 FROM ranked WHERE rn = 1
 """
 
+QUARANTINE_FOLLOWUP_SQL = QUARANTINE_FLAGGED + f"""
+, f2 AS (
+  SELECT q.*, d.arrived_at, dense_rank() OVER (ORDER BY d.arrived_at IS NULL, d.arrived_at, q.delivery_id) AS place
+  FROM q LEFT JOIN feed_deliveries d USING (delivery_id)
+), good AS (
+  SELECT sku, place, delivery_id, min(line_no) AS line_no, any_value(arrived_at) AS arrived_at FROM f2
+  WHERE len(reasons) = 0 AND sku <> 'N/A' AND NOT regexp_full_match(sku, '{UNICODE_SPACE_CLASS}*') GROUP BY sku, place, delivery_id
+), bad AS (
+  SELECT DISTINCT delivery_id, line_no, place, coalesce(nullif(trim(vendor, ' '), ''), 'Unknown Vendor') AS vendor, sku, reasons
+  FROM f2 WHERE len(reasons) > 0
+), first AS (
+  SELECT b.delivery_id, b.line_no, min(g.place) AS place FROM bad b JOIN good g ON g.sku = b.sku AND g.place > b.place GROUP BY ALL
+)
+SELECT b.delivery_id, b.line_no, b.vendor, b.sku, b.reasons, g.delivery_id AS corrected_by, g.line_no AS corrected_line,
+  g.arrived_at AS corrected_at
+FROM bad b LEFT JOIN first USING (delivery_id, line_no) LEFT JOIN good g ON g.sku = b.sku AND g.place = first.place
+"""
+
 # Without the folder, which depends on where the job writes.
 QUARANTINE_JOB_COUNTS_SQL = VIOLATIONS + """
 SELECT CAST(date_trunc('day', timezone('UTC', d.arrived_at) + INTERVAL 22 HOUR - INTERVAL 1 MICROSECOND) AS DATE) AS run_date,

@@ -90,3 +90,16 @@ SELECT d.delivery_id, d.arrived_at, c.new_skus,
   CAST(sum(c.new_skus) OVER (ORDER BY d.arrived_at, d.delivery_id) AS BIGINT) AS known_skus
 FROM feed_deliveries d JOIN ({DELIVERY_CHANGE_SUMMARY_SQL}) c USING (delivery_id)
 """
+
+WITHDRAW_DELIVERY_SQL = SKU_ROWS + f"""
+, target AS (
+  SELECT delivery_id FROM feed_deliveries ORDER BY arrived_at DESC, delivery_id DESC LIMIT 1
+), hit AS (
+  SELECT sku FROM ({_WINNER.format(src="sku_rows")}) WHERE delivery_id IN (FROM target)
+), others AS (
+  {_WINNER.format(src="(SELECT * FROM sku_rows WHERE delivery_id NOT IN (FROM target))")}
+)
+SELECT h.sku, CASE WHEN o.sku IS NULL THEN 'remove' ELSE 'restore' END AS action,
+  o.title, o.vendor, o.product_type, o.tags, o.price, o.description, o.updated_at, o.delivery_id, o.line_no
+FROM hit h LEFT JOIN others o ON o.sku = h.sku
+"""

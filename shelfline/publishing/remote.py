@@ -207,7 +207,7 @@ def apply_listing_plan(plan: DataFrame, listings: DataFrame, store: Callable[[],
 
 
 class ListingRemover(Protocol):
-    """A storefront API that can delete a listing; it raises when it can't."""
+    """A storefront API that can delete a listing; it raises when it can't, and LookupError when there is none."""
 
     def remove(self, listing_id: int) -> None: ...
 
@@ -215,6 +215,8 @@ class ListingRemover(Protocol):
 def _remove_one(listing_id: int, client: ListingRemover) -> tuple[bool, str | None]:
     try:
         client.remove(int(listing_id))
+    except LookupError:  # already gone, as after a repeated task
+        return True, None
     except Exception as exc:  # the listing is recorded as still there and the batch goes on
         return False, f"{type(exc).__name__}: {exc}"
     return True, None

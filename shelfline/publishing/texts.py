@@ -5,6 +5,8 @@ PROMPT_INSTRUCTION = (
     "Write a search-friendly product description of 150 to 200 words. Use relevant keywords "
     "naturally, stress benefits and features, keep a persuasive tone and end with a call to action."
 )
+# Fewest and most words that the prompt asks for.
+PROMPT_WORDS = (150, 200)
 # Defaults for null fields inside the prompt.
 PROMPT_DEFAULTS = {"title": "Unknown Product", "product_type": "General",
                    "vendor": "Unknown Vendor", "features": "N/A"}

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # CSV options shared by writer and reader: RFC 4180 quoting (a quote inside a
@@ -18,6 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Files whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
@@ -25,46 +31,52 @@ def write_feed_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, grouped by their first line."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"))
-    headers = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    return [row["files"] for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-            .orderBy("header").collect()]
+def feed_headers(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The CSV files under ``path`` by header: (column names, files).
+
+    Spark reads each file only as far as its first record for this.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    found = [_literal_path(unquote(file)) for file in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), found))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in sorted(zip(headers, found)):
+        groups.setdefault(header, []).append(file)
+    return [(list(header), files) for header, files in groups.items()]
+
+
+def _literal_path(path: str) -> str:
+    """A path in which characters that would stand for a pattern of names stand for themselves."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def read_feed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+                  headers: list[tuple[list[str], list[str]]] | None = None) -> DataFrame:
     """Read header CSV files with every column as text, binding columns by each file's own header.
 
     Files may differ in the order and the set of their columns; a column that
     a file lacks reads as null.  Values may span lines.  Empty cells read as
-    null.  When ``columns`` is
-    given, the result has exactly those columns, in that order, whatever the
-    order in the files.
+    null.  When ``columns`` is given, the result has exactly those columns, in
+    that order, whatever the order in the files.  ``headers`` are those of
+    ``feed_headers``, if they are known already.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true") \
-        .option("inferSchema", "false").option("mode", "FAILFAST")
-    groups = _files_by_header(spark, path)
-    if len(groups) <= 1:
-        df = reader.csv(path)
-    else:
-        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                    [reader.option("basePath", path).csv(files) for files in groups])
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").option("basePath", path)
+    text = lambda header: T.StructType([T.StructField(c, T.StringType()) for c in header])
+    groups = feed_headers(spark, path) if headers is None else headers
+    if not groups:
+        return spark.createDataFrame([], text(columns or []))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                [reader.schema(text(header)).csv(files) for header, files in groups])
     if columns is None:
         return df
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def header_differences(spark: SparkSession, path: str, expected: list[str]) -> DataFrame:
+def header_differences(spark: SparkSession, headers: list[tuple[list[str], list[str]]], expected: list[str]) -> DataFrame:
     """Per CSV file: the expected columns that its header lacks and the columns it adds."""
-    rows = []
-    for files in _files_by_header(spark, path):
-        header = spark.read.options(**CSV_OPTIONS).csv(files[0]).columns
-        missing = [c for c in expected if c not in header]
-        extra = [c for c in header if c not in expected]
-        rows += [(file, missing, extra) for file in files]
+    rows = [(file, [c for c in expected if c not in header], [c for c in header if c not in expected])
+            for header, files in headers for file in files]
     return spark.createDataFrame(rows, "file string, missing array<string>, extra array<string>")
 
 

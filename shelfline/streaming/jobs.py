@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,9 @@ from shelfline.operators import clean
 from shelfline.operators.deliveries import latest_earlier_file_date
 from shelfline.sources.tables import FEED_COLUMNS, arrival_key
 
+# Folder name that Spark gives to a null partition value.
+_NO_ID = "__HIVE_DEFAULT_PARTITION__"
+
 DELIVERY_LOG_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()),
     T.StructField("feed_file", T.StringType()),
@@ -50,20 +55,31 @@ def ingest_deliveries(spark: SparkSession, feed_landing: str, out: str, checkpoi
     """Clean every delivery whose feed rows landed since the last run.
 
     The stream reads the landed feed files; the checkpoint keeps which of them
-    were processed.  Each micro-batch finds the deliveries it touches, reads
-    all their landed rows again, cleans each delivery on its own, and
-    overwrites that delivery's partition of ``out``.  So a delivery may land
-    in several parts, in any order, and a replayed batch replaces its own
-    output.  ``max_files_per_trigger`` bounds how many files one batch takes.
+    were processed.  Each micro-batch puts its rows into a staging folder per
+    delivery (``<out>-staged``), reads the folders of the deliveries it touches,
+    cleans each delivery on its own, and overwrites that delivery's partition
+    of ``out``.  So a delivery may land in several parts, in any order, a
+    replayed batch replaces its own output, and a batch never reads what
+    belongs to other deliveries.  ``max_files_per_trigger`` bounds how many
+    files one batch takes.
 
     Rows are gathered by delivery before the write; Spark splits the files of
     a very large delivery and puts small ones together.
     """
     landed = _reader(spark, FEED_SCHEMA, max_files_per_trigger).parquet(feed_landing)
+    staged = f"{out.rstrip('/')}-staged"
+    # Batches count from 0 again under another checkpoint, which must not replace the parts staged before.
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("delivery_id").distinct()
-        rows = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(feed_landing).join(touched, "delivery_id", "left_semi")
+        batch.withColumn("batch", F.lit(f"{run}-{batch_id}")).hint("rebalance", "delivery_id") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id", "batch").parquet(staged)
+        # One name per delivery of this batch: the driver lists their files anyway.
+        folders = [f"{staged}/delivery_id={_NO_ID if row[0] is None else row[0]}"
+                   for row in batch.select("delivery_id").distinct().collect()]
+        if not folders:
+            return
+        rows = batch.sparkSession.read.schema(FEED_SCHEMA).option("basePath", staged).parquet(*folders).drop("batch")
         clean_delivery(rows).hint("rebalance", "delivery_id") \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(out)
 

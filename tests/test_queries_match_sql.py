@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shelfline.plans import (
-    jobs, publishing, publishing_sql, quarantine_jobs, reports, reports_sql, runs, runs_sql, upkeep, upkeep_sql, versions,
-    versions_sql,
+    jobs, products, products_sql, publishing, publishing_sql, quarantine_jobs, reports, reports_sql, runs, runs_sql, sku_catalog,
+    upkeep, upkeep_sql, versions, versions_sql,
 )
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -65,6 +65,11 @@ CASES = {
     "description_refresh_plan": (upkeep.description_refresh_plan, upkeep_sql.DESCRIPTION_REFRESH_PLAN_SQL),
     "listing_lineage": (upkeep.listing_lineage, upkeep_sql.LISTING_LINEAGE_SQL),
     "last_valid_catalog": (quarantine_jobs.last_valid_catalog, upkeep_sql.LAST_VALID_CATALOG_SQL),
+    "quarantine_followup": (quarantine_jobs.quarantine_followup, upkeep_sql.QUARANTINE_FOLLOWUP_SQL),
+    "unify_products": (products.unify_products, products_sql.UNIFY_PRODUCTS_SQL),
+    "prompt_keywords": (products.prompt_keywords, products_sql.PROMPT_KEYWORDS_SQL),
+    "withdraw_delivery": (sku_catalog.withdraw_delivery, versions_sql.WITHDRAW_DELIVERY_SQL),
+    "description_quality_by_model": (runs.description_quality_by_model, runs_sql.DESCRIPTION_QUALITY_BY_MODEL_SQL),
     "storefront_cleanup": (upkeep.storefront_cleanup, upkeep_sql.STOREFRONT_CLEANUP_SQL),
     "description_source_mix": (publishing.description_source_mix, publishing_sql.DESCRIPTION_SOURCE_MIX_SQL),
 }
