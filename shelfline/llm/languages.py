@@ -23,11 +23,13 @@ from shelfline.sources.shipping import ship_package
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
-# Largest number of documents per language that profiles are learned from.  Up to 1000, Spark limits
-# each language before it shuffles.
+# About how many documents per language profiles are learned from.
 TRAINING_DOCUMENTS = 1000
-# Tables of more languages than this are joined by shuffling, not broadcast.
-BROADCAST_LANGUAGES = 10_000
+# Texts that are no nearer than this to any profile are in none of the languages.  Texts in a known
+# language reach 0.4 and more, a few words 0.25; those in another script 0.
+LEAST_SCORE = 0.15
+# A document is drawn if its hash lies in the first of so many parts.
+DRAWS = 1 << 40
 # Characters whose n-grams are counted at a time, to bound memory on very long texts.
 CHARACTERS_PER_STEP = 1 << 20
 SPACE = 32
@@ -112,21 +114,17 @@ def identify(text: str | None, profiles: Profiles) -> tuple[str, float]:
 def learn_profiles(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Profiles:
     """Profiles of every language in ``labelled`` (doc_id, text, lang).
 
-    At most ``training_documents`` documents per language are used, chosen by
-    a hash; a language with fewer uses all.  Rows whose text or lang is null
-    teach nothing.  Only the profiles reach the driver: ``PROFILE_SIZE``
-    n-grams per language.
+    About ``training_documents`` documents per language are used, chosen by a
+    hash of doc_id and text; a language with fewer uses all.  Rows that are
+    equal in both teach once.  Rows whose text or lang is null teach nothing.
+    Only the profiles reach the driver: ``PROFILE_SIZE`` n-grams per language.
     """
     ship_package(labelled.sparkSession)
-    order = F.xxhash64("doc_id")
-    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", order.alias("draw"))
-    drawn = Window.partitionBy("lang").orderBy("draw")
-    cutoff = usable.select("lang", "draw").withColumn("place", F.row_number().over(drawn)) \
-        .where(F.col("place") <= training_documents).groupBy("lang").agg(F.max("draw").alias("last"))
-    cutoff = stored(cutoff, "language-samples")
-    if cutoff.count() <= BROADCAST_LANGUAGES:
-        cutoff = F.broadcast(cutoff)
-    sample = usable.join(cutoff, "lang").where("draw <= last").select("lang", "text")
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL") \
+        .select("lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)).alias("draw"))
+    sizes = stored(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")), "language-sizes")
+    sample = usable.join(sizes, "lang").where(F.col("draw") * F.col("documents") / DRAWS < training_documents) \
+        .groupBy("lang", "draw").agg(F.min("text").alias("text")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,10 +163,11 @@ def predict_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return slim.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, profiles: Profiles) -> DataFrame:
-    """``documents`` without those whose language can't be told (null text, or no letter in it).
+def keep_identified(documents: DataFrame, profiles: Profiles, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``documents`` in one of the profiled languages: those whose nearest profile scores at least ``least_score``.
 
-    Without any profile, as for documents that carry no labels, every text with a letter stays.
+    A null text, or one without a letter, has no language.  Without any
+    profile, as for documents that carry no labels, every text with a letter stays.
     """
     ship_package(documents.sparkSession)
     text_at = documents.columns.index("text")
@@ -176,7 +175,8 @@ def keep_identified(documents: DataFrame, profiles: Profiles) -> DataFrame:
     def stays(text: str | None) -> bool:
         if not profiles.languages:
             return bool(text) and len(spaced_words(text)) > 0
-        return identify(text, profiles)[0] != UNDETERMINED
+        language, score = identify(text, profiles)
+        return language != UNDETERMINED and score >= least_score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

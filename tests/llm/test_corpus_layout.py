@@ -155,6 +155,19 @@ def best_of_all(ids, vectors, query_id, query, top):
     return [(int(ids[i]), int(scores[i])) for i in np.lexsort((ids, -scores)) if ids[i] != query_id][:top]
 
 
+def test_documents_without_ids_are_spread(spark):
+    rows = [(None, f"text {i} with six words here", "s", "x", "y") for i in range(3000)] + [(1, "a b", "t", "x", "y")] * 3
+    documents = spark.createDataFrame(rows, SCHEMA)
+    taken = {r.source_size: r for r in mixing.mix_report(documents).groupBy("source_size", "target")
+             .agg(F.sum("taken").alias("taken")).collect()}
+    assert abs(taken[18000].taken - taken[18000].target) <= 12
+    parts = sharding.shard_documents(documents, 4)
+    slots = parts.select("shard", "slot").distinct().groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert sorted(r.n for r in slots) == [750, 751, 751, 751] and all(r.last == r.n - 1 for r in slots)
+    half = parts.where("doc_id IS NULL").withColumn("first", F.regexp_extract("text", r"(\d+)", 1).cast("int") < 1500)
+    assert all(250 < r["count"] < 500 for r in half.where("first").groupBy("shard").count().collect())
+
+
 def test_blocks_that_cannot_help_are_skipped(monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 100)
     rng = np.random.default_rng(9)
