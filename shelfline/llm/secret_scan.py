@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ MIN_LOG_RATIO = 14.0
 TRAINING_DOCUMENTS = 4000
 # Cells of the hash that documents are chosen by.
 DRAWS = 1 << 16
+# Numbers whose running totals are taken in one portion.
+PORTION = 64
+SPAN = "struct<start:int,place:int,end:int,kind:string,value:string>"
 # Characters of identifiers are ASCII codes below 128.
 CODES = 128
 
@@ -93,22 +97,61 @@ def train_models(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     return ratios
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; in a lambda it would be computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of whole numbers from 0 on, for a ``combine`` such as + or the greater of two.
+
+    Spark copies an array whenever it grows, so totals are taken within
+    portions, then over the portions: time stays nearly in proportion to the length.
+    """
+    # The first number of each list is where it starts from.
+    zero = F.array(F.lit(0))
+
+    def extend(done: Column, value: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), value))
+
+    def cut(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(PORTION))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(numbers, at, F.lit(PORTION)), zero, extend))
+
+    def join(parts: Column) -> Column:
+        bases = F.aggregate(parts, zero, lambda done, part: extend(done, F.element_at(part, -1)))
+        return F.flatten(F.zip_with(parts, F.slice(bases, F.lit(1), F.size(parts)), lambda part, base: F.transform(
+            F.slice(part, F.lit(2), F.size(part)), lambda value: combine(base, value))))
+
+    return _once(_once(values, cut), join)
+
+
 def _spans(text: Column, matches: Column, pattern: str, kind: str) -> Column:
     """Where the matches lie: the text between them, cut at the same pattern, gives the distances."""
     place = KINDS.index(kind)
-    span = "struct<start:int,place:int,end:int,kind:string,value:string>"
     steps = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
+    ends = _running(F.transform(steps, lambda s: F.length(s["gap"]) + F.length(s["match"])), lambda a, b: a + b)
+    found = F.transform(F.arrays_zip(matches.alias("match"), ends.alias("end")), lambda s: F.struct(
+        (s["end"] - F.length(s["match"])).alias("start"), F.lit(place).alias("place"), s["end"].alias("end"),
+        F.lit(kind).alias("kind"), s["match"].alias("value")))
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """``spans`` in order, without the random strings that overlap a known form."""
+    is_known = lambda s: s["place"] < len(KNOWN_KINDS)
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.length(step["gap"])
-        end = start + F.length(step["match"])
-        found = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
-                         F.lit(kind).alias("kind"), step["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(found)).alias("spans"))
+    def chosen(ordered: Column) -> Column:
+        reach = _running(F.transform(ordered, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest)
+        following = F.slice(ordered, F.lit(2), F.size(ordered))
+        kept = F.filter(
+            F.arrays_zip(ordered.alias("span"), reach.alias("reach"), following.alias("next")),
+            lambda s: is_known(s["span"]) | ((s["reach"] <= s["span"]["start"]) & ~F.coalesce(
+                is_known(s["next"]) & (s["next"]["start"] < s["span"]["end"]), F.lit(False))))
+        return F.transform(kept, lambda s: s["span"])
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, nothing, add, lambda done: done["spans"])) \
-        .otherwise(F.array().cast(f"array<{span}>"))
+    return F.when(F.exists(spans, lambda s: ~is_known(s)), _once(F.array_sort(spans), chosen)) \
+        .otherwise(F.array_sort(spans))
 
 
 def find_secrets(documents: DataFrame, log_ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -136,10 +179,9 @@ def find_secrets(documents: DataFrame, log_ratios: list[float], min_log_ratio: f
     likely = F.exists("random", lambda string: log_ratio(string) >= min_log_ratio)
     random = F.when(likely, _spans(text, F.col("random"), LONG_IDENTIFIER, "random")) \
         .otherwise(F.slice(known, 1, 0))
-    added = F.filter("random", lambda r: (log_ratio(r["value"]) >= min_log_ratio) & ~F.exists(
-        "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return matched.select("doc_id", known.alias("known"), random.alias("random")) \
-        .select("doc_id", F.array_sort(F.concat("known", added)).alias("spans"))
+    added = F.filter(random, lambda r: log_ratio(r["value"]) >= min_log_ratio)
+    return matched.select("doc_id", F.concat(known, added).alias("spans")) \
+        .select("doc_id", _without_overlaps(F.col("spans")).alias("spans"))
 
 
 def secret_report(documents: DataFrame, log_ratios: list[float]) -> DataFrame:
