@@ -77,6 +77,8 @@ def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = MIN
     digested = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
     originals = digested.groupBy("sha1").agg(F.max("page_id").alias("original")) \
         .select("sha1", "original", _base32(F.col("sha1")).alias("digest"))
+    # Stored, so that Spark can split the pages of a very common payload.
+    originals = stored(originals, "payload-originals")
     revisit = (F.col("page_id") != F.col("original")) & (F.octet_length("html") >= min_revisit_bytes)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     digested.join(originals, "sha1") \
@@ -135,6 +137,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = stored(records, "archive-records")
     originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")) \
         .agg(F.max("payload_bytes").alias("original_bytes"))
-    revisits = records.where("record_type = 'revisit'").join(originals, "refers_to", "left") \
+    revisits = records.where("record_type = 'revisit'").join(stored(originals, "response-sizes"), "refers_to", "left") \
         .withColumn("payload_bytes", F.col("original_bytes")).select(*records.columns)
     return records.where("record_type = 'response'").unionAll(revisits)
