@@ -28,8 +28,6 @@ BUDGET = 1.5
 # How often a source may be repeated at most.
 MAX_REPEATS = 2
 CELLS = 1024
-# A plan row is about 8 kB; plans of more sources than this are joined by shuffling, not broadcast.
-BROADCAST_SOURCES = 2000
 
 
 def word_count(text: Column) -> Column:
@@ -37,14 +35,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _draw(doc_id: Column) -> Column:
+def document_key() -> Column:
+    """Number that decides a document's place; the text takes part for documents without a doc_id of their own."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _draw(key: Column) -> Column:
     """The document's place in the random order, a number in [0, CELLS)."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) / float((1 << 40) / CELLS)
+    return F.pmod(F.xxhash64(key), F.lit(1 << 40)) / float((1 << 40) / CELLS)
 
 
 def plan_mix(sized: DataFrame, schedules=SCHEDULES, budget: float = BUDGET,
              max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per source of ``sized`` (doc_id, source, size).
+    """One row per source of ``sized`` (source, size, key).
 
     ``target`` is the number of words to take.  Sources share ``budget`` times
     all words by weight; a target stops at ``max_repeats`` times the source's
@@ -53,7 +56,7 @@ def plan_mix(sized: DataFrame, schedules=SCHEDULES, budget: float = BUDGET,
     ``reached`` lists the words before each cell of the random order, and
     ``reached[CELLS]`` all of them.
     """
-    cells = sized.groupBy("source", F.floor(_draw(F.col("doc_id"))).cast("int").alias("cell")) \
+    cells = sized.groupBy("source", F.floor(_draw(F.col("key"))).cast("int").alias("cell")) \
         .agg(F.sum("size").alias("words"))
     filled = F.map_from_entries(F.collect_list(F.struct("cell", "words")))
     per_source = cells.groupBy("source").agg(F.sum("words").alias("source_size"), filled.alias("filled"))
@@ -80,9 +83,9 @@ def plan_mix(sized: DataFrame, schedules=SCHEDULES, budget: float = BUDGET,
         .select("source", "source_size", "target", "first_weight", "last_weight", "reached")
 
 
-def _positions(doc_id: Column, size: Column, plan: Column, max_repeats: int) -> Column:
+def _positions(key: Column, size: Column, plan: Column, max_repeats: int) -> Column:
     """Positions in training of every time that a document is taken."""
-    draw = _draw(doc_id)
+    draw = _draw(key)
     before = plan["reached"][F.floor(draw).cast("int")]
     behind = plan["reached"][F.floor(draw).cast("int") + 1]
     middle = before + (draw - F.floor(draw)) * (behind - before - size) + size / 2
@@ -100,18 +103,16 @@ def _positions(doc_id: Column, size: Column, plan: Column, max_repeats: int) ->
     return F.coalesce(F.filter(F.transform(turns, position), lambda p: p.isNotNull()), F.array().cast("array<double>"))
 
 
-def with_positions(documents: DataFrame, plan: DataFrame, size: Column, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def with_positions(documents: DataFrame, plan: DataFrame, size: Column, key: Column,
+                   max_repeats: int = MAX_REPEATS) -> DataFrame:
     """(document, size, plan, positions) of every row; the first and third are structs.
 
     ``positions`` has one entry for each time that the mix takes the document,
     none if it leaves it out.  Equal rows are placed each for itself.
     """
-    rows = documents.select(F.struct("*").alias("document"), size.alias("size"))
-    plans = plan.select(F.struct("*").alias("plan"))
-    if plan.count() <= BROADCAST_SOURCES:
-        plans = F.broadcast(plans)
-    joined = rows.join(plans, F.col("document.source").eqNullSafe(F.col("plan.source")))
-    return joined.withColumn("positions", _positions(F.col("document.doc_id"), F.col("size"), F.col("plan"), max_repeats))
+    rows = documents.select(F.struct("*").alias("document"), size.alias("size"), key.alias("key"))
+    joined = rows.join(plan.select(F.struct("*").alias("plan")), F.col("document.source").eqNullSafe(F.col("plan.source")))
+    return joined.withColumn("positions", _positions(F.col("key"), F.col("size"), F.col("plan"), max_repeats))
 
 
 def mix_report(documents: DataFrame, schedules=SCHEDULES, budget: float = BUDGET,
@@ -122,9 +123,10 @@ def mix_report(documents: DataFrame, schedules=SCHEDULES, budget: float = BUDGET
     of the source and of the source's target, words taken with repeats, and
     the positions in training.  Documents left out come last.
     """
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), document_key().alias("key")),
+                   "mix-sizes")
     plan = stored(plan_mix(sized, schedules, budget, max_repeats), "mix-plan")
-    placed = with_positions(sized, plan, F.col("size"), max_repeats)
+    placed = with_positions(sized, plan, F.col("size"), F.col("key"), max_repeats)
     return placed.select("document.doc_id", "size", "plan.source_size", "plan.target",
                          (F.col("size") * F.size("positions")).alias("taken"), "positions") \
         .orderBy(F.asc_nulls_last(F.try_element_at("positions", F.lit(1))), "doc_id")
@@ -134,8 +136,8 @@ def mix_documents(documents: DataFrame, schedules=SCHEDULES, budget: float = BUD
                   max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``documents`` in training order: each row as often as the mix takes it, sorted by position."""
     size = word_count(F.col("text"))
-    sized = documents.select("doc_id", "source", size.alias("size"))
+    sized = documents.select("source", size.alias("size"), document_key().alias("key"))
     plan = stored(plan_mix(sized, schedules, budget, max_repeats), "mix-plan")
-    placed = with_positions(documents, plan, size, max_repeats)
+    placed = with_positions(documents, plan, size, document_key(), max_repeats)
     return placed.select("document", F.explode("positions").alias("position")) \
         .orderBy("position", "document.doc_id").select("document.*")

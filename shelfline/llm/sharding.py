@@ -82,12 +82,14 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, seed: int = SEED
 
     Shard sizes differ by at most one row, and slots have no gaps.  Existing
     columns of these two names are replaced.  The result depends only on the
-    rows' doc_ids, their number and ``seed``; rows with equal doc_ids (null
-    included) are interchangeable.
+    rows' doc_ids and texts, their number and ``seed``; rows that are equal in
+    all columns are interchangeable.
     """
-    rows = documents.drop("shard", "slot").select(F.struct("*").alias("document"))
-    doc_id = F.col("document.doc_id")
-    fine = rows.groupBy(F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(MAX_PARTS)).cast("int").alias("cell")).count()
+    documents = documents.drop("shard", "slot")
+    key = F.col("key")
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("key"))
+    everything = F.xxhash64("document")  # orders rows that share doc_id and text, also when a task is repeated
+    fine = rows.groupBy(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(MAX_PARTS)).cast("int").alias("cell")).count()
     found = {r["cell"]: r["count"] for r in fine.collect()}
     total = sum(found.values())
     parts = min(MAX_PARTS, 1 << max(4, math.ceil(total / ROWS_PER_BLOCK).bit_length()))
@@ -99,12 +101,12 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, seed: int = SEED
     cuts = [list(accumulate(counts)) for counts in draw_counts(part_sizes, block_sizes, seed)]
 
     as_array = lambda values, kind: F.from_json(F.lit(json.dumps(values)), kind)
-    part = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(parts)).cast("int")
-    within_part = Window.partitionBy("part").orderBy(F.xxhash64(doc_id, F.lit(seed + 1)), doc_id)
+    part = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(parts)).cast("int")
+    within_part = Window.partitionBy("part").orderBy(F.xxhash64(key, F.lit(seed + 1)), everything)
     sent = rows.withColumn("part", part).withColumn("place", F.row_number().over(within_part)) \
         .withColumn("cuts", as_array(cuts, "array<array<bigint>>")[F.col("part")]) \
-        .select("document", F.size(F.filter("cuts", lambda cut: cut < F.col("place"))).alias("block"))
-    within_block = Window.partitionBy("block").orderBy(F.xxhash64(doc_id, F.lit(seed + 2)), doc_id)
+        .select("document", "key", F.size(F.filter("cuts", lambda cut: cut < F.col("place"))).alias("block"))
+    within_block = Window.partitionBy("block").orderBy(F.xxhash64(key, F.lit(seed + 2)), everything)
     start = as_array(block_starts, "array<bigint>")[F.col("block")]
     return sent.withColumn("slot", start + F.row_number().over(within_block) - 1) \
         .select("document.*", F.floor(F.col("block") / per_shard).cast("int").alias("shard"), "slot")
