@@ -43,7 +43,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CUT = regex.compile(r"(?<=\S)\s")
 CHARACTERS_PER_PIECE = 1 << 20
 # Words that are looked up together, to bound memory.
-WORDS_PER_STEP = 1 << 18
+WORDS_PER_STEP = 1 << 19
 # Words that the lexicon holds at most, and their longest length in bytes; both bound what reaches the driver.
 LEXICON_WORDS = 1 << 17
 LONGEST_WORD = 32
@@ -60,8 +60,8 @@ COUNTED_WORDS = 1 << 18
 @cache
 def newer_characters() -> re.Pattern:
     """Letters, digits and spaces of Unicode versions on which pattern libraries may still disagree."""
-    kinds = regex.compile(r"[\p{L}\p{N}\s]")
-    found = [c for c in range(0x80, 0x110000) if unicodedata.category(chr(c)) == "Cn" and kinds.match(chr(c))]
+    every = "".join(map(chr, range(0x80, 0x110000)))
+    found = [ord(c) for c in regex.findall(r"[\p{L}\p{N}\s]", every) if unicodedata.category(c) == "Cn"]
     starts = [c for c, before in zip(found, [-2, *found]) if c != before + 1]
     ends = [c for c, after in zip(found, [*found[1:], -2]) if c != after - 1]
     return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]")
@@ -97,9 +97,14 @@ class Vocabulary:
         for rank, pair in enumerate(stated["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left], ids[right]] = rank << ID_BITS | ids[left + right]
-        self.byte_ids = [0] * 256
+        self.byte_table = np.zeros(256, np.int64)
         for character, byte in self.byte_of.items():
-            self.byte_ids[byte] = ids[character]
+            self.byte_table[byte] = ids[character]
+        # The same merges as arrays: pairs in order with their ranks, and merged ids by rank.
+        pairs = np.array([left << ID_BITS | right for left, right in self.merges], np.int64)
+        self.pair_ranks = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[self.pair_ranks]
+        self.merged_ids = np.array([merge & ID_MASK for merge in self.merges.values()], np.int64)
         self.special = {token["content"]: token["id"] for token in stated["added_tokens"]}
         self.special_bytes = {text.encode(): number for text, number in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -128,28 +133,59 @@ class Vocabulary:
             return [piece[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(piece)]
         return WORD.findall(piece)
 
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: the earliest merge of the file first, from left to right, until none applies."""
+    def merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many belong to each word.
+
+        A word's earliest merge of the file comes first, the leftmost one if
+        it occurs repeatedly, until none applies.
+        """
+        apart = {i: self.merge_long(word) for i, word in enumerate(words) if len(word) > LONGEST_WORD or word in self.special_bytes}
+        ids, counts = self.merge_short([b"" if i in apart else word for i, word in enumerate(words)])
+        if not apart:
+            return ids, counts
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for i, merged in apart.items():
+            parts[i], counts[i] = np.array(merged, np.int64), len(merged)
+        return np.concatenate(parts), counts
+
+    def merge_short(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All words make their next merge together; their number bounds the steps by the longest word."""
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), counts)
+        ids = self.byte_table[np.frombuffer(b"".join(words), np.uint8)]
+
+        def ranks(left: np.ndarray) -> np.ndarray:
+            """Rank of the merge of each id at ``left`` with the next one; ``none`` at the end of a word."""
+            right = np.minimum(left + 1, len(ids) - 1)
+            pairs = ids[left] << ID_BITS | ids[right]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            joined = (right > left) & (word[left] == word[right]) & (self.pairs[at] == pairs)
+            return np.where(joined, self.pair_ranks[at], none)
+
+        none = len(self.merged_ids)
+        rank = ranks(np.arange(len(ids))) if len(ids) else ids
+        while len(ids):
+            begins = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            least = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.r_[begins, len(ids)]))
+            hits = np.flatnonzero((rank == least) & (rank < none))
+            if not len(hits):
+                break
+            hits = hits[np.r_[True, word[hits[1:]] != word[hits[:-1]]]]
+            ids[hits] = self.merged_ids[rank[hits]]
+            stays = np.ones(len(ids), bool)
+            stays[hits + 1] = False
+            ids, word, rank = ids[stays], word[stays], rank[stays]
+            hits -= np.arange(len(hits))
+            rank[hits] = ranks(hits)
+            before = hits[hits > 0] - 1
+            rank[before] = ranks(before)
+        return ids, np.bincount(word, minlength=len(words))
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same merges for one word, from a heap, so that a long one takes little more time than its length."""
         if word in self.special_bytes:
             return [self.special_bytes[word]]
-        ids = [self.byte_ids[b] for b in word]
-        return self.merge_long(ids) if len(ids) > LONGEST_WORD else self.merge_short(ids)
-
-    def merge_short(self, ids: list[int]) -> list[int]:
-        find, none = self.merges.get, len(self.merges) << ID_BITS
-        merges = [find(pair, none) for pair in zip(ids, ids[1:])]
-        while merges and (best := min(merges)) < none:
-            at = merges.index(best)
-            ids[at] = best & ID_MASK
-            del merges[at], ids[at + 1]
-            if at < len(merges):
-                merges[at] = find((ids[at], ids[at + 1]), none)
-            if at:
-                merges[at - 1] = find((ids[at - 1], ids[at]), none)
-        return ids
-
-    def merge_long(self, ids: list[int]) -> list[int]:
-        """The same merges from a heap, so that time doesn't grow with the square of the length."""
+        ids = self.byte_table[np.frombuffer(word, np.uint8)].tolist()
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         waiting = []
@@ -224,9 +260,8 @@ def compile_lexicon(words: Sequence[bytes], vocabulary: Vocabulary) -> np.ndarra
             outputs.append(passed)
             passed += sizes[target]
         sizes.append(passed)
-    ids = [vocabulary.merge(word) for word in words]
-    starts = np.cumsum([0, *map(len, ids)])
-    flat = [i for word_ids in ids for i in word_ids]
+    flat, counts = vocabulary.merge(words)
+    starts = np.cumsum([0, *counts])
     return np.concatenate([
         [len(keys), len(states), len(words), len(flat), first], keys, targets, outputs,
         [int(ends) for ends, _ in states], starts, flat]).astype(np.int32)
@@ -283,11 +318,10 @@ class Codec:
         counts = np.zeros(len(distinct), np.int64)
         starts[known] = self.lexicon.starts[places[known]]
         counts[known] = self.lexicon.starts[places[known] + 1] - starts[known]
-        merged = [self.vocabulary.merge(distinct[i]) for i in np.flatnonzero(~known)]
-        lengths = np.fromiter(map(len, merged), np.int64, len(merged))
+        merged, lengths = self.vocabulary.merge([distinct[i] for i in np.flatnonzero(~known)])
         counts[~known] = lengths
         starts[~known] = len(self.lexicon.ids) + np.cumsum(lengths) - lengths
-        ids = np.concatenate([self.lexicon.ids, np.fromiter((i for m in merged for i in m), np.int32)])
+        ids = np.concatenate([self.lexicon.ids, merged])
         taken = counts[order]
         offsets = np.repeat(starts[order] - (np.cumsum(taken) - taken), taken)
         return ids[offsets + np.arange(len(offsets))].astype("<u4"), taken

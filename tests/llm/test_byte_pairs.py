@@ -69,9 +69,11 @@ def test_long_texts_are_cut_without_changing_ids(vocabulary, monkeypatch):
 
 def test_both_ways_of_merging_agree(vocabulary):
     draw = random.Random(5)
-    for _ in range(300):
-        ids = [vocabulary.byte_ids[b] for b in "".join(draw.choices("aeinrst ", k=draw.randint(1, 60))).encode()]
-        assert vocabulary.merge_short(list(ids)) == vocabulary.merge_long(list(ids))
+    words = ["".join(draw.choices("aeinrstü ", k=draw.randint(0, 60))).encode() for _ in range(300)] + [b"<|endoftext|>"]
+    ids, counts = vocabulary.merge(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [vocabulary.merge_long(w) for w in words]
+    short, counts = vocabulary.merge_short(words[:-1])
+    assert [part.tolist() for part in np.split(short, np.cumsum(counts)[:-1])] == [vocabulary.merge_long(w) for w in words[:-1]]
 
 
 def test_lexicon_finds_its_words_and_no_others(vocabulary):
