@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfline.operators import clean, contract, deliveries, publish_log, quality
-from shelfline.plans import jobs
+from shelfline.plans import jobs, releases
 from shelfline.plans.catalog import clean_catalog
 from shelfline.sources import files
 from shelfline.sources.tables import read_deliveries, read_feed_rows, read_table, with_arrival
@@ -29,7 +29,7 @@ def test_cleaning_job_over_delivered_csv_files(spark, small_dir):
                             for c, t in feed.dtypes])
     expected = rows_of_spark(clean.clean_catalog(with_arrival(as_read, deliveries)))
     assert run.rows == len(expected)
-    assert_same_rows(rows_of_spark(spark.read.parquet(f"{base}/out")), expected)
+    assert_same_rows(rows_of_spark(releases.read_current(spark, f"{base}/out")), expected)
 
 
 def test_typed_catalog_has_contract_types(spark, small_dir):
