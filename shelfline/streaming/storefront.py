@@ -17,7 +17,9 @@ from shelfline.sources.shipping import ship_package
 from shelfline.sources.tables import with_arrival
 from shelfline.streaming.jobs import FEED_SCHEMA, _reader, _run
 
+PRODUCT = ["title", "vendor"]
 SENT_FIELDS = ("product_type", "tags", "price")
+LATEST_SCHEMA = "title string, vendor string, product_type string, tags string, price string, in_batch int"
 REQUEST_SCHEMA = ("delivery_id long, line_no int, title string, vendor string, action string, "
                   "product_type string, tags string, price string, batch long")
 
@@ -78,6 +80,9 @@ def sync_storefront_stream(spark: SparkSession, feed_landing: str, deliveries: D
     that is repeated after a restart sends nothing when that record exists.
     If it stopped halfway, the same keys are sent again for the storefront to
     recognise.
+
+    What each product was last sent is kept in ``out/latest``, so a batch reads
+    one row per product from each of a few tables, not all earlier requests.
     """
     ship_package(spark)
     feed = _reader(spark, FEED_SCHEMA, max_files_per_trigger).parquet(feed_landing)
@@ -86,19 +91,40 @@ def sync_storefront_stream(spark: SparkSession, feed_landing: str, deliveries: D
         session = batch.sparkSession
         if read_catalog(session, f"{out}/sent/batch={batch_id}") is not None:
             return
-        sent = None
-        if batch_id > 0:
-            earlier = read_requests(session, out).where(F.col("batch") < batch_id).join(
-                deliveries.select("delivery_id", "arrived_at"), "delivery_id", "left")
-            order = [F.col("batch"), F.col("arrived_at").isNull(), F.col("arrived_at"), F.col("delivery_id")]
-            sent = first_per_key(earlier, ["title", "vendor"], order, last=True)
         path = f"{out}/requests/batch={batch_id}"
+        sent = _read_latest(session, out, latest_tables(batch_id))
         product_requests(with_arrival(batch, deliveries), sent).write.mode("overwrite").parquet(path)
-        _send_all(session.read.parquet(path), sink).write.mode("overwrite").parquet(f"{out}/sent/batch={batch_id}")
+        requests = session.read.parquet(path)
+
+        order = [F.col("_arrived_at").isNull(), F.col("_arrived_at"), F.col("delivery_id")]
+        latest = first_per_key(requests, PRODUCT, order, last=True).select(*PRODUCT, *SENT_FIELDS, F.lit(batch_id).alias("in_batch"))
+        covered = _read_latest(session, out, [n for n in latest_tables(batch_id) if n not in latest_tables(batch_id + 1)])
+        if covered is not None:
+            latest = first_per_key(latest.unionByName(covered), PRODUCT, [F.col("in_batch")], last=True)
+        latest.write.mode("overwrite").parquet(f"{out}/latest/{batch_id + 1}")
+        _send_all(requests, sink).write.mode("overwrite").parquet(f"{out}/sent/batch={batch_id}")
 
     _run(feed.writeStream.foreachBatch(process), checkpoint)
 
 
+def latest_tables(batches: int) -> list[int]:
+    """Numbers of the tables in ``out/latest`` that together cover the first ``batches`` batches.
+
+    Table n covers the batches up to the n-th, as many as the largest power of
+    two that divides n.  So a batch reads at most one table for each binary
+    digit of its number, and no table is ever changed.
+    """
+    return [batches, *latest_tables(batches & (batches - 1))] if batches else []
+
+
+def _read_latest(spark: SparkSession, out: str, tables: list[int]) -> DataFrame | None:
+    """What each product was last sent, by the given tables; None without tables."""
+    if not tables:
+        return None
+    rows = spark.read.schema(LATEST_SCHEMA).parquet(*(f"{out}/latest/{n}" for n in tables))
+    return first_per_key(rows, PRODUCT, [F.col("in_batch")], last=True)
+
+
 def read_requests(spark: SparkSession, out: str) -> DataFrame:
     """Every request made so far, with the batch that sent it."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(f"{out}/requests")

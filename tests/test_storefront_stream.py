@@ -46,3 +46,17 @@ def test_only_new_and_changed_products_are_sent(spark):
     requests = storefront.read_requests(spark, f"{base}/out")
     assert requests.count() == 5
     assert requests.where("action = 'create'").count() == 2
+    # Later batches compare with what was last sent, however long ago.
+    land((3, 3, "Pen", "1"))
+    assert run() == ["Pen create 1.00"]
+    land((4, 2, "Pen", "1"), (4, 3, "Cup", "3"))
+    assert run() == []
+    land((4, 4, "Jug", "4"), (4, 5, "Cup", "6"))
+    assert run() == ["Cup update 6.00"]
+
+
+def test_few_tables_cover_all_earlier_batches():
+    for batches in range(200):
+        tables = storefront.latest_tables(batches)
+        assert sorted(b for n in tables for b in range(n - (n & -n), n)) == list(range(batches))
+        assert len(tables) <= batches.bit_length()
