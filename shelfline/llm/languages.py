@@ -51,7 +51,7 @@ def letters() -> np.ndarray:
 
 
 def spaced_words(text: str) -> np.ndarray:
-    """Code points of a text's lower-cased runs of letters, with one space around each."""
+    """Code points of a text's lower-cased runs of letters, with one space before each and one after a run that ends the text."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
     letter = letters()[codes]
     kept = letter.copy()
@@ -64,8 +64,8 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a text's lower-cased words, as numbers in rising order, and their counts.
 
     A number holds up to three code points of 21 bits.  Words are runs of
-    letters and keep one space on either side, so n-grams also tell where
-    words begin and end.
+    letters with one space between them, so n-grams also tell where words
+    begin and end.
     """
     codes = spaced_words(text) if text else np.empty(0, np.uint64)
     if not len(codes):
