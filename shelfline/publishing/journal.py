@@ -2,15 +2,15 @@
 
 The journal holds every text that a description model returned and every
 outcome of a storefront request, per product (title, sku).  A run works in
-portions and adds each portion's answers before it goes on, so after a stop only
-the portion under way is asked again.  Nothing that has an answer is asked or
-sent twice.
+portions, one per task, and each task adds its portion's answers when it ends, so
+after a stop only the portions under way are asked again.  Nothing that has an
+answer is asked or sent twice.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,16 @@ from shelfline.operators.clean import first_per_key
 from shelfline.publishing import build, remote
 from shelfline.sources.files import read_catalog
 from shelfline.sources.shipping import ship_package
-from shelfline.sources.storage import write_once
+from shelfline.sources.storage import fresh_location, write_once
 from shelfline.sources.tables import arrival_key
 
 ANSWERS = "title string, sku string, answered_at timestamp, number long, body_html string, description_source string"
 OUTCOMES = "title string, sku string, attempted_at timestamp, number long, status string, listing_id long, error string"
 PRODUCT = ["title", "sku"]
-# Products that are described and sent before their answers are added to the journal.
+# Products that a task describes or sends before their answers are added to the journal.
 PORTION_ROWS = 10_000
+# With this committer a task's file is in its place once the task ends, and stays there if the job fails later.
+KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def answers_of_calls(calls: DataFrame) -> DataFrame:
@@ -72,6 +74,30 @@ def with_journal(products: DataFrame, answers: DataFrame, outcomes: DataFrame) -
                 F.col("created.listing_id").alias("known_listing"), F.col("answer.body_html").alias("known_text"))
 
 
+def _portions(products: DataFrame, portion_rows: int, partitions: int | None) -> Iterator[DataFrame]:
+    """``products`` with about ``portion_rows`` rows a task, in as many parts as ``partitions`` tasks at once need."""
+    spark, rows = products.sparkSession, products.count()
+    if not partitions:
+        tasks = max(-(-rows // portion_rows), spark.sparkContext.defaultParallelism)
+        if rows:
+            yield products.repartition(tasks, *PRODUCT)
+        return
+    parts = -(-rows // (portion_rows * partitions))
+    if parts > 1:
+        path = fresh_location(spark, "portions")
+        products.withColumn("portion", F.pmod(F.xxhash64(*PRODUCT), F.lit(parts))).write.partitionBy("portion").parquet(path)
+        products = spark.read.parquet(path)
+    for part in range(parts):
+        chosen = products.where(F.col("portion") == part).drop("portion") if parts > 1 else products
+        yield chosen.repartition(partitions, *PRODUCT)
+
+
+def _add(entries: DataFrame, path: str) -> str:
+    """Write journal entries task by task; returns ``path``."""
+    entries.write.options(**KEEP_FINISHED_TASKS).parquet(path)
+    return path
+
+
 def resume_publishing(catalog: DataFrame, answers: DataFrame, outcomes: DataFrame, providers: Sequence[remote.Provider],
                       storefront: Callable[[], remote.Storefront], journal: str, portion_rows: int = PORTION_ROWS,
                       threads: int = 1, partitions: int | None = None) -> DataFrame:
@@ -85,7 +111,8 @@ def resume_publishing(catalog: DataFrame, answers: DataFrame, outcomes: DataFram
     ``status`` is ``present`` or ``refused`` for products that are left alone,
     else the outcome of this run's request.  ``description_source`` is
     ``journal`` for a text that was known.  A product whose request failed is
-    sent again by the next run, with the text that it already has.
+    sent again by the next run, with the text that it already has.  At most
+    ``partitions * threads`` calls run at once when ``partitions`` is given.
     """
     spark = catalog.sparkSession
     ship_package(spark)
@@ -93,37 +120,39 @@ def resume_publishing(catalog: DataFrame, answers: DataFrame, outcomes: DataFram
     outcomes = outcomes.unionByName(_read(spark, journal, "outcomes", OUTCOMES))
     products = write_once(with_journal(first_per_key(catalog, PRODUCT, arrival_key()), answers, outcomes), "products")
     open_products = products.where("settled IS NULL")
-    portions = -(-open_products.count() // portion_rows)
     run = uuid.uuid4().hex
-    portion_of = F.pmod(F.xxhash64(*PRODUCT), F.lit(max(1, portions)))
-    for portion in range(portions):
-        part = f"part={run}-{portion}"
-        todo = open_products.where(portion_of == portion)
-        known = todo.where("known_text IS NOT NULL")
-        described = remote.generate_descriptions(todo.where("known_text IS NULL"), providers, threads, partitions)
-        todo.join(described, ["delivery_id", "line_no"]).select(
-            *PRODUCT, F.current_timestamp().alias("answered_at"), F.lit(0).cast("long").alias("number"), "body_html",
-            "description_source").write.parquet(f"{journal}/answers/{part}")
-        new = spark.read.schema(ANSWERS).parquet(f"{journal}/answers/{part}")
-        texts = new.select(*PRODUCT, "body_html", "description_source").unionByName(
-            known.select(*PRODUCT, F.col("known_text").alias("body_html"), F.lit("journal").alias("description_source")))
-        ready = write_once(todo.join(texts, _same_product(todo, texts)).select(
-            *[todo[c] for c in todo.columns], texts["body_html"], texts["description_source"]), "described-products")
-        listings = ready.select("delivery_id", "line_no", build.idempotency_key().alias("idempotency_key"),
-                                *build.listing_columns(F.col("body_html")))
-        sent = remote.publish(listings, storefront, threads, partitions)
-        ready.select("delivery_id", "line_no", *PRODUCT, "body_html", "description_source") \
-            .join(sent, ["delivery_id", "line_no"]).select(
-                *PRODUCT, F.current_timestamp().alias("attempted_at"), F.lit(0).cast("long").alias("number"),
-                "status", "listing_id", "error", "description_source", "body_html") \
-            .write.parquet(f"{journal}/outcomes/{part}")
+    number = F.lit(0).cast("long").alias("number")
+    answered = []
+    for portions in _portions(open_products.where("known_text IS NULL"), portion_rows, partitions):
+        described = remote.generate_descriptions(portions, providers, threads, keep=PRODUCT)
+        answered.append(_add(
+            described.select(*PRODUCT, F.current_timestamp().alias("answered_at"), number, "body_html", "description_source"),
+            f"{journal}/answers/part={run}-{len(answered)}"))
+    text = ["body_html", "description_source"]
+    ready = open_products.where("known_text IS NOT NULL") \
+        .withColumns({"body_html": F.col("known_text"), "description_source": F.lit("journal")})
+    if answered:
+        new = spark.read.schema(ANSWERS).parquet(*answered)
+        ready = ready.unionByName(open_products.join(new, _same_product(open_products, new)).select(
+            *[open_products[c] for c in open_products.columns], *[new[c] for c in text]))
+    sent = []
+    for portions in _portions(ready, portion_rows, partitions):
+        # The listing replaces a missing title; the journal keeps the product's own.
+        requests = portions.select(
+            F.struct(*PRODUCT).alias("product"), "description_source", build.idempotency_key().alias("idempotency_key"),
+            *build.listing_columns(F.col("body_html"))) \
+            .select("product.*", "description_source", "body_html", "idempotency_key", remote.listing_text().alias("listing"))
+        outcome = remote.send_requests(requests, storefront, threads, keep=[*PRODUCT, *text])
+        sent.append(_add(
+            outcome.select(*PRODUCT, F.current_timestamp().alias("attempted_at"), number, "status", "listing_id", "error",
+                           "description_source", "body_html"),
+            f"{journal}/outcomes/part={run}-{len(sent)}"))
     result = ["title", "sku", "description_source", "body_html", "status", "listing_id", "error"]
     nothing = F.lit(None).cast("string")
     settled = products.where("settled IS NOT NULL").select(
         *PRODUCT, nothing.alias("description_source"), nothing.alias("body_html"), F.col("settled").alias("status"),
         F.col("known_listing").alias("listing_id"), nothing.alias("error"))
-    if not portions:
+    if not sent:
         return settled
-    paths = [f"{journal}/outcomes/part={run}-{portion}" for portion in range(portions)]
     return settled.unionByName(
-        spark.read.schema(f"{OUTCOMES}, description_source string, body_html string").parquet(*paths).select(*result))
+        spark.read.schema(f"{OUTCOMES}, description_source string, body_html string").parquet(*sent).select(*result))

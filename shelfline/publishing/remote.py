@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.publishing import build
@@ -66,8 +66,8 @@ def _describe(request_json: str, template: str, clients: list[tuple[str, str, De
     return template, "template", errors
 
 
-def generate_descriptions(products: DataFrame, providers: Sequence[Provider],
-                          threads: int = 1, partitions: int | None = None) -> DataFrame:
+def generate_descriptions(products: DataFrame, providers: Sequence[Provider], threads: int = 1,
+                          partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Ask each provider in turn, falling back to the template; one row per product.
 
     ``products`` needs delivery_id, line_no, title, vendor, product_type and
@@ -75,15 +75,16 @@ def generate_descriptions(products: DataFrame, providers: Sequence[Provider],
     counts); a provider that raises or returns nothing is recorded in
     ``generation_errors`` and the next one is tried.  At most
     ``partitions * threads`` calls run at once when ``partitions`` is given.
+    Text columns named in ``keep`` pass unchanged.
     """
     if partitions:
         products = products.repartition(partitions)
     requests = build.with_chat_request(products).select(
         "delivery_id", "line_no",
         F.to_json(F.struct("messages", "max_tokens", "temperature")).alias("request"),
-        build.template_description().alias("template"),
+        build.template_description().alias("template"), *keep,
     )
-    providers = list(providers)
+    providers, keep = list(providers), list(keep)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clients = [(name, model, factory()) for name, model, factory in providers]
@@ -96,9 +97,10 @@ def generate_descriptions(products: DataFrame, providers: Sequence[Provider],
                     "body_html": [r[0] for r in results],
                     "description_source": [r[1] for r in results],
                     "generation_errors": [r[2] for r in results],
+                    **{c: pdf[c] for c in keep},
                 })
 
-    return requests.mapInPandas(run, DESCRIPTION_SCHEMA)
+    return requests.mapInPandas(run, ", ".join([DESCRIPTION_SCHEMA, *[f"{c} string" for c in keep]]))
 
 
 def _publish_one(listing_json: str, key: str, client: Storefront):
@@ -109,23 +111,15 @@ def _publish_one(listing_json: str, key: str, client: Storefront):
     return status, listing_id, error
 
 
-def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads: int = 1,
-            partitions: int | None = None) -> DataFrame:
-    """Send one create request per idempotency key; record its outcome on every row with that key.
+def listing_text() -> Column:
+    """The listing columns built by :func:`shelfline.publishing.build.listing_columns` as the JSON text of a request."""
+    return F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published", "variants"))
 
-    The status is created, rejected or error.  Of rows that share a key, the
-    first by delivery and line is sent.
 
-    ``listings`` needs delivery_id, line_no, idempotency_key and the listing
-    columns built by :func:`shelfline.publishing.build.listing_columns`.  At
-    most ``partitions * threads`` requests run at once when ``partitions`` is given.
-    """
-    listing = F.to_json(F.struct("title", "body_html", "vendor", "product_type", "tags", "published", "variants"))
-    requests = listings.groupBy("idempotency_key") \
-        .agg(F.min(F.struct("delivery_id", "line_no", listing.alias("listing"))).alias("first")) \
-        .select("idempotency_key", "first.listing")
-    if partitions:
-        requests = requests.repartition(partitions)
+def send_requests(requests: DataFrame, storefront: Callable[[], Storefront], threads: int = 1,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Send one create request per row (idempotency_key, listing); its outcome beside the text columns in ``keep``."""
+    keep = list(keep)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = storefront()
@@ -138,9 +132,30 @@ def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads:
                     "status": [r[0] for r in results],
                     "listing_id": pd.array([r[1] for r in results], dtype="Int64"),
                     "error": [r[2] for r in results],
+                    **{c: pdf[c] for c in keep},
                 })
 
-    outcomes = requests.mapInPandas(run, PUBLISH_SCHEMA)
+    return requests.select("idempotency_key", "listing", *keep) \
+        .mapInPandas(run, ", ".join([PUBLISH_SCHEMA, *[f"{c} string" for c in keep]]))
+
+
+def publish(listings: DataFrame, storefront: Callable[[], Storefront], threads: int = 1,
+            partitions: int | None = None) -> DataFrame:
+    """Send one create request per idempotency key; record its outcome on every row with that key.
+
+    The status is created, rejected or error.  Of rows that share a key, the
+    first by delivery and line is sent.
+
+    ``listings`` needs delivery_id, line_no, idempotency_key and the listing
+    columns built by :func:`shelfline.publishing.build.listing_columns`.  At
+    most ``partitions * threads`` requests run at once when ``partitions`` is given.
+    """
+    requests = listings.groupBy("idempotency_key") \
+        .agg(F.min(F.struct("delivery_id", "line_no", listing_text().alias("listing"))).alias("first")) \
+        .select("idempotency_key", "first.listing")
+    if partitions:
+        requests = requests.repartition(partitions)
+    outcomes = send_requests(requests, storefront, threads)
     return listings.select("delivery_id", "line_no", "idempotency_key").join(outcomes, "idempotency_key") \
         .select("delivery_id", "line_no", "idempotency_key", "status", "listing_id", "error")
 

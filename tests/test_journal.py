@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -47,6 +48,16 @@ class NotingStorefront:
         return "created", int(key[:8], 16), None
 
 
+class StoppingStorefront(NotingStorefront):
+    """Made-up storefront at which the whole run stops, some time after the other listings."""
+
+    def create(self, listing, key):
+        if listing["title"] == "Lid":
+            time.sleep(8)
+            raise KeyboardInterrupt
+        return super().create(listing, key)
+
+
 @pytest.fixture
 def run(spark):
     base = tempfile.mkdtemp(prefix="journal-")
@@ -63,12 +74,13 @@ def run(spark):
                                      "title string, sku string, attempt_id long, status string, listing_id long") \
         .selectExpr("*", "timestamp'2026-01-02' AS attempted_at", "cast(null AS string) AS error")
 
-    def resume(storefront=lambda: NotingStorefront(sent), portion_rows=2):
+    def resume(storefront=lambda: NotingStorefront(sent), portion_rows=2, partitions=None):
         rows = journal.resume_publishing(
             catalog, journal.answers_of_calls(calls), journal.outcomes_of_attempts(attempts),
-            [("primary", "m", lambda: NotingModel(asked))], storefront, f"{base}/journal", portion_rows).collect()
+            [("primary", "m", lambda: NotingModel(asked))], storefront, f"{base}/journal", portion_rows, partitions=partitions).collect()
         return {(r["title"], r["sku"]): r for r in rows}
 
+    resume.sent = sent
     return resume, lambda: sorted(n.split("-")[0] for n in os.listdir(asked)), lambda: sorted(n.split("-")[0] for n in os.listdir(sent))
 
 
@@ -98,3 +110,34 @@ def test_a_stopped_run_is_continued(run):
     found = resume(portion_rows=100)
     assert asked() == ["Cup", "Cup", "Lid", "Mug"]  # the model had no answer for cups
     assert found["Mug", "M"]["description_source"] == "journal" and found["Mug", "M"]["status"] == "created"
+
+
+def test_jobs_do_not_grow_with_the_portions(spark, run):
+    resume, _, sent = run  # four products, each a portion
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "many portions")
+    spark.range(1).count()
+    try:
+        first = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        resume(portion_rows=1)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) - first
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sent() == ["Cup", "Jug", "Lid", "Mug"]
+    assert jobs < 30
+
+
+def test_finished_portions_outlast_a_stop(run):
+    resume, _, sent = run
+    folder = resume.sent
+    with pytest.raises(Exception):
+        resume(lambda: StoppingStorefront(folder), portion_rows=1)
+    assert sent() == ["Cup", "Jug", "Mug"]
+    found = resume()
+    assert sent() == ["Cup", "Jug", "Lid", "Mug"] and found["Cup", None]["status"] == "present"
+
+
+def test_few_calls_at_once_settle_every_product(run):
+    resume, asked, sent = run
+    assert len(resume(portion_rows=1, partitions=2)) == 6
+    assert asked() == ["Cup", "Lid", "Mug"] and sent() == ["Cup", "Jug", "Lid", "Mug"]
