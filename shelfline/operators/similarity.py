@@ -139,9 +139,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     changes; the loop runs on the driver but moves no data through it.
     """
     shared_dir(edges.sparkSession)
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")) \
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    both = both.checkpoint()
+    # Both directions come from one pass, so that the edges are computed once.
+    directions = [F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in (("src", "dst"), ("dst", "src"))]
+    both = edges.select(F.inline(F.array(*directions))).checkpoint()
     labels = both.groupBy("v").agg(F.least(F.col("v"), F.min("u")).alias("label")) \
         .withColumnRenamed("v", "node").checkpoint()
     while True:

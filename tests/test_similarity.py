@@ -79,3 +79,17 @@ def test_minhash_pairs_are_exact_and_nearly_complete(spark, tables_dir):
     assert len(found) == len(set(found))
     assert set(found) <= exact
     assert len(found) >= 0.95 * len(exact)
+
+
+def test_components_compute_their_edges_once(spark):
+    from shelfline.operators import similarity
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src long, dst long").mapInPandas(count, "src long, dst long").distinct()
+    assert sorted(rows_of_spark(similarity.connected_components(edges))) == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)]
+    assert seen.value == 3
