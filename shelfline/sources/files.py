@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -22,8 +21,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# Files whose headers are read at the same time.
-HEADERS_AT_ONCE = 16
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
@@ -34,16 +31,22 @@ def write_feed_csv(df: DataFrame, path: str) -> None:
 def feed_headers(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """The CSV files under ``path`` by header: (column names, files).
 
-    Spark reads each file only as far as its first record for this.
+    One job finds the first line of every file that isn't blank; Spark's CSV
+    reader then names the columns of one file for each different line.
     """
+    lines = spark.read.text(path)
+    in_order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id(), "value")
+    first = lines.where(F.length(F.trim("value")) > 0).select(F.input_file_name().alias("file"), in_order.alias("line")) \
+        .groupBy("file").agg(F.min("line")["value"].alias("header"))
+    header_of = {row["file"]: row["header"] for row in first.collect()}
+    alike: dict[str | tuple[str], list[str]] = {}
+    for file in sorted(lines.inputFiles()):  # one without such a line is looked at on its own
+        alike.setdefault(header_of.get(file, (file,)), []).append(_literal_path(unquote(file)))
     reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-    found = [_literal_path(unquote(file)) for file in spark.read.text(path).inputFiles()]
-    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), found))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for header, file in sorted(zip(headers, found)):
-        groups.setdefault(header, []).append(file)
-    return [(list(header), files) for header, files in groups.items()]
+    for files in alike.values():
+        groups.setdefault(tuple(reader.csv(files[0]).columns), []).extend(files)
+    return [(list(header), sorted(files)) for header, files in sorted(groups.items())]
 
 
 def _literal_path(path: str) -> str:
