@@ -7,8 +7,9 @@ Jaccard similarity at least t must share two words among the first
 sizes must lie within a factor t of each other.  A set of one word is similar
 to no other set.  Candidates are joined on (pair of prefix words, size), so
 only sets sharing two rare words and of compatible sizes are ever compared,
-and no group is paired off wholesale.  Titles with identical word sets are handled
-once as one node.
+and no group is paired off wholesale.  The join carries hashes in place of words
+and keeps every pair that may be similar; those few are then compared word by
+word.  Titles with identical word sets are handled once as one node.
 
 The threshold is a fraction ``num / den`` and every test on it uses integer
 arithmetic, so no pair is lost to rounding.
@@ -30,7 +31,7 @@ def title_nodes(titles: DataFrame) -> DataFrame:
     """Distinct non-blank titles with their word set and the id of that word set."""
     t = titles.select("title").where(F.col("title").isNotNull()).distinct()
     ws = t.select("title", F.array_sort(word_set("title")).alias("words")).where(F.size("words") > 0)
-    return ws.withColumn("set_id", F.sha2(F.to_json("words"), 256))
+    return ws.withColumn("set_id", F.unhex(F.substring(F.sha2(F.to_json("words"), 256), 1, 32)))
 
 
 def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
@@ -42,29 +43,33 @@ def similar_sets(nodes: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> Da
     num, den = threshold
     if 2 * num <= den:
         raise ValueError("the similarity threshold must be above one half")
-    sets = nodes.select("set_id", "words").dropDuplicates(["set_id"]) \
-        .withColumn("n", F.size("words"))
+    sets = nodes.select("set_id", "words").dropDuplicates(["set_id"])
     tokens = sets.select("set_id", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, ["word"], "inner")
-    ordered = ranked.groupBy("set_id").agg(
+    ordered = tokens.join(freq, ["word"], "inner").groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("df", "word"))).alias("order"))
+    hashed = ordered.select("set_id", F.size("order").alias("n"), F.transform("order", lambda x: F.xxhash64(x["word"])).alias("hashes")) \
+        .where(F.col("n") > 1)
     # Prefix length: n - ceil(num * n / den) + 2.
-    keep = F.least("n", F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 2).cast("int")
+    least = F.floor((F.col("n") * num + (den - 1)) / den).cast("int")
+    keep = F.least("n", F.col("n") - least + 2)
     word_pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("prefix") - 1), lambda i: F.transform(
-        F.slice("prefix", i + 1, F.size("prefix")), lambda w: F.struct(F.col("prefix")[i - 1].alias("first"), w.alias("second")))))
-    prefixes = sets.join(ordered, "set_id", "inner").select(
-        "set_id", "n", "words", F.slice(F.transform("order", lambda x: x["word"]), F.lit(1), keep).alias("prefix")) \
-        .where(F.col("n") > 1).select("set_id", "n", "words", F.inline(word_pairs))
-    # Sizes a set of size n can pair with: ceil(num*n/den) .. floor(den*n/num).  Each
-    # prefix entry lists the sizes it may meet, so the join key is (word pair, size) and
-    # sets of incompatible sizes never meet, even under very common words.
-    lo = F.floor((F.col("n") * num + (den - 1)) / den).cast("int")
-    hi = F.floor(F.col("n") * den / num).cast("int")
-    probe = prefixes.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), "first", "second",
-                            F.explode(F.sequence(lo, hi)).alias("n"))
-    build = prefixes.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), "first", "second", "n")
-    cand = probe.join(build, ["first", "second", "n"], "inner").where(F.col("set_a") < F.col("set_b"))
+        F.slice("prefix", i + 1, F.size("prefix")), lambda w: F.xxhash64(F.col("prefix")[i - 1], w))))
+    prefixes = hashed.withColumn("prefix", F.slice("hashes", F.lit(1), keep)) \
+        .select("set_id", "n", F.array_distinct("hashes").alias("hashes"), F.explode(word_pairs).alias("pair"))
+    # A set of size n can pair with sizes from ceil(num*n/den) up to n, and with larger
+    # sets that list its own size.  The join key is (word pair, size), so sets of
+    # incompatible sizes never meet, even under very common words.
+    larger = prefixes.select(F.col("set_id").alias("x"), F.col("hashes").alias("hx"), F.col("n").alias("nx"), "pair",
+                             F.explode(F.sequence(least, "n")).alias("n"))
+    smaller = prefixes.select(F.col("set_id").alias("y"), F.col("hashes").alias("hy"), "pair", "n")
+    # Words of one set that share a hash count as shared, so no similar pair is lost here.
+    shared = F.size(F.array_intersect("hx", "hy")) + F.col("n") - F.size("hy")
+    near = larger.join(smaller, ["pair", "n"]).where((F.col("nx") > F.col("n")) | (F.col("x") < F.col("y"))) \
+        .where(shared * den >= (F.col("nx") + F.col("n") - shared) * num) \
+        .select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct()
+    cand = near.join(sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa")), "set_a") \
+        .join(sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb")), "set_b")
     return _verified(cand, threshold)
 
 

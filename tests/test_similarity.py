@@ -93,3 +93,11 @@ def test_components_compute_their_edges_once(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src long, dst long").mapInPandas(count, "src long, dst long").distinct()
     assert sorted(rows_of_spark(similarity.connected_components(edges))) == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)]
     assert seen.value == 3
+
+
+def test_candidates_meet_without_their_words(spark):
+    from shelfline.operators import similarity
+    nodes = similarity.title_nodes(spark.createDataFrame([("a b c d e",), ("a b c d e f",), ("x y",)], "title string"))
+    assert {len(row.set_id) for row in nodes.collect()} == {16}
+    pairs = similarity.similar_sets(nodes).collect()
+    assert [round(pair.jaccard, 6) for pair in pairs] == [0.833333] and pairs[0].set_a < pairs[0].set_b
