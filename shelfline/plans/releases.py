@@ -20,6 +20,8 @@ from shelfline.sources.files import read_catalog
 
 RELEASED = "number long, release_id string, path string, rows long"
 CATALOG_KEYS = ("delivery_id", "line_no")
+# Every release is a whole catalog that stays beside the others, so its size counts more than the time to write it.
+COMPRESSION = "zstd"
 
 
 class ReleaseFailed(RuntimeError):
@@ -48,7 +50,7 @@ def write_release(catalog: DataFrame, root: str, release_id: str) -> Written:
     """Write a catalog to a new folder; its content is gathered during the write."""
     path = f"{root.rstrip('/')}/releases/{release_id}-{uuid.uuid4().hex}"
     catalog, observation = observe_content(catalog)
-    catalog.write.parquet(path)
+    catalog.write.parquet(path, compression=COMPRESSION)
     return Written(release_id, path, observed(observation))
 
 
