@@ -25,9 +25,11 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,9 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CUT = regex.compile(r"(?<=\S)\s")
 CHARACTERS_PER_PIECE = 1 << 20
 # Words that are looked up together, to bound memory.
-WORDS_PER_STEP = 1 << 19
+WORDS_PER_STEP = 1 << 18
+# Texts or ids of about so many bytes are worked on and handed on together; a longer one goes alone.
+BYTES_PER_PORTION = 1 << 21
 # Words that the lexicon holds at most, and their longest length in bytes; both bound what reaches the driver.
 LEXICON_WORDS = 1 << 17
 LONGEST_WORD = 32
@@ -54,7 +58,7 @@ ID_MASK = (1 << ID_BITS) - 1
 # Frequencies in one class differ by less than a ninth.
 CLASSES_PER_DOUBLING = 8
 # Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 1 << 18
+COUNTED_WORDS = 1 << 17
 
 
 @cache
@@ -112,7 +116,9 @@ class Vocabulary:
         self.bytes_of = {i: bytes(map(self.byte_of.__getitem__, token)) for token, i in ids.items()
                          if token not in self.special}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
-        self.splitter = Tokenizer.from_str(content).pre_tokenizer
+        # Splitting needs none of the tokens, which would take most of the memory.
+        no_tokens = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.splitter = Tokenizer.from_str(json.dumps(stated | no_tokens)).pre_tokenizer
 
     def words(self, text: str) -> Iterator[list[str]]:
         """The words of a text, piece by piece; a special token is a word of its own."""
@@ -367,6 +373,19 @@ def codec_of(shared_name: str, lexicon_name: str) -> Codec:
     return Codec(vocabulary_of(shared_name), Lexicon(np.load(SparkFiles.get(lexicon_name), mmap_mode="r")))
 
 
+def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in portions of about ``BYTES_PER_PORTION`` of a column.
+
+    A worker then holds the words and results of one portion, however many
+    rows Spark puts into a batch.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(sizes, dtype=np.int64) // BYTES_PER_PORTION
+    cuts = (np.flatnonzero(np.diff(portion)) + 1).tolist()
+    for start, end in pairwise([0, *cuts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def share(spark: SparkSession, content: bytes, suffix: str) -> str:
     """Hand a file to all executors, later ones included; returns the name under which they find it."""
     name = f"{uuid.uuid4().hex}{suffix}"
@@ -390,11 +409,10 @@ def frequent_words(documents: DataFrame, vocabulary_name: str, most: int = LEXIC
         counts: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
-            short = [(w, n) for w, n in ((w.encode(), n) for w, n in counts.items()) if len(w) <= LONGEST_WORD]
+            words, n = pa.array(counts.keys(), pa.string()).cast(pa.binary()), pa.array(counts.values(), pa.int64())
             counts.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in short], pa.binary()), pa.array([n for _, n in short], pa.int64())],
-                names=["word", "n"])
+            every = pa.RecordBatch.from_arrays([words, n], names=["word", "n"])
+            return every.filter(pc.less_equal(pc.binary_length(words), LONGEST_WORD))
 
         for batch in batches:
             for text in batch.column(0):
@@ -455,8 +473,9 @@ def encode_documents(documents: DataFrame, codec: SharedCodec) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = codec_of(codec.vocabulary, codec.lexicon).encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for portion in portions(batch, 1):
+                ids = codec_of(codec.vocabulary, codec.lexicon).encode(portion.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([portion.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return slim.mapInArrow(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, ids binary")
 
@@ -468,8 +487,9 @@ def decode_documents(encoded: DataFrame, codec: SharedCodec) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             decode = codec_of(codec.vocabulary, codec.lexicon).decode
-            texts = pa.array([decode(ids.as_py()) for ids in batch.column(at)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
+            for portion in portions(batch, at):
+                texts = pa.array([decode(ids.as_py()) for ids in portion.column(at)], pa.string())
+                yield pa.RecordBatch.from_arrays([*portion.columns, texts], names=[*portion.schema.names, "text"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{kinds}, text string")

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,15 @@ def test_documents_encode_and_decode_like_the_library(spark):
     assert sorted(actual, key=str) == sorted(expected, key=str)
 
 
+def test_large_batches_are_worked_on_in_portions(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BYTES_PER_PORTION", 10)
+    batch = pa.RecordBatch.from_pydict({"n": [1, 2, 3, 4, 5, 6], "text": ["four", None, "four", "x" * 50, "", "é"]})
+    found = list(byte_pairs.portions(batch, 1))
+    assert [p.column(0).to_pylist() for p in found] == [[1, 2, 3], [4, 5], [6]]
+    assert pa.Table.from_batches(found).to_pydict() == batch.to_pydict()
+    assert [p.num_rows for p in byte_pairs.portions(batch.slice(0, 0), 1)] == [0]
+
+
 def test_most_frequent_words_are_taken(spark):
     documents = spark.createDataFrame([(" a b" * 40 + " c" * 9 + " d",), (" b" * 30 + " c" * 9 + "x" * 50,)], "text string")
     with open(PATH, "rb") as file:
