@@ -21,7 +21,6 @@ import re
 import tempfile
 import unicodedata
 import uuid
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -35,14 +34,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from shelfline.llm.stored import stored
 from shelfline.sources.shipping import ship_package
 
-# How byte-level tokenizers split a text into words.
-WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Kinds of characters.  Words are runs of one kind, with a space before them if there is one; see ``Vocabulary.split``.
+OTHER, LETTER, NUMBER, SPACE, SPECIAL = range(5)
+SHORT_FORMS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
+WIDE_SPACES = map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 # Words never go on across the start of white space, so a long text can be cut there.
-CUT = regex.compile(r"(?<=\S)\s")
+CUT = re.compile(rb"(?<!\s)" + b"".join(b"(?<!%b)" % space.encode() for space in WIDE_SPACES) + rb"\s")
+# UTF-8 bytes that are split together, to bound memory.
 CHARACTERS_PER_PIECE = 1 << 20
 # Words that are looked up together, to bound memory.
 WORDS_PER_STEP = 1 << 18
@@ -57,26 +60,47 @@ ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 # Frequencies in one class differ by less than a ninth.
 CLASSES_PER_DOUBLING = 8
-# Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 1 << 17
+# Words that a task collects before it counts them and hands the counts on.
+WORDS_PER_COUNT = 1 << 22
 
 
-@cache
-def newer_characters() -> re.Pattern:
-    """Letters, digits and spaces of Unicode versions on which pattern libraries may still disagree."""
-    every = "".join(map(chr, range(0x80, 0x110000)))
-    found = [ord(c) for c in regex.findall(r"[\p{L}\p{N}\s]", every) if unicodedata.category(c) == "Cn"]
-    starts = [c for c, before in zip(found, [-2, *found]) if c != before + 1]
-    ends = [c for c, after in zip(found, [*found[1:], -2]) if c != after - 1]
-    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]")
+def character_kinds(splitter: PreTokenizer) -> np.ndarray:
+    """Kind of every character by its code point.
+
+    Pattern libraries may disagree on characters of newer Unicode versions, so the tokenizer's own splitter is asked for those.
+    """
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(every), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    newer = np.array([c for c in np.flatnonzero(kinds != OTHER).tolist() if unicodedata.category(chr(c)) == "Cn"], np.int64)
+    kinds[newer] = SPACE
+    for kind, like in ((LETTER, "a"), (NUMBER, "1"), (OTHER, ".")):
+        pairs = splitter.pre_tokenize_str("\n".join(like + chr(c) for c in newer))
+        kinds[newer[[start // 3 for _, (start, end) in pairs if end - start == 2]]] = kind
+    return kinds
+
+
+def laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values in a row, and where each begins, with the end of the last; nulls are empty."""
+    values = pc.fill_null(values.cast(pa.binary()), b"")
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
 
+def cut_up(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The opposite of ``laid_out``; the values share the memory of ``data``."""
+    offsets = pa.array(bounds).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(data)])
 
-def is_latin(text: str) -> bool:
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+
+def gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each start in order, as many values from there on as its count says."""
+    return values[np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
 
 
 def byte_characters() -> dict[str, int]:
@@ -95,14 +119,14 @@ class Vocabulary:
     def __init__(self, content: str):
         stated = json.loads(content)
         ids = stated["model"]["vocab"]
-        self.byte_of = byte_characters()
+        byte_of = byte_characters()
         # By pair of ids: the rank of its merge, and the merged id in the lowest bits.
         self.merges: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(stated["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left], ids[right]] = rank << ID_BITS | ids[left + right]
         self.byte_table = np.zeros(256, np.int64)
-        for character, byte in self.byte_of.items():
+        for character, byte in byte_of.items():
             self.byte_table[byte] = ids[character]
         # The same merges as arrays: pairs in order with their ranks, and merged ids by rank.
         pairs = np.array([left << ID_BITS | right for left, right in self.merges], np.int64)
@@ -111,54 +135,110 @@ class Vocabulary:
         self.merged_ids = np.array([merge & ID_MASK for merge in self.merges.values()], np.int64)
         self.special = {token["content"]: token["id"] for token in stated["added_tokens"]}
         self.special_bytes = {text.encode(): number for text, number in self.special.items()}
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.any_special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-        self.bytes_of = {i: bytes(map(self.byte_of.__getitem__, token)) for token, i in ids.items()
-                         if token not in self.special}
-        self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
+        longest_first = sorted(self.special_bytes, key=len, reverse=True)
+        self.any_special = re.compile(b"|".join(map(re.escape, longest_first)))
+        # The bytes of every id; the last entry stands for unknown ids.
+        tokens = [b""] * (max([*ids.values(), *self.special.values()]) + 2)
+        for token, number in ids.items():
+            if token not in self.special:
+                tokens[number] = bytes(map(byte_of.__getitem__, token))
+        for text, number in self.special_bytes.items():
+            tokens[number] = text
+        self.tokens = pa.array(tokens, pa.binary())
         # Splitting needs none of the tokens, which would take most of the memory.
         no_tokens = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self.splitter = Tokenizer.from_str(json.dumps(stated | no_tokens)).pre_tokenizer
-
-    def words(self, text: str) -> Iterator[list[str]]:
-        """The words of a text, piece by piece; a special token is a word of its own."""
-        parts = self.any_special.split(text) if self.any_special and self.any_special.search(text) else [text]
-        for part in parts:
-            if part in self.special:
-                yield [part]
-                continue
-            start = 0
-            while start < len(part):
-                cut = CUT.search(part, start + CHARACTERS_PER_PIECE) if len(part) - start > CHARACTERS_PER_PIECE else None
-                end = cut.start() if cut else len(part)
-                yield self.split(part[start:end])
-                start = end
-
-    def split(self, piece: str) -> list[str]:
-        if not is_latin(piece) and newer_characters().search(piece):
-            return [piece[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(piece)]
-        return WORD.findall(piece)
-
-    def merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        self.kinds = character_kinds(Tokenizer.from_str(json.dumps(stated | no_tokens)).pre_tokenizer)
+
+    def words(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The words of all texts in a row, piece by piece: where the piece begins, its bytes and the bounds of its words.
+
+        A special token is a word of its own.
+        """
+        data, bounds = laid_out(texts)
+        content = data.tobytes()
+        special = np.array(self.find_special(content, bounds), np.int64).reshape(-1, 2)
+        edges = np.unique(np.concatenate([bounds, special.ravel()]))
+        start = 0
+        while start < len(data):
+            end = len(data)
+            if end - start > CHARACTERS_PER_PIECE:
+                end = int(edges[np.searchsorted(edges, start + CHARACTERS_PER_PIECE)])
+                token = np.searchsorted(special[:, 1], end)
+                if token == len(special) or special[token, 1] != end:
+                    cut = CUT.search(content, start + CHARACTERS_PER_PIECE, end)
+                    end = cut.start() if cut else end
+            inside = slice(*np.searchsorted(edges, [start, end]))
+            tokens = special[slice(*np.searchsorted(special[:, 0], [start, end]))]
+            yield start, data[start:end], self.split(data[start:end], edges[inside] - start, tokens - start)
+            start = end
+
+    def find_special(self, content: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end of every special token that a text spells out."""
+        if not any(token in content for token in self.special_bytes):
+            return []
+        return [found.span() for start, end in pairwise(bounds.tolist()) for found in self.any_special.finditer(content, start, end)]
+
+    def split(self, data: np.ndarray, edges: np.ndarray, special: np.ndarray) -> np.ndarray:
+        """Bounds of all words in ``data``, which is split at ``edges`` in any case.
+
+        A word is a short form such as 've, or a run of letters, of numbers or
+        of other visible characters, each with one space before it if there
+        is one.  The white space that remains between two words is a word,
+        and so is its last character if that is no plain space.
+        """
+        kinds = self.kinds[data]
+        wide = np.flatnonzero(data >= 0x80)
+        if len(wide):
+            characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+            kinds[wide] = np.repeat(self.kinds[characters], 2 + (characters >= 0x800) + (characters >= 0x10000))
+        for start, end in special.tolist():
+            kinds[start:end] = SPECIAL
+        edge = np.zeros(len(data) + 1, bool)
+        edge[edges] = edge[0] = edge[-1] = True
+        begins = edge.copy()
+        begins[1:-1] |= kinds[1:] != kinds[:-1]
+
+        after = np.flatnonzero(begins[1:-1] & ~edge[1:-1] & (kinds[:-1] == SPACE)) + 1
+        last = after - 1
+        begins[after[data[last] == ord(" ")]] = False
+        while (inner := (data[last] & 0xC0) == 0x80).any():
+            last = last - inner
+        begins[last] = True
+
+        quotes = np.flatnonzero((data == ord("'")) & begins[:-1])
+        for form in SHORT_FORMS:
+            at = quotes[quotes + len(form) < len(data)]
+            for i, letter in enumerate(form, 1):
+                at = at[(data[at + i] == letter) & ~edge[at + i]]
+            begins[at + 1] = False
+            begins[at + 1 + len(form)] = True
+        return np.flatnonzero(begins)
+
+    def merge(self, words: pa.Array | Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many belong to each word.
 
         A word's earliest merge of the file comes first, the leftmost one if
         it occurs repeatedly, until none applies.
         """
-        apart = {i: self.merge_long(word) for i, word in enumerate(words) if len(word) > LONGEST_WORD or word in self.special_bytes}
-        ids, counts = self.merge_short([b"" if i in apart else word for i, word in enumerate(words)])
-        if not apart:
-            return ids, counts
-        parts = np.split(ids, np.cumsum(counts)[:-1])
-        for i, merged in apart.items():
-            parts[i], counts[i] = np.array(merged, np.int64), len(merged)
-        return np.concatenate(parts), counts
-
-    def merge_short(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = pa.array(words, pa.binary())
+        special = pc.is_in(words, value_set=pa.array(list(self.special_bytes), pa.binary()))
+        apart = pc.or_(special, pc.greater(pc.binary_length(words), LONGEST_WORD)).to_numpy(zero_copy_only=False)
+        ids, short = self.merge_short(words.filter(pa.array(~apart)))
+        if not apart.any():
+            return ids, short
+        long = [self.merge_long(word) for word in words.filter(pa.array(apart)).to_pylist()]
+        counts = np.zeros(len(words), np.int64)
+        counts[~apart], counts[apart] = short, list(map(len, long))
+        starts = np.zeros(len(words), np.int64)
+        starts[~apart] = np.cumsum(short) - short
+        starts[apart] = len(ids) + np.cumsum(counts[apart]) - counts[apart]
+        return gathered(np.concatenate([ids, *long]).astype(np.int64), starts, counts), counts
+
+    def merge_short(self, words: pa.Array | Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words make their next merge together; their number bounds the steps by the longest word."""
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.repeat(np.arange(len(words)), counts)
-        ids = self.byte_table[np.frombuffer(b"".join(words), np.uint8)]
+        data, bounds = laid_out(pa.array(words, pa.binary()))
+        word = np.repeat(np.arange(len(words)), np.diff(bounds))
+        ids = self.byte_table[data]
 
         def ranks(left: np.ndarray) -> np.ndarray:
             """Rank of the merge of each id at ``left`` with the next one; ``none`` at the end of a word."""
@@ -282,11 +362,10 @@ class Lexicon:
         self.keys, self.targets, self.outputs, self.ends, self.starts, self.ids = \
             (content[a:b] for a, b in zip(cuts, cuts[1:]))
 
-    def places(self, words: Sequence[bytes]) -> np.ndarray:
+    def places(self, words: pa.Array | Sequence[bytes]) -> np.ndarray:
         """Place of each word in the lexicon, or -1; all words take one byte at a time together."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        data = np.frombuffer(b"".join(words), np.uint8)
-        begins = np.cumsum(lengths) - lengths
+        data, begins = laid_out(pa.array(words, pa.binary()))
+        lengths = np.diff(begins)
         places = np.full(len(words), -1, np.int64)
         going = np.flatnonzero((lengths <= LONGEST_WORD) & (lengths > 0)) if len(self.keys) else np.empty(0, np.int64)
         state = np.full(len(going), self.first, np.int64)
@@ -313,52 +392,51 @@ class Codec:
     vocabulary: Vocabulary
     lexicon: Lexicon
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many belong to each word."""
-        numbers = dict(zip(dict.fromkeys(words), range(len(words))))
-        order = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        distinct = [word.encode() for word in numbers]
+        coded = words.dictionary_encode()
+        order, distinct = coded.indices.to_numpy(), coded.dictionary
         places = self.lexicon.places(distinct)
         known = places >= 0
         starts = np.zeros(len(distinct), np.int64)
         counts = np.zeros(len(distinct), np.int64)
         starts[known] = self.lexicon.starts[places[known]]
         counts[known] = self.lexicon.starts[places[known] + 1] - starts[known]
-        merged, lengths = self.vocabulary.merge([distinct[i] for i in np.flatnonzero(~known)])
+        merged, lengths = self.vocabulary.merge(distinct.filter(pa.array(~known)))
         counts[~known] = lengths
         starts[~known] = len(self.lexicon.ids) + np.cumsum(lengths) - lengths
-        ids = np.concatenate([self.lexicon.ids, merged])
         taken = counts[order]
-        offsets = np.repeat(starts[order] - (np.cumsum(taken) - taken), taken)
-        return ids[offsets + np.arange(len(offsets))].astype("<u4"), taken
+        return gathered(np.concatenate([self.lexicon.ids, merged]).astype("<u4"), starts[order], taken), taken
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> pa.Array:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        parts: list[list[bytes]] = [[] for _ in texts]
-        words: list[str] = []
-        owners: list[tuple[int, int]] = []
-
-        def finish() -> None:
-            ids, taken = self.encode_words(words)
-            ends = np.concatenate([[0], np.cumsum(taken)])
-            for row, start, end in ((r, s, e) for (r, e), s in zip(owners, [0, *(e for _, e in owners)])):
-                parts[row].append(ids[ends[start]:ends[end]].tobytes())
-            words.clear()
-            owners.clear()
-
-        for row, text in enumerate(texts):
-            for found in self.vocabulary.words(text or ""):
-                words += found
-                owners.append((row, len(words)))
-                if len(words) >= WORDS_PER_STEP:
-                    finish()
-        finish()
-        return [b"".join(p) for p in parts]
-
-    def decode(self, ids: bytes | None) -> str:
-        """The text that ids stand for; unknown ids stand for nothing, broken characters for U+FFFD."""
-        numbers = np.frombuffer(ids or b"", "<u4").tolist()
-        return b"".join([self.vocabulary.bytes_of.get(i, b"") for i in numbers]).decode("utf-8", "replace")
+        texts = pa.array(texts, pa.string())
+        text_bounds = laid_out(texts)[1]
+        found = [np.empty(0, "<u4")]
+        ends = np.zeros(len(text_bounds), np.int64)
+        total = 0
+        for start, data, bounds in self.vocabulary.words(texts):
+            words = cut_up(data, bounds)
+            steps = [self.encode_words(words.slice(i, WORDS_PER_STEP)) for i in range(0, len(words), WORDS_PER_STEP)]
+            found += [ids for ids, _ in steps]
+            before = total + np.cumsum(np.concatenate([[0], *(taken for _, taken in steps)]))
+            inside = slice(*np.searchsorted(text_bounds, [start, start + len(data)]))
+            ends[inside] = before[np.searchsorted(bounds, text_bounds[inside] - start)]
+            total = before[-1]
+        ends[np.searchsorted(text_bounds, text_bounds[-1]):] = total
+        return cut_up(np.concatenate(found).view(np.uint8), ends * BYTES_PER_ID)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts that ids stand for; unknown ids stand for nothing, broken characters for U+FFFD."""
+        data, bounds = laid_out(ids)
+        tokens = self.vocabulary.tokens
+        numbers = np.minimum(np.frombuffer(data.tobytes(), "<u4"), len(tokens) - 1)
+        content, ends = laid_out(tokens.take(pa.array(numbers)))
+        texts = cut_up(content, ends[bounds // BYTES_PER_ID])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 @cache
@@ -406,19 +484,19 @@ def frequent_words(documents: DataFrame, vocabulary_name: str, most: int = LEXIC
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(vocabulary_name)
-        counts: Counter[str] = Counter()
+        waiting: list[pa.Array] = []
 
         def counted() -> pa.RecordBatch:
-            words, n = pa.array(counts.keys(), pa.string()).cast(pa.binary()), pa.array(counts.values(), pa.int64())
-            counts.clear()
+            words, n = pa.chunked_array(waiting, pa.binary()).value_counts().flatten()
+            waiting.clear()
             every = pa.RecordBatch.from_arrays([words, n], names=["word", "n"])
             return every.filter(pc.less_equal(pc.binary_length(words), LONGEST_WORD))
 
         for batch in batches:
-            for text in batch.column(0):
-                for found in vocabulary.words(text.as_py() or ""):
-                    counts.update(found)
-                    if len(counts) >= COUNTED_WORDS:
+            for portion in portions(batch, 0):
+                for _, data, bounds in vocabulary.words(portion.column(0)):
+                    waiting.append(cut_up(data, bounds))
+                    if sum(map(len, waiting)) >= WORDS_PER_COUNT:
                         yield counted()
         yield counted()
 
@@ -474,8 +552,8 @@ def encode_documents(documents: DataFrame, codec: SharedCodec) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch, 1):
-                ids = codec_of(codec.vocabulary, codec.lexicon).encode(portion.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([portion.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids = codec_of(codec.vocabulary, codec.lexicon).encode(portion.column(1))
+                yield pa.RecordBatch.from_arrays([portion.column(0), ids], names=["doc_id", "ids"])
 
     return slim.mapInArrow(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, ids binary")
 
@@ -488,8 +566,7 @@ def decode_documents(encoded: DataFrame, codec: SharedCodec) -> DataFrame:
         for batch in batches:
             decode = codec_of(codec.vocabulary, codec.lexicon).decode
             for portion in portions(batch, at):
-                texts = pa.array([decode(ids.as_py()) for ids in portion.column(at)], pa.string())
-                yield pa.RecordBatch.from_arrays([*portion.columns, texts], names=[*portion.schema.names, "text"])
+                yield pa.RecordBatch.from_arrays([*portion.columns, decode(portion.column(at))], names=[*portion.schema.names, "text"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{kinds}, text string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import os
 import random
 
@@ -68,6 +69,38 @@ def test_no_documents_give_no_rows(spark):
     assert len(byte_pairs.encode_documents(texts, codec).first()["ids"]) == 8
 
 
+def test_every_character_splits_words_like_the_library(vocabulary):
+    splitter = Tokenizer.from_file(PATH).pre_tokenizer
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(every), 1 << 13):
+        text = "".join(f"a{c}1{c}.{c} \n{c}'s" for c in every[i:i + (1 << 13)])
+        (_, data, bounds), = vocabulary.words(pa.array([text]))
+        found = [word.decode() for word in byte_pairs.cut_up(data, bounds).to_pylist()]
+        assert found == [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+
+
+def test_words_of_a_column_never_become_python_objects_one_by_one(vocabulary):
+    """A column takes as many Python calls as one text, so that time per word stays small."""
+
+    def calls(texts: list[str]) -> int:
+        column = pa.array(texts)
+        profile = cProfile.Profile()
+        profile.runcall(lambda: codec.decode(codec.encode(column)))
+        return sum(entry.callcount for entry in profile.getstats())
+
+    codec = byte_pairs.Codec(vocabulary, byte_pairs.Lexicon(byte_pairs.compile_lexicon([b" the"], vocabulary)))
+    calls(["the cat"])
+    assert calls(["the cat's mat é"] * 5000) < 2 * calls(["the cat's mat é"])
+
+
+def test_broken_characters_and_unknown_ids_decode_like_the_library(vocabulary):
+    codec = byte_pairs.Codec(vocabulary, byte_pairs.Lexicon(byte_pairs.compile_lexicon([], vocabulary)))
+    half = codec.encode(["a\U00031350"])[0].as_py()[:-4]
+    unknown = np.array([1 << 31], "<u4").tobytes()
+    library = Tokenizer.from_file(PATH).decode(np.frombuffer(half, "<u4").tolist(), skip_special_tokens=False)
+    assert codec.decode(pa.array([half, None, unknown, b""], pa.binary())).to_pylist() == [library, "", "", ""]
+
+
 def test_long_texts_are_cut_without_changing_ids(vocabulary, monkeypatch):
     codec = byte_pairs.Codec(vocabulary, byte_pairs.Lexicon(byte_pairs.compile_lexicon([b" the"], vocabulary)))
     texts = [t for t in TEXTS if t]
